@@ -23,6 +23,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Driver heap for local runs, where the driver JVM also runs every task.
+LOCAL_DRIVER_MEMORY = "8g"
+
 
 def build_session(app_name: str = "carelake", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -33,6 +36,8 @@ def build_session(app_name: str = "carelake", master: str | None = None,
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master and master.startswith("local"):
+        conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
