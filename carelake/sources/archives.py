@@ -26,7 +26,7 @@ from carelake.sources import raw
 
 LINE_SCHEMA = "file string, archive string, member string, line_no bigint, line string"
 FILE_SCHEMA = ("file string, archive string, member string, landed_path string, bytes bigint, "
-               "modification_time timestamp, first_line string")
+               "modification_time timestamp, first_line string, has_data boolean")
 
 # Rows per Arrow batch emitted by the line splitter.
 BATCH_ROWS = 50_000
@@ -119,10 +119,11 @@ def _files_fn(csv_only: bool, zip_members: bool, plain_files: bool):
             for file, archive, member, landed, size, mtime, opener in _sources(pdf, csv_only, zip_members, plain_files):
                 with opener() as fh:
                     first = next(_split_lines(io.BytesIO(fh.readline())), None)
-                rows.append((file, archive, member, landed, size, mtime, first))
+                    has_data = first is not None and fh.readline() != b""
+                rows.append((file, archive, member, landed, size, mtime, first, has_data))
             if rows:
                 yield pd.DataFrame(rows, columns=["file", "archive", "member", "landed_path", "bytes",
-                                                  "modification_time", "first_line"])
+                                                  "modification_time", "first_line", "has_data"])
     return run
 
 
@@ -146,8 +147,9 @@ def delivered_files(landed: DataFrame, csv_only: bool = True, zip_members: bool
                     plain_files: bool = True) -> DataFrame:
     """One row per selected delivered file with its uncompressed size and first line.
 
-    Only the first line of each file is decoded, so the listing stays cheap however large
-    the files are. Zero-byte files are listed with a NULL first line.
+    Only the first two lines of each file are read, so the listing stays cheap however
+    large the files are. Zero-byte files are listed with a NULL first line; ``has_data``
+    tells whether a line follows the header.
     """
     src = _relevant(landed, csv_only, zip_members, plain_files)
     return src.mapInPandas(_files_fn(csv_only, zip_members, plain_files), FILE_SCHEMA)
