@@ -61,3 +61,15 @@ def trim_strings(df: DataFrame) -> DataFrame:
 def trimmed_text(spark: SparkSession, root: str) -> DataFrame:
     """Beneficiary snapshots loaded with the trimming option on."""
     return trim_strings(beneficiary_raw(spark, root))
+
+
+def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """One raw table as a file stream: files already present are processed, new ones as they land.
+
+    The glob matches the table whether it is stored as one Parquet file or as a folder of
+    part files; the schema is taken from the table as it is now.
+    """
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    return (spark.readStream.schema(schema).option("basePath", root.rstrip("/"))
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path + "*"))
