@@ -22,9 +22,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table of the lake at ``root``."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """Read one raw table of the lake at ``root``.
+
+    A table stored as a few large row groups yields fewer scan tasks than the cluster has
+    cores, which leaves every stage before the first shuffle nearly serial. Such a table is
+    spread round-robin over ``min_partitions`` (default: the cluster's default parallelism).
+    A large table already has more splits than that and is read as is. Column pruning and
+    filters still reach the Parquet scan below the rebalance.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    want = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df
 
 
 def beneficiary_raw(spark: SparkSession, root: str) -> DataFrame:
