@@ -260,3 +260,126 @@ def approx_payment_quantiles(stg_claims_df: DataFrame, accuracy: int = 10000) ->
 
 def approx_payment_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_payment_quantiles(staging.stg_claims(raw.claim_raw(spark, root)))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+_LINES = f"({staging.CLAIM_LINES_SQL})"
+
+CLAIM_HEADERS_SQL = f"""
+SELECT claim_id, count(*) AS lines, min(beneficiary_id) AS beneficiary_id, min(claim_type_cd) AS claim_type_cd,
+       min(provider_number) AS provider_number, min(source_file) AS source_file,
+       min(claim_start_date) AS claim_start_date, max(claim_end_date) AS claim_end_date,
+       sum(claim_payment_amount) AS payment_amount, sum(total_charge_amount) AS charge_amount,
+       sum(primary_payer_paid_amount) AS primary_payer_amount, sum(deductible_amount) AS deductible_amount,
+       sum(coinsurance_amount) AS coinsurance_amount
+FROM {_LINES} WHERE claim_id IS NOT NULL GROUP BY claim_id
+"""
+
+_HEADERS = f"({CLAIM_HEADERS_SQL})"
+
+CLAIM_FACTS_SQL = f"""
+WITH s AS ({silver.SILVER_BENEFICIARIES_SQL})
+SELECT h.claim_id, h.beneficiary_id, h.claim_type_cd, coalesce(k.category, 'UNKNOWN') AS category,
+       CAST(year(h.claim_start_date) AS INTEGER) AS claim_year, h.payment_amount, s.state_code, s.gender, s.age,
+       s.beneficiary_id IS NOT NULL AS known_beneficiary
+FROM {_HEADERS} h LEFT JOIN claim_type_codes k ON k.code = h.claim_type_cd
+LEFT JOIN s ON s.beneficiary_id = h.beneficiary_id
+"""
+
+_CATS = f"""
+SELECT *, CASE WHEN length(n1) >= 3 THEN left(n1, 3) END AS c1, CASE WHEN length(n2) >= 3 THEN left(n2, 3) END AS c2,
+       CASE WHEN length(n3) >= 3 THEN left(n3, 3) END AS c3
+FROM (SELECT *, upper(regexp_replace(diagnosis_code_1, '[. ]', '', 'g')) AS n1,
+             upper(regexp_replace(diagnosis_code_2, '[. ]', '', 'g')) AS n2,
+             upper(regexp_replace(diagnosis_code_3, '[. ]', '', 'g')) AS n3 FROM {_LINES})
+"""
+
+CHRONIC_CONDITION_PREVALENCE_SQL = f"""
+WITH x AS (SELECT CAST(year(claim_start_date) AS INTEGER) AS year, beneficiary_id, unnest([c1, c2, c3]) AS category
+           FROM ({_CATS}) WHERE beneficiary_id IS NOT NULL AND claim_start_date IS NOT NULL),
+h AS (SELECT year, category, count(DISTINCT beneficiary_id) AS beneficiaries FROM x WHERE category IS NOT NULL
+      GROUP BY 1, 2),
+e AS (SELECT CAST(enrollment_year AS INTEGER) AS year, count(DISTINCT beneficiary_id) AS enrolled
+      FROM ({staging.STG_BENEFICIARIES_SQL}) GROUP BY 1)
+SELECT h.year, h.category, h.beneficiaries, coalesce(e.enrolled, 0) AS enrolled,
+       CASE WHEN coalesce(e.enrolled, 0) > 0 THEN h.beneficiaries / e.enrolled END AS prevalence
+FROM h LEFT JOIN e USING (year)
+"""
+
+DIAGNOSIS_PAIRS_SQL = f"""
+WITH l AS (SELECT row_number() OVER () AS line_id, beneficiary_id, c1, c2, c3 FROM ({_CATS})),
+c AS (SELECT DISTINCT line_id, beneficiary_id, unnest([c1, c2, c3]) AS cat FROM l),
+p AS (SELECT a.line_id, a.beneficiary_id, a.cat AS category_a, b.cat AS category_b
+      FROM c a JOIN c b ON a.line_id = b.line_id AND a.cat < b.cat)
+SELECT category_a, category_b, count(*) AS lines, count(DISTINCT beneficiary_id) AS beneficiaries
+FROM p GROUP BY 1, 2
+"""
+
+UTILIZATION_BY_PERSON_YEAR_SQL = f"""
+SELECT h.beneficiary_id, CAST(year(h.claim_start_date) AS INTEGER) AS year, coalesce(k.category, 'UNKNOWN') AS category,
+       count(*) AS claims,
+       CAST(coalesce(sum(CASE WHEN h.claim_end_date >= h.claim_start_date
+                              THEN h.claim_end_date - h.claim_start_date + 1 END), 0) AS BIGINT) AS service_days,
+       CAST(sum(h.payment_amount) AS DECIMAL(20,2)) AS payment_amount
+FROM {_HEADERS} h LEFT JOIN claim_type_codes k ON k.code = h.claim_type_cd
+WHERE h.beneficiary_id IS NOT NULL AND h.claim_start_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+INPATIENT_READMISSIONS_SQL = f"""
+WITH s AS (SELECT h.claim_id, h.beneficiary_id, h.claim_start_date, h.claim_end_date AS discharge_date
+           FROM {_HEADERS} h JOIN claim_type_codes k ON k.code = h.claim_type_cd
+           WHERE k.category = 'INP' AND h.beneficiary_id IS NOT NULL AND h.claim_start_date IS NOT NULL
+             AND h.claim_end_date IS NOT NULL AND h.claim_end_date >= h.claim_start_date),
+m AS (SELECT a.claim_id, b.claim_id AS next_id, b.claim_start_date - a.discharge_date AS gap,
+             row_number() OVER (PARTITION BY a.claim_id ORDER BY b.claim_start_date, b.claim_id) AS rn
+      FROM s a JOIN s b ON a.beneficiary_id = b.beneficiary_id
+       AND b.claim_start_date - a.discharge_date BETWEEN 1 AND 30)
+SELECT s.claim_id, s.beneficiary_id, s.discharge_date, m.next_id IS NOT NULL AS readmitted,
+       m.next_id AS next_claim_id, CAST(m.gap AS INTEGER) AS days_to_readmit
+FROM s LEFT JOIN m ON m.claim_id = s.claim_id AND m.rn = 1
+"""
+
+SPENDING_BY_TYPE_YEAR_SQL = f"""
+SELECT claim_type_cd, CAST(year(claim_start_date) AS INTEGER) AS year, count(*) AS lines,
+       count(DISTINCT claim_id) AS claims, count(DISTINCT beneficiary_id) AS beneficiaries,
+       sum(claim_payment_amount) AS payment, sum(total_charge_amount) AS charge,
+       sum(primary_payer_paid_amount) AS primary_payer, sum(deductible_amount) AS deductible,
+       sum(coinsurance_amount) AS coinsurance
+FROM {_LINES}
+WHERE claim_type_cd IN ('10', '20', '30', '40', '50', '60', '61', '71', '72', '82') AND claim_start_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PROVIDER_CLAIM_VOLUME_SQL = f"""
+SELECT provider_number, count(*) AS lines, count(DISTINCT claim_id) AS claims,
+       count(DISTINCT beneficiary_id) AS beneficiaries, sum(claim_payment_amount) AS payment,
+       count(*) / (SELECT count(*) FROM {_LINES}) AS line_share
+FROM {_LINES} WHERE provider_number IS NOT NULL GROUP BY provider_number
+"""
+
+PROVIDER_PAYMENT_PERCENTILES_SQL = f"""
+WITH r AS (SELECT provider_number, claim_payment_amount AS v,
+                  row_number() OVER (PARTITION BY provider_number ORDER BY claim_payment_amount) AS rn,
+                  count(*) OVER (PARTITION BY provider_number) AS n
+           FROM {_LINES} WHERE provider_number IS NOT NULL AND claim_payment_amount IS NOT NULL)
+SELECT provider_number, max(n) AS n, max(CASE WHEN rn = (n + 1) // 2 THEN v END) AS p50,
+       max(CASE WHEN rn = (9 * n + 9) // 10 THEN v END) AS p90
+FROM r GROUP BY provider_number
+"""
+
+PROVIDER_PAYMENT_OUTLIERS_SQL = f"""
+WITH per AS (SELECT claim_type_cd, provider_number, count(*) AS claims, CAST(avg(payment_amount) AS DOUBLE) AS mean_payment
+             FROM {_HEADERS}
+             WHERE provider_number IS NOT NULL AND payment_amount IS NOT NULL
+               AND claim_type_cd IN ('10', '20', '30', '40', '50', '60', '61', '71', '72', '82')
+             GROUP BY 1, 2),
+peers AS (SELECT * FROM per WHERE claims >= 20),
+d AS (SELECT claim_type_cd, avg(mean_payment) AS peer_mean, stddev_pop(mean_payment) AS peer_sd FROM peers GROUP BY 1)
+SELECT p.claim_type_cd, p.provider_number, p.claims, p.mean_payment, d.peer_mean, d.peer_sd,
+       (p.mean_payment - d.peer_mean) / d.peer_sd AS z
+FROM peers p JOIN d USING (claim_type_cd)
+WHERE d.peer_sd > 0 AND (p.mean_payment - d.peer_mean) / d.peer_sd > 3
+"""

@@ -369,3 +369,129 @@ def claim_type_labels(spark: SparkSession, root: str) -> DataFrame:
     return (join_small(counts, codes_df, "claim_type_cd", "left")
             .select("claim_type_cd", "label", "category", "claim_form",
                     F.coalesce("is_known", F.lit(False)).alias("is_known"), "lines"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+BRONZE_QUALITY_REPORT_SQL = """
+WITH r AS (
+  SELECT 'BENEFICIARY' AS table_name, 'Missing DOB' AS check_type,
+         count_if(BENE_BIRTH_DT IS NULL) AS failed_count, count(*) AS total_count FROM beneficiary_raw
+  UNION ALL
+  SELECT 'CLAIMS', 'Missing Dates', count_if(CLM_FROM_DT IS NULL OR CLM_THRU_DT IS NULL), count(*) FROM claim_raw
+  UNION ALL
+  SELECT 'PART_D_EVENTS', 'Missing RX', count_if(PROD_SRVC_ID IS NULL), count(*) FROM drug_event_raw)
+SELECT table_name, check_type, failed_count, total_count,
+       CAST(CASE WHEN total_count > 0
+                 THEN CAST((failed_count * 20000 + total_count) // (2 * total_count) AS DECIMAL(20,0)) / 100
+            END AS DECIMAL(5,2)) AS failure_percentage
+FROM r ORDER BY table_name, check_type
+"""
+
+BRONZE_LOAD_VALIDATION_SQL = """
+SELECT 'BENEFICIARY' AS table_name, count(*) AS row_count, count(DISTINCT BENE_ID) AS distinct_beneficiaries
+FROM beneficiary_raw
+UNION ALL SELECT 'CLAIMS', count(*), count(DISTINCT BENE_ID) FROM claim_raw
+UNION ALL SELECT 'PART_D_EVENTS', count(*), count(DISTINCT BENE_ID) FROM drug_event_raw
+"""
+
+MODEL_TEST_SUITE_SQL = f"""
+WITH b AS ({staging.STG_BENEFICIARIES_SQL}),
+c AS ({staging.STG_CLAIMS_SQL}),
+p AS ({staging.STG_PART_D_EVENTS_SQL}),
+s AS ({silver.SILVER_BENEFICIARIES_SQL}),
+t AS (
+  SELECT 'stg_beneficiaries' AS model, 'beneficiary_id' AS "column", 'unique' AS "check",
+         (SELECT count(*) FROM (SELECT beneficiary_id FROM b WHERE beneficiary_id IS NOT NULL
+                                GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_beneficiaries', 'beneficiary_id', 'not_null', (SELECT count_if(beneficiary_id IS NULL) FROM b)
+  UNION ALL SELECT 'stg_beneficiaries', 'birth_date', 'not_null', (SELECT count_if(birth_date IS NULL) FROM b)
+  UNION ALL SELECT 'stg_beneficiaries', 'gender', 'not_null', (SELECT count_if(gender IS NULL) FROM b)
+  UNION ALL SELECT 'stg_beneficiaries', 'gender', 'accepted_values',
+    (SELECT count(DISTINCT gender) FROM b WHERE gender NOT IN ('1', '2'))
+  UNION ALL SELECT 'stg_claims', 'claim_id', 'not_null', (SELECT count_if(claim_id IS NULL) FROM c)
+  UNION ALL SELECT 'stg_claims', 'beneficiary_id', 'not_null', (SELECT count_if(beneficiary_id IS NULL) FROM c)
+  UNION ALL SELECT 'stg_claims', 'beneficiary_id', 'relationships',
+    (SELECT count(*) FROM c WHERE beneficiary_id IS NOT NULL
+       AND beneficiary_id NOT IN (SELECT beneficiary_id FROM b WHERE beneficiary_id IS NOT NULL))
+  UNION ALL SELECT 'stg_claims', 'claim_type_cd', 'not_null', (SELECT count_if(claim_type_cd IS NULL) FROM c)
+  UNION ALL SELECT 'stg_claims', 'claim_type_cd', 'accepted_values',
+    (SELECT count(DISTINCT claim_type_cd) FROM c
+      WHERE claim_type_cd NOT IN ('10', '20', '30', '40', '50', '60', '61', '71', '72', '82'))
+  UNION ALL SELECT 'stg_part_d_events', 'prescription_event_id', 'unique',
+    (SELECT count(*) FROM (SELECT prescription_event_id FROM p WHERE prescription_event_id IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'stg_part_d_events', 'prescription_event_id', 'not_null',
+    (SELECT count_if(prescription_event_id IS NULL) FROM p)
+  UNION ALL SELECT 'stg_part_d_events', 'beneficiary_id', 'not_null', (SELECT count_if(beneficiary_id IS NULL) FROM p)
+  UNION ALL SELECT 'stg_part_d_events', 'beneficiary_id', 'relationships',
+    (SELECT count(*) FROM p WHERE beneficiary_id IS NOT NULL
+       AND beneficiary_id NOT IN (SELECT beneficiary_id FROM b WHERE beneficiary_id IS NOT NULL))
+  UNION ALL SELECT 'silver_beneficiaries', 'beneficiary_id', 'unique',
+    (SELECT count(*) FROM (SELECT beneficiary_id FROM s WHERE beneficiary_id IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'silver_beneficiaries', 'beneficiary_id', 'not_null', (SELECT count_if(beneficiary_id IS NULL) FROM s)
+  UNION ALL SELECT 'silver_beneficiaries', 'gender', 'not_null', (SELECT count_if(gender IS NULL) FROM s)
+  UNION ALL SELECT 'silver_beneficiaries', 'gender', 'accepted_values',
+    (SELECT count(DISTINCT gender) FROM s WHERE gender NOT IN ('1', '2', 'U'))
+  UNION ALL SELECT 'silver_beneficiaries', 'race_code', 'not_null', (SELECT count_if(race_code IS NULL) FROM s)
+  UNION ALL SELECT 'silver_beneficiaries', 'race_code', 'accepted_values',
+    (SELECT count(DISTINCT race_code) FROM s WHERE race_code NOT IN ('1', '2', '3', '4', '5', 'U')))
+SELECT model, "column", "check", CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM t
+"""
+
+CLAIM_BENEFICIARY_ORPHANS_SQL = """
+SELECT CLM_ID, CLM_LINE_NUM, BENE_ID, source_file FROM claim_raw c
+WHERE BENE_ID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM beneficiary_raw b WHERE b.BENE_ID = c.BENE_ID)
+"""
+
+DRUG_EVENT_BENEFICIARY_ORPHANS_SQL = """
+SELECT PDE_ID, BENE_ID, SRVC_DT FROM drug_event_raw d
+WHERE BENE_ID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM beneficiary_raw b WHERE b.BENE_ID = d.BENE_ID)
+"""
+
+CLAIM_TYPE_VIOLATIONS_SQL = f"""
+SELECT claim_type_cd, count(*) AS rows FROM ({staging.STG_CLAIMS_SQL})
+WHERE claim_type_cd IS NOT NULL AND claim_type_cd NOT IN ('10', '20', '30', '40', '50', '60', '61', '71', '72', '82')
+GROUP BY claim_type_cd
+"""
+
+_PDE_FIELDS = ["PDE_ID", "BENE_ID", "SRVC_DT", "PROD_SRVC_ID", "FILL_NUM", "QTY_DSPNSD_NUM", "DAYS_SUPLY_NUM",
+               "TOT_RX_CST_AMT", "PTD_TOT_AMT", "PTNT_PAY_AMT", "PRSCRBR_ID", "SRVC_PRVDR_ID", "BRND_GNRC_CD",
+               "FRMLRY_ID", "source_file"]
+
+DUPLICATE_EVENT_IDS_SQL = f"""
+WITH t AS ({staging.staging_sql(specs.STG_PART_D_EVENTS, "drug_event_raw",
+                                extra=", ".join(f"{f} AS r_{f}" for f in _PDE_FIELDS))})
+SELECT prescription_event_id, count(*) AS occurrences,
+       count(DISTINCT ({", ".join(f"r_{f}" for f in _PDE_FIELDS)})) AS versions
+FROM t WHERE prescription_event_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = """
+SELECT 'beneficiary_raw' AS table_name, (SELECT count(*) FROM beneficiary_raw) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM beneficiary_raw)) AS distinct_rows,
+       (SELECT count(*) FROM beneficiary_raw) - (SELECT count(*) FROM (SELECT DISTINCT * FROM beneficiary_raw))
+         AS repeated_rows
+UNION ALL
+SELECT 'claim_raw', (SELECT count(*) FROM claim_raw), (SELECT count(*) FROM (SELECT DISTINCT * FROM claim_raw)),
+       (SELECT count(*) FROM claim_raw) - (SELECT count(*) FROM (SELECT DISTINCT * FROM claim_raw))
+UNION ALL
+SELECT 'drug_event_raw', (SELECT count(*) FROM drug_event_raw),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM drug_event_raw)),
+       (SELECT count(*) FROM drug_event_raw) - (SELECT count(*) FROM (SELECT DISTINCT * FROM drug_event_raw))
+"""
+
+CLAIM_DATE_ANOMALIES_SQL = f"""
+WITH t AS ({staging.staging_sql(specs.STG_CLAIMS, "claim_raw", extra="CLM_ID AS r_clm_id, CLM_LINE_NUM AS r_line")})
+SELECT r_clm_id AS CLM_ID, r_line AS CLM_LINE_NUM, claim_start_date, claim_end_date,
+       CAST(claim_end_date - claim_start_date AS INTEGER) AS days
+FROM t WHERE claim_end_date < claim_start_date
+"""
+
+CLAIM_TYPE_LABELS_SQL = f"""
+WITH s AS (SELECT claim_type_cd, count(*) AS lines FROM ({staging.STG_CLAIMS_SQL}) GROUP BY claim_type_cd)
+SELECT s.claim_type_cd, k.label, k.category, k.claim_form, k.code IS NOT NULL AS is_known, s.lines
+FROM s LEFT JOIN claim_type_codes k ON k.code = s.claim_type_cd
+"""
