@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelake import specs
 from carelake.functions import codes
 from carelake.functions.times import utc_date
 from carelake.operators import staging
@@ -171,3 +172,99 @@ def late_event_counts(drug_raw_df: DataFrame, late_days: int = 30) -> DataFrame:
 
 def late_event_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return late_event_counts(raw.drug_event_raw(spark, root))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+_EVENTS = f"({staging.DRUG_EVENTS_SQL})"
+
+_CLASS = ("CASE upper(brand_generic_code) WHEN 'B' THEN 'brand' WHEN 'G' THEN 'generic' ELSE 'unknown' END")
+
+TOP_DRUGS_SQL = f"""
+WITH per AS (SELECT CAST(year(service_date) AS INTEGER) AS year, product_service_id, count(*) AS fills,
+                    count(DISTINCT beneficiary_id) AS beneficiaries,
+                    CAST(coalesce(sum(total_cost), 0) AS DECIMAL(20,2)) AS total_cost
+             FROM {_EVENTS} WHERE product_service_id IS NOT NULL AND service_date IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY year ORDER BY total_cost DESC) AS INTEGER) AS rank FROM per)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+BRAND_GENERIC_SHARE_SQL = f"""
+WITH e AS (SELECT CAST(year(service_date) AS INTEGER) AS year, {_CLASS} AS cls, total_cost FROM {_EVENTS}
+           WHERE service_date IS NOT NULL),
+g AS (SELECT year, count(*) AS fills, count(*) FILTER (WHERE cls = 'brand') AS brand_fills, count(*) FILTER (WHERE cls = 'generic') AS generic_fills,
+             count(*) FILTER (WHERE cls = 'unknown') AS unknown_fills,
+             sum(CASE WHEN cls = 'brand' THEN total_cost END) AS bc,
+             sum(CASE WHEN cls IN ('brand', 'generic') THEN total_cost END) AS bgc
+      FROM e GROUP BY year)
+SELECT year, fills, brand_fills, generic_fills, unknown_fills,
+       CASE WHEN brand_fills + generic_fills > 0 THEN brand_fills / (brand_fills + generic_fills) END AS brand_share,
+       CASE WHEN bgc <> 0 THEN CAST(bc AS DOUBLE) / CAST(bgc AS DOUBLE) END AS brand_cost_share
+FROM g
+"""
+
+PATIENT_COST_SHARE_SQL = f"""
+WITH g AS (SELECT CAST(year(service_date) AS INTEGER) AS year, {_CLASS} AS brand_class, count(*) AS fills,
+                  CAST(coalesce(sum(total_cost), 0) AS DECIMAL(20,2)) AS total_cost,
+                  CAST(coalesce(sum(part_d_paid_amount), 0) AS DECIMAL(20,2)) AS plan_paid,
+                  CAST(coalesce(sum(patient_paid_amount), 0) AS DECIMAL(20,2)) AS patient_paid
+           FROM {_EVENTS} WHERE service_date IS NOT NULL GROUP BY 1, 2)
+SELECT *, CASE WHEN total_cost <> 0 THEN CAST(patient_paid AS DOUBLE) / CAST(total_cost AS DOUBLE) END AS patient_share
+FROM g
+"""
+
+DRUG_DAYS_COVERED_SQL = f"""
+WITH f AS (SELECT beneficiary_id, product_service_id, service_date AS s,
+                  service_date + CAST(days_supply - 1 AS INTEGER) AS e
+           FROM {_EVENTS}
+           WHERE beneficiary_id IS NOT NULL AND product_service_id IS NOT NULL AND service_date IS NOT NULL
+             AND days_supply > 0),
+p AS (SELECT beneficiary_id, product_service_id, CAST(year(s) AS INTEGER) AS year, count(*) AS fills,
+             min(s) AS first_fill FROM f GROUP BY 1, 2, 3),
+d AS (SELECT DISTINCT beneficiary_id, product_service_id, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS day
+      FROM f),
+c AS (SELECT p.beneficiary_id, p.product_service_id, p.year, count(d.day) AS covered_days
+      FROM p LEFT JOIN d ON d.beneficiary_id = p.beneficiary_id AND d.product_service_id = p.product_service_id
+       AND d.day BETWEEN p.first_fill AND make_date(p.year, 12, 31)
+      GROUP BY 1, 2, 3)
+SELECT p.beneficiary_id, p.product_service_id, p.year, p.fills, c.covered_days,
+       CAST(make_date(p.year, 12, 31) - p.first_fill + 1 AS BIGINT) AS period_days,
+       c.covered_days / (make_date(p.year, 12, 31) - p.first_fill + 1) AS pdc
+FROM p JOIN c USING (beneficiary_id, product_service_id, year)
+"""
+
+MONTHLY_DRUG_SPEND_SQL = f"""
+WITH m AS (SELECT CAST(date_trunc('month', service_date) AS DATE) AS month, count(*) AS fills,
+                  count(DISTINCT beneficiary_id) AS beneficiaries,
+                  CAST(coalesce(sum(total_cost), 0) AS DECIMAL(20,2)) AS total_cost,
+                  CAST(coalesce(sum(part_d_paid_amount), 0) AS DECIMAL(20,2)) AS plan_paid,
+                  CAST(coalesce(sum(patient_paid_amount), 0) AS DECIMAL(20,2)) AS patient_paid
+           FROM {_EVENTS} WHERE service_date IS NOT NULL GROUP BY 1)
+SELECT *, CAST(sum(total_cost) OVER (PARTITION BY year(month) ORDER BY month) AS DECIMAL(20,2)) AS ytd_total_cost
+FROM m
+"""
+
+EARLY_REFILLS_SQL = f"""
+WITH e AS (SELECT * FROM {_EVENTS}
+           WHERE beneficiary_id IS NOT NULL AND product_service_id IS NOT NULL AND service_date IS NOT NULL),
+s AS (SELECT beneficiary_id, product_service_id, prescription_event_id, service_date,
+             lag(prescription_event_id) OVER w AS previous_event_id, lag(service_date) OVER w AS previous_service_date,
+             lag(days_supply) OVER w AS previous_days_supply, row_number() OVER w AS rn
+      FROM e WINDOW w AS (PARTITION BY beneficiary_id, product_service_id
+                          ORDER BY service_date, prescription_event_id NULLS FIRST))
+SELECT beneficiary_id, product_service_id, prescription_event_id, previous_event_id, service_date,
+       previous_service_date, previous_days_supply,
+       CAST(previous_days_supply - (service_date - previous_service_date) AS INTEGER) AS days_early
+FROM s WHERE rn > 1 AND previous_days_supply > 0
+  AND (service_date - previous_service_date) < 0.75 * previous_days_supply
+"""
+
+LATE_EVENT_COUNTS_SQL = f"""
+WITH t AS (SELECT CAST(date_trunc('month', service_date) AS DATE) AS month,
+                  CAST(CAST(timezone('UTC', r_delivered_at) AS DATE) - service_date AS INTEGER) AS d
+           FROM ({staging.staging_sql(specs.STG_PART_D_EVENTS, "drug_event_raw",
+                                      extra="delivered_at AS r_delivered_at")})
+           WHERE service_date IS NOT NULL)
+SELECT month, count(*) AS events, count(*) FILTER (WHERE d > 30) AS late_events, max(d) AS max_delay_days FROM t GROUP BY month
+"""

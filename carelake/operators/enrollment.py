@@ -232,3 +232,110 @@ def service_after_death(headers: DataFrame, events: DataFrame, silver_df: DataFr
 def service_after_death_job(spark: SparkSession, root: str) -> DataFrame:
     return service_after_death(claims.headers_from_lake(spark, root),
                                staging.drug_events(raw.drug_event_raw(spark, root)), _silver(spark, root))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+_PY = f"({staging.PERSON_YEARS_SQL})"
+_SILVER = f"({silver.SILVER_BENEFICIARIES_SQL})"
+
+BENEFICIARY_HISTORY_SQL = f"""
+WITH p AS (SELECT beneficiary_id, enrollment_year, NULLIF(state_code, '99') AS state_code,
+                  NULLIF(county_code, '999') AS county_code,
+                  CASE WHEN length(trim(zip_code)) >= 5 THEN left(trim(zip_code), 5) END AS zip_code,
+                  part_a_status, part_b_status, medicare_status, dual_status FROM {_PY}),
+l AS (SELECT *, lag(enrollment_year) OVER w AS py,
+             (state_code, county_code, zip_code, part_a_status, part_b_status, medicare_status, dual_status)
+               IS NOT DISTINCT FROM
+             (lag(state_code) OVER w, lag(county_code) OVER w, lag(zip_code) OVER w, lag(part_a_status) OVER w,
+              lag(part_b_status) OVER w, lag(medicare_status) OVER w, lag(dual_status) OVER w) AS same
+      FROM p WINDOW w AS (PARTITION BY beneficiary_id ORDER BY enrollment_year)),
+v AS (SELECT * FROM l WHERE py IS NULL OR NOT same)
+SELECT beneficiary_id, CAST(row_number() OVER w AS INTEGER) AS version, enrollment_year AS valid_from_year,
+       lead(enrollment_year) OVER w AS valid_to_year, lead(enrollment_year) OVER w IS NULL AS is_current,
+       state_code, county_code, zip_code, part_a_status, part_b_status, medicare_status, dual_status
+FROM v WINDOW w AS (PARTITION BY beneficiary_id ORDER BY enrollment_year)
+"""
+
+AGE_DISTRIBUTION_SQL = f"""
+WITH s AS (SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 65 THEN 'under 65' WHEN age < 70 THEN '65-69'
+                       WHEN age < 75 THEN '70-74' WHEN age < 80 THEN '75-79' WHEN age < 85 THEN '80-84'
+                       ELSE '85+' END AS age_band, gender FROM {_SILVER})
+SELECT age_band, gender, count(*) AS beneficiaries, count(*) / (SELECT count(*) FROM s) AS share
+FROM s GROUP BY 1, 2
+"""
+
+LOCATION_ROLLUP_SQL = f"""
+SELECT CASE grouping(state_code, county_code) WHEN 0 THEN 'county' WHEN 1 THEN 'state' ELSE 'all' END AS level,
+       state_code, county_code, count(*) AS beneficiaries, count(*) FILTER (WHERE is_deceased) AS deceased
+FROM {_SILVER} GROUP BY ROLLUP (state_code, county_code)
+"""
+
+MORTALITY_BY_YEAR_SQL = f"""
+SELECT enrollment_year, count(*) AS beneficiaries, count(*) FILTER (WHERE year(death_date) = enrollment_year) AS deaths,
+       count(*) FILTER (WHERE year(death_date) = enrollment_year) / count(*) AS death_rate
+FROM {_PY} GROUP BY 1
+"""
+
+DUAL_ELIGIBLE_SHARE_SQL = f"""
+SELECT enrollment_year, NULLIF(state_code, '99') AS state_code, count(*) AS beneficiaries,
+       count(*) FILTER (WHERE dual_status IN ('01', '02', '03', '04', '05', '06', '07', '08')) AS dual,
+       count(*) FILTER (WHERE dual_status IN ('01', '02', '03', '04', '05', '06', '07', '08')) / count(*) AS dual_share
+FROM {_PY} GROUP BY 1, 2
+"""
+
+COVERAGE_MONTH_SUMMARY_SQL = f"""
+SELECT enrollment_year, count(*) AS person_years,
+       CAST(sum(part_a_months) AS BIGINT) AS part_a_months_sum, CAST(sum(part_b_months) AS BIGINT) AS part_b_months_sum,
+       CAST(sum(hmo_months) AS BIGINT) AS hmo_months_sum, CAST(sum(part_d_months) AS BIGINT) AS part_d_months_sum,
+       avg(part_a_months) AS part_a_months_mean, avg(part_b_months) AS part_b_months_mean,
+       avg(hmo_months) AS hmo_months_mean, avg(part_d_months) AS part_d_months_mean,
+       count(*) FILTER (WHERE part_d_months > 0) AS with_drug_coverage
+FROM {_PY} GROUP BY 1
+"""
+
+ENROLLMENT_GAPS_SQL = f"""
+WITH p AS (SELECT DISTINCT beneficiary_id, enrollment_year FROM ({staging.STG_BENEFICIARIES_SQL})
+           WHERE beneficiary_id IS NOT NULL AND enrollment_year IS NOT NULL),
+g AS (SELECT beneficiary_id, enrollment_year - row_number() OVER (PARTITION BY beneficiary_id ORDER BY enrollment_year)
+             AS grp, enrollment_year FROM p),
+r AS (SELECT beneficiary_id, min(enrollment_year) AS run_start, max(enrollment_year) AS run_end, count(*) AS years
+      FROM g GROUP BY beneficiary_id, grp)
+SELECT beneficiary_id, run_start, run_end, years, count(*) OVER (PARTITION BY beneficiary_id) AS runs,
+       run_start - lag(run_end) OVER (PARTITION BY beneficiary_id ORDER BY run_start) - 1 AS gap_before
+FROM r
+"""
+
+_HEADERS_SQL = f"""
+SELECT claim_id, min(beneficiary_id) AS beneficiary_id, min(claim_start_date) AS claim_start_date,
+       sum(claim_payment_amount) AS payment_amount
+FROM ({staging.CLAIM_LINES_SQL}) WHERE claim_id IS NOT NULL GROUP BY claim_id
+"""
+
+BENEFICIARY_ANNUAL_COST_SQL = f"""
+WITH m AS (SELECT beneficiary_id, CAST(year(claim_start_date) AS INTEGER) AS year, count(*) AS claims,
+                  sum(payment_amount) AS medical_paid
+           FROM ({_HEADERS_SQL}) WHERE beneficiary_id IS NOT NULL AND claim_start_date IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT beneficiary_id, CAST(year(service_date) AS INTEGER) AS year, count(*) AS fills, sum(total_cost) AS drug_cost
+      FROM ({staging.DRUG_EVENTS_SQL}) WHERE beneficiary_id IS NOT NULL AND service_date IS NOT NULL GROUP BY 1, 2),
+j AS (SELECT coalesce(m.beneficiary_id, d.beneficiary_id) AS beneficiary_id, coalesce(m.year, d.year) AS year,
+             coalesce(m.claims, 0) AS claims, coalesce(d.fills, 0) AS fills,
+             CAST(coalesce(m.medical_paid, 0) AS DECIMAL(20,2)) AS medical_paid,
+             CAST(coalesce(d.drug_cost, 0) AS DECIMAL(20,2)) AS drug_cost
+      FROM m FULL OUTER JOIN d ON m.beneficiary_id = d.beneficiary_id AND m.year = d.year)
+SELECT j.*, CAST(medical_paid + drug_cost AS DECIMAL(21,2)) AS total, s.gender, s.age
+FROM j LEFT JOIN {_SILVER} s ON s.beneficiary_id = j.beneficiary_id
+"""
+
+SERVICE_AFTER_DEATH_SQL = f"""
+WITH s AS (SELECT beneficiary_id, death_date FROM {_SILVER} WHERE beneficiary_id IS NOT NULL AND death_date IS NOT NULL),
+r AS (SELECT 'claim' AS source, claim_id AS record_id, beneficiary_id, claim_start_date AS service_date
+      FROM ({_HEADERS_SQL})
+      UNION ALL
+      SELECT 'drug_event', prescription_event_id, beneficiary_id, service_date
+      FROM ({staging.DRUG_EVENTS_SQL}) WHERE prescription_event_id IS NOT NULL)
+SELECT r.source, r.record_id, r.beneficiary_id, r.service_date, s.death_date,
+       CAST(r.service_date - s.death_date AS INTEGER) AS days_after_death
+FROM r JOIN s USING (beneficiary_id) WHERE r.service_date > s.death_date
+"""
