@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from carelake import specs
 from carelake.functions import casts, codes
 from carelake.operators import files, profiling, quality, silver, staging
 
@@ -57,13 +58,13 @@ def test_sentinels_and_zip(spark):
 
 
 def _stg_row(**kw):
-    base = {c: None for c, _, _, _ in staging.specs.STG_BENEFICIARIES}
+    base = {c: None for c, _, _, _ in specs.STG_BENEFICIARIES}
     base.update(kw)
     return base
 
 
 def _stg_frame(spark, rows):
-    raw_fields = {c: f for c, f, _, _ in staging.specs.STG_BENEFICIARIES}
+    raw_fields = {c: f for c, f, _, _ in specs.STG_BENEFICIARIES}
     data = [{raw_fields[k]: (None if v is None else str(v)) for k, v in r.items()} for r in rows]
     df = spark.createDataFrame(data, ", ".join(f"{f} string" for f in raw_fields.values()))
     return staging.stg_beneficiaries(df)
