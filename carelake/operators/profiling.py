@@ -1,7 +1,7 @@
 """Column profiles of whole tables.
 
-Rows are unpivoted once into ``(column, value)`` pairs in a single scan; a partial
-aggregate on ``(column, value)`` then removes repeats on every mapper before the one
+Rows are unpivoted once into ``(column position, text key)`` pairs in a single scan; a
+partial hash aggregate on the pair removes repeats on every mapper before the one
 shuffle, and a tiny per-column aggregate finishes the profile. This avoids one distinct
 aggregate per column (which expands every row once per column inside each task) and
 avoids one scan per column.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from carelake.functions.times import utc_text
+from carelake.functions.times import utc_wall_clock
 from carelake.sources import raw
 
 RAW_TABLES = [raw.BENEFICIARY_RAW, raw.CLAIM_RAW, raw.DRUG_EVENT_RAW]
@@ -25,11 +25,18 @@ SAMPLE_LIMIT = 50
 SAMPLE_KEEP = 47
 
 
-def text_form(field) -> F.Column:
-    """A value's text form: strings as they are, numbers in decimal, timestamps in UTC."""
+def text_key(field) -> F.Column:
+    """A value's text form, ordered and compared like the profile needs.
+
+    Strings stay as they are and integers are decimal text. Timestamps become UTC
+    ``yyyy-MM-dd HH:mm:ss.SSSSSS``: equal exactly when the instants are equal, ordered as
+    time, and the first 19 characters are the sample's text form.
+    """
     c = F.col(field.name)
-    if isinstance(field.dataType, (TimestampType, TimestampNTZType)):
-        return utc_text(c) if isinstance(field.dataType, TimestampType) else F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    if isinstance(field.dataType, TimestampType):
+        return F.date_format(utc_wall_clock(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    if isinstance(field.dataType, TimestampNTZType):
+        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return c.cast("string")
 
 
@@ -37,45 +44,35 @@ def _union(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def distinct_key(field) -> F.Column:
-    """Text that is equal exactly when two values are equal (timestamps keep microseconds)."""
-    c = F.col(field.name)
-    if isinstance(field.dataType, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(c).cast("string") if isinstance(field.dataType, TimestampType) else \
-            F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return c.cast("string")
-
-
-def _long(df: DataFrame) -> DataFrame:
-    cells = [F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("type"),
-                      text_form(f).alias("v"), distinct_key(f).alias("k"))
-             for i, f in enumerate(df.schema.fields)]
-    return df.select(F.inline(F.array(*cells)))
-
-
 def profile_columns(df: DataFrame, table_name: str, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """Per column: type, smallest text value as a sample, distinct non-NULL count, NULL presence.
 
     With ``exact=False`` the distinct count is a HyperLogLog++ estimate (``rsd`` relative
     standard deviation) and no per-value shuffle happens at all.
     """
-    cells = _long(df)
-    keys = ["pos", "column", "type"]
+    fields = df.schema.fields
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("pos"), text_key(f).alias("k"))
+                                         for i, f in enumerate(fields)])))
     if exact:
-        per_value = cells.groupBy(*keys, "k").agg(F.min("v").alias("v"))
-        sample = F.min("v")
-        out = per_value.groupBy(*keys).agg(
-            F.coalesce(F.when(F.length(sample) > SAMPLE_LIMIT, F.concat(F.substring(sample, 1, SAMPLE_KEEP), F.lit("...")))
-                       .otherwise(sample), F.lit("NULL")).alias("sample_value"),
-            F.count("k").alias("unique_values"),
-            F.coalesce(F.max(F.col("k").isNull()), F.lit(False)).alias("has_nulls"))
-        cols = ["type", "sample_value", "unique_values", "has_nulls"]
+        per_value = cells.select("pos", "k").distinct()
+        out = per_value.groupBy("pos").agg(F.min("k").alias("_min"), F.count("k").alias("unique_values"),
+                                           F.max(F.col("k").isNull()).alias("has_nulls"))
     else:
-        out = cells.groupBy(*keys).agg(
-            F.approx_count_distinct("k", rsd).cast("double").alias("unique_values_estimate"),
-            (F.count(F.lit(1)) > F.count("k")).alias("has_nulls"))
-        cols = ["unique_values_estimate", "has_nulls"]
-    return out.orderBy("pos").select(F.lit(table_name).alias("table_name"), "column", *cols)
+        out = cells.groupBy("pos").agg(F.approx_count_distinct("k", rsd).cast("double").alias("unique_values_estimate"),
+                                       (F.count(F.lit(1)) > F.count("k")).alias("has_nulls"))
+    names = F.array(*[F.lit(f.name) for f in fields])
+    types = F.array(*[F.lit(f.dataType.simpleString()) for f in fields])
+    is_ts = F.array(*[F.lit(isinstance(f.dataType, (TimestampType, TimestampNTZType))) for f in fields])
+    at = F.col("pos") + 1
+    head = [F.lit(table_name).alias("table_name"), F.element_at(names, at).alias("column")]
+    if not exact:
+        return out.orderBy("pos").select(*head, "unique_values_estimate", "has_nulls")
+    sample = F.when(F.element_at(is_ts, at), F.substring("_min", 1, 19)).otherwise(F.col("_min"))
+    sample = F.coalesce(F.when(F.length(sample) > SAMPLE_LIMIT, F.concat(F.substring(sample, 1, SAMPLE_KEEP),
+                                                                          F.lit("..."))).otherwise(sample),
+                        F.lit("NULL"))
+    return out.orderBy("pos").select(*head, F.element_at(types, at).alias("type"), sample.alias("sample_value"),
+                                     "unique_values", "has_nulls")
 
 
 def column_profile_job(spark: SparkSession, root: str) -> DataFrame:

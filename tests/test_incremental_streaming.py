@@ -133,3 +133,24 @@ def test_approx_quantile_ranks(spark, lake_mid):
             target = -(-int(q * 100) * n // 100)
             ranks = [i + 1 for i, v in enumerate(values) if v == r[name]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_column_profile_matches_brute_force(spark, lake):
+    got = {(r["table_name"], r["column"]): (r["type"], r["sample_value"], r["unique_values"], r["has_nulls"])
+           for r in profiling.column_profile_job(spark, lake).collect()}
+    for table in profiling.RAW_TABLES:
+        pdf = raw.read_table(spark, lake, table).toPandas()
+        for f in raw.read_table(spark, lake, table).schema.fields:
+            s = pdf[f.name]
+            kind = f.dataType.simpleString()
+            values = s.dropna()
+            if kind == "timestamp":
+                texts = pd.to_datetime(values, utc=True).dt.strftime("%Y-%m-%d %H:%M:%S")
+                distinct = pd.to_datetime(values, utc=True).nunique()
+            else:
+                texts = values.map(lambda v: str(int(v)) if kind == "bigint" else v)
+                distinct = values.nunique()
+            sample = min(texts) if len(texts) else "NULL"
+            if len(sample) > 50:
+                sample = sample[:47] + "..."
+            assert got[(table, f.name)] == (kind, sample, distinct, bool(s.isna().any())), (table, f.name)
