@@ -2,8 +2,9 @@
 
 Inputs start from *drug events*: staged events with exact repeats removed and each event
 id reduced to its latest delivered correction (``staging.drug_events``). Per-person
-sequences (refills, days covered) use windows partitioned by beneficiary and product, whose
-size is bounded by one person's fills of one drug.
+sequences (refills, days covered) use the range-partitioned steps of
+``operators.sequences``, so one very active beneficiary and product never lands whole in
+one task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from carelake import specs
 from carelake.functions import codes
 from carelake.functions.times import utc_date
-from carelake.operators import staging
+from carelake.operators import sequences, staging
 from carelake.sources import raw
 
 
@@ -84,10 +85,11 @@ def patient_cost_share_job(spark: SparkSession, root: str) -> DataFrame:
 def drug_days_covered(events: DataFrame) -> DataFrame:
     """Proportion of days covered per beneficiary, product and year.
 
-    Fills become day intervals; overlapping intervals of a beneficiary and product merge
-    into islands (running maximum of end dates over a window). Islands are cut at year
-    ends and matched to each year's period (first fill of the year to 31 December) by an
-    equi-join, so covered days come from interval arithmetic, never by expanding days.
+    Fills are day intervals ordered by start. Each fill adds only the days after the latest
+    end among the pair's earlier fills (``sequences.max_before``, balanced even for a very
+    active pair), so the added pieces are disjoint and together cover exactly the union.
+    Pieces are cut at year ends and matched to each year's period (first fill of the year
+    to 31 December) by an equi-join: interval arithmetic, never one row per day.
     """
     c = F.col
     keys = ["beneficiary_id", "product_service_id"]
@@ -97,13 +99,10 @@ def drug_days_covered(events: DataFrame) -> DataFrame:
                      F.date_add("service_date", (c("days_supply") - 1).try_cast("int")).alias("e")))
     periods = fills.groupBy(*keys, F.year("s").alias("year")).agg(
         F.count(F.lit(1)).alias("fills"), F.min("s").alias("first_fill"))
-    w = Window.partitionBy(*keys).orderBy("s", "e")
-    prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    marked = fills.withColumn("new_", F.when(prev_end.isNull() | (c("s") > prev_end), 1).otherwise(0))
-    islands = (marked.withColumn("island", F.sum("new_").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-               .groupBy(*keys, "island").agg(F.min("s").alias("start"), F.max("e").alias("end")))
-    pieces = islands.select(*keys, "start", "end",
-                            F.explode(F.sequence(F.year("start"), F.year("end"))).alias("year"))
+    ordered = sequences.max_before(fills, keys, ["s", "e"], "e", "prev_end")
+    added = ordered.select(*keys, F.greatest(c("s"), F.date_add("prev_end", 1)).alias("start"), c("e").alias("end")) \
+        .where(c("start") <= c("end"))
+    pieces = added.select(*keys, "start", "end", F.explode(F.sequence(F.year("start"), F.year("end"))).alias("year"))
     overlap = F.datediff(F.least(c("end"), F.make_date(c("year"), F.lit(12), F.lit(31))),
                          F.greatest(c("start"), c("first_fill"))) + 1
     covered = (periods.join(pieces, keys + ["year"], "left")
@@ -135,23 +134,24 @@ def monthly_drug_spend_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def early_refills(events: DataFrame, threshold: float = 0.75) -> DataFrame:
-    """Refills of a drug that come before ``threshold`` of the previous supply is used."""
+    """Refills of a drug that come before ``threshold`` of the previous supply is used.
+
+    Each event is compared with the pair's previous event by fill date, then event id
+    (``sequences.previous_row``, balanced even for a very active pair).
+    """
     c = F.col
     keys = ["beneficiary_id", "product_service_id"]
     base = events.where(c("beneficiary_id").isNotNull() & c("product_service_id").isNotNull()
-                        & c("service_date").isNotNull())
-    w = Window.partitionBy(*keys).orderBy("service_date", "prescription_event_id")
-    seq = base.select(*keys, "prescription_event_id", "service_date",
-                      F.lag("prescription_event_id").over(w).alias("previous_event_id"),
-                      F.lag("service_date").over(w).alias("previous_service_date"),
-                      F.lag("days_supply").over(w).alias("previous_days_supply"),
-                      F.lag(F.lit(1)).over(w).alias("has_prev"))
+                        & c("service_date").isNotNull()).select(
+        *keys, "prescription_event_id", "service_date", "days_supply")
+    seq = sequences.previous_row(base, keys, ["service_date", "prescription_event_id"],
+                                 ["prescription_event_id", "service_date", "days_supply"])
     elapsed = F.datediff("service_date", "previous_service_date")
-    early = c("has_prev").isNotNull() & (c("previous_days_supply") > 0) & \
+    early = c("has_previous") & (c("previous_days_supply") > 0) & \
         (elapsed < c("previous_days_supply") * F.lit(threshold))
     return seq.where(early).select(
-        *keys, "prescription_event_id", "previous_event_id", "service_date", "previous_service_date",
-        "previous_days_supply",
+        *keys, "prescription_event_id", c("previous_prescription_event_id").alias("previous_event_id"),
+        "service_date", "previous_service_date", "previous_days_supply",
         (c("previous_days_supply") - elapsed).cast("int").alias("days_early"))
 
 
