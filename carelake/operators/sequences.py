@@ -3,12 +3,18 @@
 A window partitioned by key sorts each key's rows in one task, so a key holding a large
 share of all rows becomes one straggler task. Here rows are range-partitioned by
 ``(keys, order)`` instead: a hot key is split across several consecutive range partitions.
-Each partition computes its step locally (a window over the partition id, bounded by the
-partition's size), and the rows at partition starts take their carry from a boundary table
-with one row per partition, which is small by construction and broadcast.
+The tagged rows are checkpointed once, each partition computes its step locally (a window
+over the partition id, bounded by the partition's size), and the rows at partition starts
+take their carry from a boundary table with one row per partition, which is small by
+construction and broadcast.
+
+The range path costs a checkpoint and a few extra passes, so it runs only when a key is
+hot: one aggregate measures the largest key first, and when no key holds more than
+``HOT_FACTOR`` times an average task's share of rows, a plain per-key window is used.
 
 ``previous_row`` gives each row the values of its predecessor within the key;
-``max_before`` gives the maximum of a value over all earlier rows of the key.
+``max_before`` gives the maximum of a value over all earlier rows of the key;
+``sum_through`` gives the running sum of a value up to and including the row.
 """
 
 from __future__ import annotations
@@ -17,6 +23,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# A key is hot when it holds more rows than this many average tasks.
+HOT_FACTOR = 4
+# Keys below this many rows are never treated as hot.
+HOT_MIN_ROWS = 100_000
+
+
+def has_hot_key(df: DataFrame, keys: list[str], partitions: int | None = None) -> bool:
+    """Whether one key holds more rows than ``HOT_FACTOR`` average tasks (and ``HOT_MIN_ROWS``)."""
+    n = _partitions(df, partitions)
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("c")).agg(F.max("c"), F.sum("c")).first()
+    largest, total = stats[0] or 0, stats[1] or 0
+    return largest > max(HOT_MIN_ROWS, HOT_FACTOR * total / n)
+
+
+def _use_ranges(df, keys, partitions, balanced) -> bool:
+    return has_hot_key(df, keys, partitions) if balanced is None else balanced
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -24,8 +48,15 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def _ranged(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> DataFrame:
+    """Range-partitioned rows tagged with their partition id, materialized once.
+
+    Range bounds come from sampling the input, and an input without a fixed row order
+    (for example an aggregate's output) can be sampled differently on each evaluation. The
+    local pass and the boundary table must agree on partition ids, so the tagged rows are
+    checkpointed to the shared checkpoint folder, which also survives executor loss.
+    """
     n = _partitions(df, partitions)
-    return df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    return df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
 
 
 def _same_keys(keys: list[str], left: str) -> Column:
@@ -36,12 +67,19 @@ def _same_keys(keys: list[str], left: str) -> Column:
 
 
 def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, balanced: bool | None = None) -> DataFrame:
     """Add ``previous_<col>`` for each of ``cols`` and ``has_previous`` within each key.
 
     Rows are ordered by ``order`` within the key (ascending, NULL first); the first row of
-    a key has no previous row.
+    a key has no previous row. ``balanced`` forces (True) or skips (False) the range path;
+    by default it runs only for a hot key.
     """
+    if not _use_ranges(df, keys, partitions, balanced):
+        w = Window.partitionBy(*keys).orderBy(*order)
+        prev = F.lag(F.struct(*[F.col(c) for c in cols])).over(w)
+        out = df.withColumn("_p", prev)
+        return out.select(*df.columns, *[F.col(f"_p.{c}").alias(f"previous_{c}") for c in cols],
+                          F.col("_p").isNotNull().alias("has_previous"))
     ranged = _ranged(df, keys, order, partitions)
     w = Window.partitionBy("_pid").orderBy(*keys, *order)
     row = F.struct(*[F.col(c) for c in keys + cols])
@@ -60,30 +98,54 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[st
 
 
 def max_before(df: DataFrame, keys: list[str], order: list[str], value: str, alias: str,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, balanced: bool | None = None) -> DataFrame:
     """Add ``alias``: the maximum of ``value`` over the key's earlier rows (NULL for the first)."""
+    if not _use_ranges(df, keys, partitions, balanced):
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(alias, F.max(value).over(w))
+    return _before(df, keys, order, value, alias, partitions, "max")
+
+
+def sum_through(df: DataFrame, keys: list[str], order: list[str], value: str, alias: str,
+                partitions: int | None = None, balanced: bool | None = None) -> DataFrame:
+    """Add ``alias``: the sum of ``value`` over the key's rows up to and including this one."""
+    if not _use_ranges(df, keys, partitions, balanced):
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(alias, F.coalesce(F.sum(value).over(w), F.lit(0)))
+    out = _before(df, keys, order, value, "_sb", partitions, "sum")
+    return out.withColumn(alias, F.coalesce(F.col("_sb"), F.lit(0)) + F.coalesce(F.col(value), F.lit(0))).drop("_sb")
+
+
+def _before(df: DataFrame, keys: list[str], order: list[str], value: str, alias: str,
+            partitions: int | None, how: str) -> DataFrame:
+    agg = F.max if how == "max" else F.sum
     ranged = _ranged(df, keys, order, partitions)
     w = Window.partitionBy("_pid").orderBy(*keys, *order)
-    local = ranged.withColumn("_local", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1))) \
-        .withColumn("_prev_key", F.lag(F.struct(*[F.col(k) for k in keys])).over(w))
-    # The local maximum may mix keys: keep it only while the key has not changed since the
-    # partition start, which is tracked by counting key changes.
+    local = ranged.withColumn("_prev_key", F.lag(F.struct(*[F.col(k) for k in keys])).over(w))
+    # Rows of one partition may belong to several keys: number the key segments of the
+    # partition and aggregate within a segment only.
     changes = F.sum(F.when(F.col("_prev_key").isNull() | ~_same_keys(keys, "_prev_key"), 1).otherwise(0)).over(
         w.rowsBetween(Window.unboundedPreceding, 0))
     local = local.withColumn("_seg", changes)
     seg_w = Window.partitionBy("_pid", "_seg").orderBy(*keys, *order).rowsBetween(Window.unboundedPreceding, -1)
-    local = local.withColumn("_local", F.max(value).over(seg_w))
+    local = local.withColumn("_local", agg(value).over(seg_w))
     key_struct = F.struct(*[F.col(k) for k in keys])
     last = ranged.groupBy("_pid").agg(F.max(F.struct(*[F.col(c) for c in keys + order])).alias("_lastrow"))
     last = last.select("_pid", F.struct(*[F.col(f"_lastrow.{k}").alias(k) for k in keys]).alias("_last_key"))
+    # The key that ends a partition continues into the next ones; its tail is carried forward.
     tail = ranged.join(F.broadcast(last), "_pid").where(_same_keys(keys, "_last_key")) \
-        .groupBy("_pid", "_last_key").agg(F.max(value).alias("_segmax"))
+        .groupBy("_pid", "_last_key").agg(agg(value).alias("_segagg"))
     first = local.where(F.col("_seg") == 1).groupBy("_pid").agg(F.first(key_struct).alias("_first_key"))
     carry = (first.alias("f").join(F.broadcast(tail.alias("t")),
                                    (F.col("t._pid") < F.col("f._pid"))
                                    & F.col("t._last_key").eqNullSafe(F.col("f._first_key")),
                                    "left")
-             .groupBy(F.col("f._pid").alias("_pid")).agg(F.max("t._segmax").alias("_carry")))
+             .groupBy(F.col("f._pid").alias("_pid")).agg(agg("t._segagg").alias("_carry")))
     joined = local.join(F.broadcast(carry), "_pid", "left")
-    before = F.when(F.col("_seg") == 1, F.greatest(F.col("_local"), F.col("_carry"))).otherwise(F.col("_local"))
+    if how == "max":
+        combined = F.greatest(F.col("_local"), F.col("_carry"))
+    else:
+        combined = F.when(F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
+            F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0)))
+    before = F.when(F.col("_seg") == 1, combined).otherwise(F.col("_local"))
     return joined.select(*df.columns, before.alias(alias))

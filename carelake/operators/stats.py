@@ -2,7 +2,7 @@
 
 Values are first counted per ``(group, value)`` (a partial aggregate, so a hot group shrinks
 to its distinct values on every mapper). A running sum over the distinct values of each
-group then finds the value at a given 1-based rank. Ranks use exact integer arithmetic:
+group, balanced by range partitioning, then finds the value at a given 1-based rank. Ranks use exact integer arithmetic:
 the rank for fraction ``q`` of ``n`` values is ``ceil(q * n)``.
 """
 
@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators import sequences
+
 
 def ceil_rank(n: str, q) -> Column:
     """``ceil(q * n)`` in integer arithmetic, for column ``n`` and ``q`` a decimal string or number."""
@@ -22,13 +24,16 @@ def ceil_rank(n: str, q) -> Column:
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: dict[str, str]) -> DataFrame:
     """Per group: ``n`` (non-NULL values) and, for each name in ``quantiles``, the value at
-    rank ``ceil(q * n)`` ascending. Groups without a non-NULL value give no row."""
+    rank ``ceil(q * n)`` ascending. Groups without a non-NULL value give no row.
+
+    The running count over a group's distinct values is computed by range partitions
+    (``sequences.sum_through``), so a group with very many distinct values is spread over
+    several tasks.
+    """
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("c_")))
-    w_run = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*groups)
-    ranked = (counts.withColumn("cum_", F.sum("c_").over(w_run))
-              .withColumn("n_", F.sum("c_").over(w_all)))
+    totals = counts.groupBy(*groups).agg(F.sum("c_").alias("n_"))
+    ranked = sequences.sum_through(counts, groups, [value], "c_", "cum_").join(totals, groups)
     aggs = [F.min(F.when(F.col("cum_") >= ceil_rank("n_", q), F.col(value))).alias(name)
             for name, q in quantiles.items()]
     return ranked.groupBy(*groups).agg(F.max("n_").alias("n"), *aggs)
