@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelake import specs
 from carelake.functions import codes
+from carelake.functions.times import utc_date
 from carelake.operators import silver, staging, stats
 from carelake.sources import raw
 from carelake.tables import job_table, join_small, write_table
@@ -185,6 +187,44 @@ def inpatient_readmissions_job(spark: SparkSession, root: str) -> DataFrame:
     return inpatient_readmissions(headers_from_lake(spark, root), raw.claim_type_codes(spark, root))
 
 
+def readmission_rates(readmissions: DataFrame) -> DataFrame:
+    """Inpatient stays and 30-day readmissions per discharge year, with the readmission rate."""
+    c = F.col
+    return (readmissions.groupBy(F.year("discharge_date").alias("year"))
+            .agg(F.count(F.lit(1)).alias("stays"), F.count_if(c("readmitted")).alias("readmitted"))
+            .withColumn("readmission_rate", c("readmitted") / c("stays")))
+
+
+def readmission_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    return readmission_rates(inpatient_readmissions_job(spark, root))
+
+
+def claim_landing_lag(claim_raw_df: DataFrame) -> DataFrame:
+    """How late claim lines land after their service ends, per accepted claim type and year.
+
+    Over staged lines with exact repeats counted once and both the end date and the type
+    present: lines, the exact median and 90th percentile (values at ranks ``ceil(q * n)``)
+    of days from ``claim_end_date`` to the UTC landing date, and the share landing more
+    than 90 days after the service ended.
+    """
+    c = F.col
+    lines = staging.claim_lines(claim_raw_df, keep=("delivered_at",))
+    base = lines.where(codes.is_accepted_claim_type(c("claim_type_cd")) & c("claim_end_date").isNotNull()).select(
+        "claim_type_cd", F.year("claim_end_date").alias("year"),
+        F.datediff(utc_date("delivered_at"), "claim_end_date").alias("lag_days"))
+    q = stats.exact_quantiles(base, ["claim_type_cd", "year"], "lag_days",
+                              {"median_lag_days": "0.5", "p90_lag_days": "0.9"})
+    late = base.groupBy("claim_type_cd", "year").agg(F.count(F.lit(1)).alias("lines"),
+                                                      F.count_if(c("lag_days") > 90).alias("_late"))
+    return late.join(q, ["claim_type_cd", "year"]).select(
+        "claim_type_cd", "year", "lines", "median_lag_days", "p90_lag_days",
+        (c("_late") / c("lines")).alias("late_share"))
+
+
+def claim_landing_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    return claim_landing_lag(raw.claim_raw(spark, root))
+
+
 def spending_by_type_year(lines: DataFrame) -> DataFrame:
     """Paid, charged and cost-sharing totals per accepted claim type and service year."""
     c = F.col
@@ -383,3 +423,24 @@ SELECT p.claim_type_cd, p.provider_number, p.claims, p.mean_payment, d.peer_mean
 FROM peers p JOIN d USING (claim_type_cd)
 WHERE d.peer_sd > 0 AND (p.mean_payment - d.peer_mean) / d.peer_sd > 3
 """
+
+READMISSION_RATES_SQL = f"""
+SELECT CAST(year(discharge_date) AS INTEGER) AS year, count(*) AS stays, count(*) FILTER (WHERE readmitted) AS readmitted,
+       count(*) FILTER (WHERE readmitted) / count(*) AS readmission_rate
+FROM ({INPATIENT_READMISSIONS_SQL}) GROUP BY 1
+"""
+
+CLAIM_LANDING_LAG_SQL = f"""
+WITH l AS ({staging.staging_sql(specs.STG_CLAIMS, "(SELECT DISTINCT * FROM claim_raw)",
+                                extra="delivered_at AS r_delivered_at")}),
+b AS (SELECT claim_type_cd, CAST(year(claim_end_date) AS INTEGER) AS year,
+             CAST(CAST(timezone('UTC', r_delivered_at) AS DATE) - claim_end_date AS INTEGER) AS lag_days
+      FROM l WHERE claim_type_cd IN ('10', '20', '30', '40', '50', '60', '61', '71', '72', '82')
+        AND claim_end_date IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY claim_type_cd, year ORDER BY lag_days) AS rn,
+             count(*) OVER (PARTITION BY claim_type_cd, year) AS n FROM b)
+SELECT claim_type_cd, year, max(n) AS lines, max(CASE WHEN rn = (n + 1) // 2 THEN lag_days END) AS median_lag_days,
+       max(CASE WHEN rn = (9 * n + 9) // 10 THEN lag_days END) AS p90_lag_days,
+       count(*) FILTER (WHERE lag_days > 90) / max(n) AS late_share
+FROM r GROUP BY 1, 2
+"""

@@ -45,11 +45,13 @@ def register_catalog(landed: DataFrame, files: DataFrame, columns: DataFrame) ->
     by_ds: dict[str, list[str]] = {}
     for r in columns.orderBy("dataset", "first_file", "column").select("dataset", "column").collect():
         by_ds.setdefault(r["dataset"], []).append(r["column"])
-    lines = archives.file_lines(landed)
     tables = {}
     for ds, cols in by_ds.items():
         ds_files = files.where(F.col("dataset") == ds)
-        table = delimited.read_by_header(lines.join(ds_files.select("file"), "file", "left_semi"), ds_files, cols)
+        # Only this dataset's deliveries are opened.
+        ds_landed = landed.where(dataset_of("path") == ds)
+        lines = archives.file_lines(ds_landed).join(ds_files.select("file"), "file", "left_semi")
+        table = delimited.read_by_header(lines, ds_files, cols)
         table.createOrReplaceTempView(ds)
         tables[ds] = table
     return tables

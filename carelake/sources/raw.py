@@ -32,8 +32,13 @@ def read_table(spark: SparkSession, root: str, name: str, min_partitions: int |
     filters still reach the Parquet scan below the rebalance.
     """
     df = spark.read.parquet(table_path(root, name))
-    want = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    try:
+        want = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (remote clients) read the table as is.
+        return df
+    if splits < want:
         df = df.repartition(want)
     return df
 

@@ -14,6 +14,8 @@ CASES = [
     (claims.provider_claim_volume_job, claims.PROVIDER_CLAIM_VOLUME_SQL),
     (claims.provider_payment_percentiles_job, claims.PROVIDER_PAYMENT_PERCENTILES_SQL),
     (claims.provider_payment_outliers_job, claims.PROVIDER_PAYMENT_OUTLIERS_SQL),
+    (claims.readmission_rates_job, claims.READMISSION_RATES_SQL),
+    (claims.claim_landing_lag_job, claims.CLAIM_LANDING_LAG_SQL),
 ]
 
 
