@@ -135,14 +135,18 @@ def convert_deliveries(landed: DataFrame, target: str, delimiter: str | None = d
     if headers.isEmpty():
         raise DeliveryConversionError("no delivered CSV file found")
     lines = stage_lines(spark, landed)
-    status = write_table(conversion_status(lines, headers), f"{target.rstrip('/')}/_reports/status")
-    write_table(corrupt_lines(lines, headers), f"{target.rstrip('/')}/_reports/corrupt_lines")
-    # The list of files to write is metadata: one small row per file, not file contents.
-    todo = (status.where(F.col("status") == "written").join(headers, "file")
-            .select("file", "names", "delimiter").collect())
+    reports = f"{target.rstrip('/')}/_reports"
+    # A file is written exactly when a data line follows its header; the list of such files
+    # is metadata (one small row per file), so the per-file writes and both reports are
+    # submitted together as independent Spark jobs.
+    todo = headers.where(F.col("has_data")).select("file", "names", "delimiter").collect()
+    jobs = [lambda r=r: _write_one(lines, r["file"], list(r["names"]), r["delimiter"], target) for r in todo]
+    jobs.append(lambda: write_table(conversion_status(lines, headers), f"{reports}/status"))
+    jobs.append(lambda: write_table(corrupt_lines(lines, headers), f"{reports}/corrupt_lines"))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        done = list(pool.map(lambda r: _write_one(lines, r["file"], list(r["names"]), r["delimiter"], target), todo))
-    log.info("converted %d delivered files under %s", len(done), target)
+        list(pool.map(lambda job: job(), jobs))
+    log.info("converted %d delivered files under %s", len(todo), target)
+    status = spark.read.parquet(f"{reports}/status")
     failed = status.where(F.col("status") == "failed")
     if strict and not failed.isEmpty():
         names = [r["file"] for r in failed.select("file").collect()]
