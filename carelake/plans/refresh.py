@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carelake.operators import silver, staging
 from carelake.plans import convert
 from carelake.session import work_dir
-from carelake.sources import raw
+from carelake.sources import raw, storage
 from carelake.tables import write_table
 
 BENEFICIARY_PREFIX = "raw/beneficiary/"
@@ -29,9 +29,7 @@ def refresh_silver(landed: DataFrame, converted: str, silver_target: str) -> Dat
     spark = landed.sparkSession
     deliveries = landed.where(F.col("path").startswith(BENEFICIARY_PREFIX))
     convert.convert_deliveries(deliveries, converted, delimiter=None, strict=False)
-    cataloged = (spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
-                 .option("pathGlobFilter", "*.parquet")
-                 .parquet(f"{converted.rstrip('/')}/{BENEFICIARY_PREFIX.rstrip('/')}"))
+    cataloged = storage.read_converted(spark, f"{converted.rstrip('/')}/{BENEFICIARY_PREFIX.rstrip('/')}")
     stg = staging.publish_view(staging.stg_beneficiaries(cataloged), "stg_beneficiaries")
     return write_table(silver.silver_beneficiaries(stg), silver_target)
 

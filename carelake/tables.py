@@ -46,3 +46,22 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
     n = small.count()
     side = F.broadcast(small) if n <= limit else small
     return big.join(side, on, how)
+
+
+def materialize(df: DataFrame, layer: str, name: str, warehouse: str | None = None) -> DataFrame:
+    """Publish a model by layer: staging models become views, the others tables.
+
+    A view is registered as ``<layer>_<name>`` and ``name``; a table is written to
+    ``<warehouse>/<layer>/<name>``, replacing it, and returned as read back. The layer name
+    is trimmed; an empty one means the default layer ``main``.
+    """
+    layer = (layer or "").strip() or "main"
+    if layer == "staging":
+        df.createOrReplaceTempView(name)
+        df.createOrReplaceTempView(f"{layer}_{name}")
+        return df
+    spark = df.sparkSession
+    root = (warehouse or work_dir(spark, "warehouse")).rstrip("/")
+    table = write_table(df, f"{root}/{layer}/{name}")
+    table.createOrReplaceTempView(name)
+    return table
