@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.session import ensure_checkpoint_dir
+
 
 # A key is hot when it holds more rows than this many average tasks.
 HOT_FACTOR = 4
@@ -55,6 +57,7 @@ def _ranged(df: DataFrame, keys: list[str], order: list[str], partitions: int |
     local pass and the boundary table must agree on partition ids, so the tagged rows are
     checkpointed to the shared checkpoint folder, which also survives executor loss.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = _partitions(df, partitions)
     return df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
 

@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from carelake import specs
 from carelake.operators import silver, staging
-from carelake.session import work_dir
+from carelake.session import ensure_checkpoint_dir, work_dir
 from carelake.sources import raw
 
 DELIVERY_KEY = ["source_file", "delivered_at"]
@@ -109,6 +109,7 @@ def merge_snapshots(batch_raw: DataFrame, table_root: str, buckets: int = SILVER
         merged = incoming.unionByName(state.where(F.col("bucket").isin(touched)))
     kept = staging.latest_per_key(merged, ["beneficiary_id", "bucket"], UPSERT_ORDER)
     # Materialize before overwriting the buckets the merge reads from.
+    ensure_checkpoint_dir(spark)
     kept = kept.checkpoint()
     (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
      .parquet(table_root))

@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from carelake import specs
 from carelake.operators import quality, staging
-from carelake.session import work_dir
+from carelake.session import ensure_checkpoint_dir, work_dir
 from carelake.sources import raw
 
 EVENT_BUCKETS = 16
@@ -49,6 +49,7 @@ def merge_events(batch_raw: DataFrame, table_root: str, buckets: int = EVENT_BUC
         merged = typed.unionByName(state)
     except AnalysisException:
         merged = typed
+    ensure_checkpoint_dir(spark)
     kept = staging.latest_per_key(merged, ["event_key", "bucket"], ["delivered_at"] + EVENT_COLUMNS).checkpoint()
     kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_root)
 
@@ -84,6 +85,7 @@ def _upsert_days(batch: DataFrame, table_root: str) -> None:
         merged = current.join(batch.select("window_start"), "window_start", "left_anti").unionByName(batch)
     except AnalysisException:
         merged = batch
+    ensure_checkpoint_dir(spark)
     merged.checkpoint().coalesce(1).write.mode("overwrite").parquet(table_root)
 
 
