@@ -231,3 +231,11 @@ def join_key_discovery(ids: DataFrame) -> DataFrame:
 
 def join_key_discovery_job(spark: SparkSession, root: str) -> DataFrame:
     return join_key_discovery(id_columns(raw.landed_files(spark, root)))
+
+
+# Reference SQL (DuckDB dialect) of the file manifest over the landed file listing.
+FILE_MANIFEST_SQL = """
+SELECT path, regexp_extract(path, '[^/]*$') AS filename, regexp_extract(path, '^(.*)/[^/]*$', 1) AS directory,
+       length AS bytes, length / 1048576 AS size_mb, modification_time
+FROM landed_files WHERE lower(path) LIKE '%.csv'
+"""

@@ -495,3 +495,88 @@ WITH s AS (SELECT claim_type_cd, count(*) AS lines FROM ({staging.STG_CLAIMS_SQL
 SELECT s.claim_type_cd, k.label, k.category, k.claim_form, k.code IS NOT NULL AS is_known, s.lines
 FROM s LEFT JOIN claim_type_codes k ON k.code = s.claim_type_cd
 """
+
+
+def _width_sql(model: str, table: str) -> str:
+    parts = []
+    for col, field, kind, width in specs.STAGING_SPECS[model]:
+        if width is None or field in ("VALID_FROM", "VALID_TO"):
+            continue
+        text = f'CAST("{field}" AS VARCHAR)'
+        parts.append(f"SELECT '{model}' AS model, '{col}' AS \"column\", '{field}' AS raw_field, "
+                     f"CAST({width} AS INTEGER) AS width, count(*) FILTER (WHERE length({text}) > {width}) AS violations, "
+                     f"CAST(max(length({text})) AS BIGINT) AS longest FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+STRING_WIDTH_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    _width_sql(m, t) for m, t in (("stg_beneficiaries", "beneficiary_raw"), ("stg_claims", "claim_raw"),
+                                  ("stg_part_d_events", "drug_event_raw")))
+
+
+def _cast_sql(model: str, table: str) -> str:
+    parts = []
+    for col, field, kind, width in specs.STAGING_SPECS[model]:
+        if kind not in ("date", "whole", "amount") or field in ("VALID_FROM", "VALID_TO"):
+            continue
+        fail = f'"{field}" IS NOT NULL AND ({staging._sql_typed(field, kind, width)}) IS NULL'
+        parts.append(f"SELECT '{model}' AS model, '{col}' AS \"column\", '{field}' AS raw_field, "
+                     f"count(*) FILTER (WHERE {fail}) AS failures, min(\"{field}\") FILTER (WHERE {fail}) AS example "
+                     f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CAST_FAILURES_SQL = "\nUNION ALL\n".join(
+    _cast_sql(m, t) for m, t in (("stg_beneficiaries", "beneficiary_raw"), ("stg_claims", "claim_raw"),
+                                 ("stg_part_d_events", "drug_event_raw")))
+
+
+def _freshness_sql(table: str, service: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows,
+       (SELECT max(delivered_at) FROM {table}) AS latest_delivered_at,
+       (SELECT max(s) FROM (SELECT {service} AS s FROM {table})) AS latest_service_date,
+       (SELECT CAST(max(CASE WHEN rn = (n + 1) // 2 THEN lag END) AS INTEGER) FROM (
+          SELECT lag, row_number() OVER (ORDER BY lag) AS rn, count(*) OVER () AS n FROM (
+            SELECT CAST(CAST(timezone('UTC', delivered_at) AS DATE) - ({service}) AS INTEGER) AS lag
+            FROM {table}) WHERE lag IS NOT NULL)) AS median_lag_days"""
+
+
+DATASET_FRESHNESS_SQL = "\nUNION ALL\n".join([
+    _freshness_sql("beneficiary_raw", "make_date(CAST(" + staging._sql_typed("BENE_ENROLLMT_REF_YR", "whole", None)
+                   + " AS INTEGER), 12, 31)"),
+    _freshness_sql("claim_raw", staging._sql_typed("CLM_FROM_DT", "date", None)),
+    _freshness_sql("drug_event_raw", staging._sql_typed("SRVC_DT", "date", None)),
+])
+
+_BENE_FIELDS = specs.BENEFICIARY_RAW_FIELDS
+
+BENEFICIARY_YEAR_CONFLICTS_SQL = f"""
+WITH t AS (SELECT *, {staging._sql_typed("BENE_ENROLLMT_REF_YR", "whole", None)} AS enrollment_year
+           FROM beneficiary_raw WHERE BENE_ID IS NOT NULL),
+g AS (SELECT BENE_ID, enrollment_year, count(*) AS rows,
+             count(DISTINCT ({", ".join(_BENE_FIELDS)})) AS versions,
+             list_filter([{", ".join(
+                 f"CASE WHEN count(DISTINCT {f}) + CASE WHEN count(*) FILTER (WHERE {f} IS NULL) > 0 THEN 1 ELSE 0 END"
+                 f" > 1 THEN '{f}' END" for f in sorted(_BENE_FIELDS))}], lambda x: x IS NOT NULL) AS fields
+      FROM t WHERE enrollment_year IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM g WHERE versions >= 2
+"""
+
+CLAIM_QUARANTINE_SQL = f"""
+WITH t AS ({staging.staging_sql(specs.STG_CLAIMS, "claim_raw",
+                                extra="CLM_ID AS r_clm_id, CLM_LINE_NUM AS r_line, BENE_ID AS r_bene, "
+                                      "source_file AS r_file, delivered_at AS r_delivered")}),
+r AS (SELECT r_clm_id AS CLM_ID, r_line AS CLM_LINE_NUM, r_bene AS BENE_ID, r_file AS source_file,
+             r_delivered AS delivered_at,
+             list_filter([CASE WHEN r_clm_id IS NULL THEN 'no_claim_id' END,
+                          CASE WHEN r_bene IS NULL THEN 'no_beneficiary' END,
+                          CASE WHEN claim_type_cd IS NULL OR claim_type_cd NOT IN
+                               ('10', '20', '30', '40', '50', '60', '61', '71', '72', '82') THEN 'bad_claim_type' END,
+                          CASE WHEN claim_start_date IS NULL THEN 'bad_from_date' END,
+                          CASE WHEN claim_end_date IS NULL THEN 'bad_thru_date' END,
+                          CASE WHEN claim_end_date < claim_start_date THEN 'thru_before_from' END,
+                          CASE WHEN claim_payment_amount IS NULL THEN 'bad_payment' END], lambda x: x IS NOT NULL) AS reasons
+      FROM t)
+SELECT * FROM r WHERE len(reasons) > 0
+"""

@@ -89,3 +89,12 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     schema = spark.read.parquet(path).schema
     return (spark.readStream.schema(schema).option("basePath", root.rstrip("/"))
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path + "*"))
+
+
+# Reference SQL (DuckDB dialect) of the trimming load option over the raw snapshot table.
+TRIMMED_TEXT_SQL = (
+    "SELECT BENE_ID, " + ", ".join(f"trim({f}) AS {f}" for f in [
+        "BENE_BIRTH_DT", "BENE_DEATH_DT", "SEX_IDENT_CD", "BENE_RACE_CD", "BENE_STATE_CD", "BENE_CNTY_CD",
+        "BENE_ZIP_CD", "BENE_ENROLLMT_REF_YR", "BENE_PTA_STUS_CD", "BENE_PTB_STUS_CD", "BENE_HI_CVRAGE_TOT_MONS",
+        "BENE_SMI_CVRAGE_TOT_MONS", "BENE_HMO_CVRAGE_TOT_MONS", "PTD_PLAN_CVRG_MONS", "BENE_MDCR_STATUS_CD",
+        "BENE_DUAL_STUS_CD", "BENE_ESRD_IND", "PTD_CNTRCT_ID", "source_file"]) + ", delivered_at FROM beneficiary_raw")

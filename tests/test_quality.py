@@ -20,3 +20,24 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, lake, job, sql, ordered):
     assert_same(job(spark, lake), lake, sql, ordered=ordered)
+
+
+MORE = [
+    (quality.string_width_violations, quality.STRING_WIDTH_VIOLATIONS_SQL),
+    (quality.cast_failures, quality.CAST_FAILURES_SQL),
+    (quality.dataset_freshness, quality.DATASET_FRESHNESS_SQL),
+    (quality.beneficiary_year_conflicts, quality.BENEFICIARY_YEAR_CONFLICTS_SQL),
+    (quality.claim_quarantine, quality.CLAIM_QUARANTINE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_match_reference_sql(spark, lake, job, sql):
+    assert_same(job(spark, lake), lake, sql)
+
+
+def test_trimmed_text_and_manifest(spark, lake):
+    from carelake.operators import files
+    from carelake.sources import raw
+    assert_same(raw.trimmed_text(spark, lake), lake, raw.TRIMMED_TEXT_SQL)
+    assert_same(files.file_manifest_job(spark, lake), lake, files.FILE_MANIFEST_SQL)
