@@ -39,8 +39,14 @@ def has_hot_key(df: DataFrame, keys: list[str], partitions: int | None = None) -
     return largest > max(HOT_MIN_ROWS, HOT_FACTOR * total / n)
 
 
-def _use_ranges(df, keys, partitions, balanced) -> bool:
-    return has_hot_key(df, keys, partitions) if balanced is None else balanced
+def _prepare(df: DataFrame, keys: list[str], partitions: int | None, balanced: bool | None):
+    """Decide the path; in automatic mode the input is checkpointed once so that measuring
+    the keys and the step itself read it instead of recomputing its lineage twice."""
+    if balanced is not None:
+        return df, balanced
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
+    return df, has_hot_key(df, keys, partitions)
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -77,7 +83,8 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[st
     a key has no previous row. ``balanced`` forces (True) or skips (False) the range path;
     by default it runs only for a hot key.
     """
-    if not _use_ranges(df, keys, partitions, balanced):
+    df, use_ranges = _prepare(df, keys, partitions, balanced)
+    if not use_ranges:
         w = Window.partitionBy(*keys).orderBy(*order)
         prev = F.lag(F.struct(*[F.col(c) for c in cols])).over(w)
         out = df.withColumn("_p", prev)
@@ -103,7 +110,8 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[st
 def max_before(df: DataFrame, keys: list[str], order: list[str], value: str, alias: str,
                partitions: int | None = None, balanced: bool | None = None) -> DataFrame:
     """Add ``alias``: the maximum of ``value`` over the key's earlier rows (NULL for the first)."""
-    if not _use_ranges(df, keys, partitions, balanced):
+    df, use_ranges = _prepare(df, keys, partitions, balanced)
+    if not use_ranges:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(alias, F.max(value).over(w))
     return _before(df, keys, order, value, alias, partitions, "max")
@@ -112,7 +120,8 @@ def max_before(df: DataFrame, keys: list[str], order: list[str], value: str, ali
 def sum_through(df: DataFrame, keys: list[str], order: list[str], value: str, alias: str,
                 partitions: int | None = None, balanced: bool | None = None) -> DataFrame:
     """Add ``alias``: the sum of ``value`` over the key's rows up to and including this one."""
-    if not _use_ranges(df, keys, partitions, balanced):
+    df, use_ranges = _prepare(df, keys, partitions, balanced)
+    if not use_ranges:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumn(alias, F.coalesce(F.sum(value).over(w), F.lit(0)))
     out = _before(df, keys, order, value, "_sb", partitions, "sum")

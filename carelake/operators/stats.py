@@ -32,8 +32,10 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: dic
     """
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("c_")))
-    totals = counts.groupBy(*groups).agg(F.sum("c_").alias("n_"))
-    ranked = sequences.sum_through(counts, groups, [value], "c_", "cum_").join(totals, groups)
+    running = sequences.sum_through(counts, groups, [value], "c_", "cum_")
+    # A group's last running count is its total.
+    totals = running.groupBy(*groups).agg(F.max("cum_").alias("n_"))
+    ranked = running.join(totals, groups)
     aggs = [F.min(F.when(F.col("cum_") >= ceil_rank("n_", q), F.col(value))).alias(name)
             for name, q in quantiles.items()]
     return ranked.groupBy(*groups).agg(F.max("n_").alias("n"), *aggs)
