@@ -70,12 +70,50 @@ def scan_external(spark: SparkSession, root: str, pattern: str = "*.parquet") ->
     return (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).parquet(root))
 
 
+# Numeric types in widening order; a mix of numbers widens to the latest type present.
+NUMERIC_ORDER = ["tinyint", "smallint", "int", "bigint", "float", "double"]
+
+
+def widest_type(types: list[str]) -> str:
+    """The common type of a column seen with ``types``: numbers widen, anything else is text."""
+    distinct = sorted(set(types))
+    if len(distinct) == 1:
+        return distinct[0]
+    if all(t in NUMERIC_ORDER for t in distinct):
+        return max(distinct, key=NUMERIC_ORDER.index)
+    if all(t in NUMERIC_ORDER or t.startswith("decimal") for t in distinct):
+        return "double"
+    return "string"
+
+
 def read_converted(spark: SparkSession, root: str) -> DataFrame:
     """Converted Parquet folders of one dataset as one table over the union of their columns.
 
     Schema merging adds columns that only some folders carry; rows of other folders read
-    them as NULL. Hidden and temporary output (names starting with ``_`` or ``.``) is skipped
-    by the Parquet source.
+    them as NULL. When folders disagree on a column's type, each folder is read on its own,
+    the column is widened (numbers to the wider number, other conflicts to text) and the
+    folders are stacked by name. Hidden and temporary output (names starting with ``_`` or
+    ``.``) is skipped by the Parquet source.
     """
-    return (spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet").parquet(root))
+    def reader():
+        return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+
+    try:
+        merged = reader().option("mergeSchema", "true").parquet(root)
+        merged.schema
+        return merged
+    except Exception:
+        pass
+    # One row per data file is listing metadata; folders are the parents of the files.
+    folders = sorted({f.rsplit("/", 1)[0] for f in reader().parquet(root).inputFiles()})
+    parts = [spark.read.parquet(f) for f in folders]
+    seen: dict[str, list[str]] = {}
+    for part in parts:
+        for name, dtype in part.dtypes:
+            seen.setdefault(name, []).append(dtype)
+    target = {name: widest_type(types) for name, types in seen.items()}
+    cast = [part.select(*[F.col(n).cast(target[n]).alias(n) for n in part.columns]) for part in parts]
+    out = cast[0]
+    for part in cast[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out

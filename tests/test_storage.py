@@ -67,3 +67,17 @@ def test_materialize_by_layer(spark, lake_small):
     assert os.path.isdir(os.path.join(wh, "silver", "silver_beneficiaries"))
     assert table.where(F.col("beneficiary_id").isNotNull()).count() == table.select("beneficiary_id").distinct() \
         .where(F.col("beneficiary_id").isNotNull()).count()
+
+
+def test_merged_read_widens_conflicting_types(spark):
+    root = tempfile.mkdtemp(prefix="carelake-widen-")
+    spark.createDataFrame([(1, 10)], "x int, n int").write.parquet(os.path.join(root, "a"))
+    spark.createDataFrame([("t", 20)], "x string, n bigint").write.parquet(os.path.join(root, "b"))
+    spark.createDataFrame([(None, 30)], "x string, n int").write.parquet(os.path.join(root, "c/d"))
+    merged = storage.read_converted(spark, root)
+    assert dict(merged.dtypes) == {"x": "string", "n": "bigint"}
+    assert sorted((r["x"], r["n"]) for r in merged.collect() if r["x"] is not None) == [("1", 10), ("t", 20)]
+    assert merged.count() == 3
+    assert storage.widest_type(["int", "double"]) == "double"
+    assert storage.widest_type(["int", "decimal(10,2)"]) == "double"
+    assert storage.widest_type(["date", "string"]) == "string"
