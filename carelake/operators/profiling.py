@@ -44,11 +44,11 @@ def _union(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def profile_columns(df: DataFrame, table_name: str, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+def profile_columns(df: DataFrame, table_name: str, exact: bool = True, lg_k: int = 14) -> DataFrame:
     """Per column: type, smallest text value as a sample, distinct non-NULL count, NULL presence.
 
-    With ``exact=False`` the distinct count is a HyperLogLog++ estimate (``rsd`` relative
-    standard deviation) and no per-value shuffle happens at all.
+    With ``exact=False`` the distinct count is a HyperLogLog sketch estimate (``lg_k`` log2
+    buckets; 14 gives about 0.8% relative standard error) and no per-value shuffle happens.
     """
     fields = df.schema.fields
     cells = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("pos"), text_key(f).alias("k"))
@@ -58,7 +58,8 @@ def profile_columns(df: DataFrame, table_name: str, exact: bool = True, rsd: flo
         out = per_value.groupBy("pos").agg(F.min("k").alias("_min"), F.count("k").alias("unique_values"),
                                            F.max(F.col("k").isNull()).alias("has_nulls"))
     else:
-        out = cells.groupBy("pos").agg(F.approx_count_distinct("k", rsd).cast("double").alias("unique_values_estimate"),
+        out = cells.groupBy("pos").agg(F.hll_sketch_estimate(F.hll_sketch_agg("k", lg_k)).cast("double")
+                                       .alias("unique_values_estimate"),
                                        (F.count(F.lit(1)) > F.count("k")).alias("has_nulls"))
     names = F.array(*[F.lit(f.name) for f in fields])
     types = F.array(*[F.lit(f.dataType.simpleString()) for f in fields])
@@ -80,24 +81,28 @@ def column_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_column_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    """Column profiles with a sketch-based distinct estimate (HyperLogLog++, 1% deviation)."""
+    """Column profiles with a sketch-based distinct estimate (HyperLogLog, about 0.8% deviation)."""
     return _union([profile_columns(raw.read_table(spark, root, t), t, exact=False) for t in RAW_TABLES])
 
 
-def approx_distinct_beneficiaries(tables: dict[str, DataFrame], key: str = "BENE_ID", rsd: float = 0.004) -> DataFrame:
+# HyperLogLog sketch size (log2 of buckets): about 0.4% relative standard error.
+SKETCH_LG_K = 16
+
+
+def approx_distinct_beneficiaries(tables: dict[str, DataFrame], key: str = "BENE_ID",
+                                  lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact row counts and estimated distinct keys per table and over all tables together.
 
-    The estimate is a mergeable HyperLogLog++ sketch; ``rsd`` of 0.4% keeps the error well
-    inside 2% while each partial sketch stays a fixed, small size.
+    Each table is scanned once into a compact HyperLogLog sketch; the all-tables estimate
+    merges the per-table sketches (a rollup), so no table is read twice and no key set is
+    ever materialized.
     """
-    frames = [df.agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(key, rsd).cast("double")
-                     .alias("distinct_estimate")).select(F.lit(name).alias("table_name"), "rows", "distinct_estimate")
-              for name, df in tables.items()]
-    keys = _union([df.select(key) for df in tables.values()])
-    frames.append(keys.agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(key, rsd).cast("double")
-                           .alias("distinct_estimate")).select(F.lit("ALL").alias("table_name"), "rows",
-                                                               "distinct_estimate"))
-    return _union(frames)
+    per = _union([df.agg(F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg(key, lg_k).alias("sketch"))
+                  .select(F.lit(name).alias("table_name"), "rows", "sketch") for name, df in tables.items()])
+    rolled = per.rollup("table_name").agg(F.sum("rows").alias("rows"), F.hll_union_agg("sketch").alias("sketch"))
+    return rolled.select(F.coalesce("table_name", F.lit("ALL")).alias("table_name"),
+                         F.col("rows").cast("bigint").alias("rows"),
+                         F.hll_sketch_estimate("sketch").cast("double").alias("distinct_estimate"))
 
 
 def approx_distinct_beneficiaries_job(spark: SparkSession, root: str) -> DataFrame:
