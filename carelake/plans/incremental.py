@@ -119,11 +119,17 @@ def silver_view(table_root: str, spark: SparkSession, as_of: str = specs.DEFAULT
     return silver.clean_snapshot(spark.read.parquet(table_root), as_of)
 
 
-def silver_upsert_job(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
-    """Merge beneficiary deliveries into silver year by year of landing, in landing order."""
+def silver_upsert_job(spark: SparkSession, root: str, table_root: str | None = None, batches: int = 3) -> DataFrame:
+    """Merge beneficiary deliveries into silver in landing order, a few landing-year chunks at a time.
+
+    The merge keeps the greatest row per key, so applying the deliveries in any ordered
+    chunking gives the same table; fewer, larger chunks mean fewer bucket rewrites.
+    """
     table_root = table_root or work_dir(spark, "silver-upsert")
     bene = raw.beneficiary_raw(spark, root)
     years = sorted(r[0] for r in bene.select(F.year("delivered_at")).distinct().collect())
-    for y in years:
-        merge_snapshots(bene.where(F.year("delivered_at") == y), table_root)
+    size = max(1, -(-len(years) // max(1, batches)))
+    for i in range(0, len(years), size):
+        chunk = years[i:i + size]
+        merge_snapshots(bene.where(F.year("delivered_at").between(chunk[0], chunk[-1])), table_root)
     return silver_view(table_root, spark)
