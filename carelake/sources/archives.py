@@ -5,7 +5,8 @@ The lake's ``landed_files`` table is a file listing with contents (``path``,
 Opening a ZIP archive needs Python's ``zipfile``, so this is the one place where a
 ``mapInPandas`` runs: each task streams the members of its archives line by line and emits
 bounded Arrow batches. A ZIP cannot be split, so parallelism is one task per archive
-batch; everything after the line split is plain Spark.
+batch; everything after the line split is plain Spark. Listing plain files (size, first
+line) needs no Python at all and runs in the JVM.
 
 A file's name in results is its landed path, or for an archive member the archive path,
 ``/`` and the member's base name. Members are flattened to their base name; nested
@@ -143,16 +144,51 @@ def file_lines(landed: DataFrame, csv_only: bool = True, zip_members: bool = Tru
     return src.mapInPandas(_lines_fn(csv_only, zip_members, plain_files), LINE_SCHEMA)
 
 
+# Bytes of a plain file inspected for its first line before decoding the whole file.
+HEAD_BYTES = 1 << 20
+
+
+def _plain_listing(plain: DataFrame) -> DataFrame:
+    """Listing of plain (non-archive) files computed in the JVM, without shipping contents to Python.
+
+    The first line is searched in the first ``HEAD_BYTES`` bytes; only a file whose first
+    line is longer than that is decoded whole. ``has_data`` holds when bytes follow the
+    first line terminator.
+    """
+    content, length = F.col("content"), F.col("length")
+    head = F.decode(F.substring(content, 1, HEAD_BYTES), "UTF-8")
+    nl = F.instr(head, "\n")
+    first_raw = (F.when(length == 0, F.lit(None).cast("string"))
+                 .when(nl > 0, F.substring(head, F.lit(1), nl - 1))
+                 .otherwise(F.substring_index(F.decode(content, "UTF-8"), "\n", 1)))
+    first = F.regexp_replace(first_raw, "\r$", "")
+    has_data = F.coalesce(length > F.octet_length(F.concat(first_raw, F.lit("\n"))), F.lit(False))
+    return plain.select(F.col("path").alias("file"), F.lit(None).cast("string").alias("archive"),
+                        F.lit(None).cast("string").alias("member"), F.col("path").alias("landed_path"),
+                        length.alias("bytes"), "modification_time", first.alias("first_line"),
+                        has_data.alias("has_data"))
+
+
 def delivered_files(landed: DataFrame, csv_only: bool = True, zip_members: bool = True,
                     plain_files: bool = True) -> DataFrame:
     """One row per selected delivered file with its uncompressed size and first line.
 
-    Only the first two lines of each file are read, so the listing stays cheap however
-    large the files are. Zero-byte files are listed with a NULL first line; ``has_data``
-    tells whether a line follows the header.
+    Plain files are listed in the JVM (``_plain_listing``); archives are opened on the
+    executors and only the first two lines of each member are read, so the listing stays
+    cheap however large the files are. Zero-byte files are listed with a NULL first line;
+    ``has_data`` tells whether a line follows the header.
     """
-    src = _relevant(landed, csv_only, zip_members, plain_files)
-    return src.mapInPandas(_files_fn(csv_only, zip_members, plain_files), FILE_SCHEMA)
+    parts = []
+    if zip_members:
+        zips = landed.where(is_zip_path()).select("path", "modification_time", "content")
+        parts.append(zips.mapInPandas(_files_fn(csv_only, True, False), FILE_SCHEMA))
+    if plain_files:
+        plain = landed.where(~is_zip_path() & (is_csv_path() if csv_only else F.lit(True)))
+        parts.append(_plain_listing(plain.select("path", "modification_time", "length", "content")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def archive_extract(landed: DataFrame) -> DataFrame:

@@ -138,3 +138,19 @@ def test_catalog_and_drift(spark):
     assert drift[("raw/claims/b3/dme.csv", "DMERC_ID")] == "added"
     assert drift[("raw/claims/b3/dme.csv", "BENE_ID")] == "missing"
     assert drift[("raw/claims/b3/dme.csv", "CLM_FROM_DT")] == "missing"
+
+
+def test_listing_of_a_header_longer_than_the_inspected_head(spark):
+    long_header = "|".join(f"C{i:07d}" for i in range(150_000))
+    rows = [("raw/x/b/long.csv", T0, (long_header + "\r\n1|2\n").encode()),
+            ("raw/x/b/only.csv", T0, long_header.encode()),
+            ("raw/x/b/crlf.csv", T0, b"a|b\r\n"),
+            ("raw/x/b/blank.csv", T0, b"a|b\n\n")]
+    df = spark.createDataFrame([(p, t, len(c), c) for p, t, c in rows],
+                               "path string, modification_time timestamp, length bigint, content binary")
+    got = {r["file"]: (r["first_line"], r["has_data"]) for r in archives.delivered_files(df).collect()}
+    assert len(long_header) > archives.HEAD_BYTES
+    assert got["raw/x/b/long.csv"] == (long_header, True)
+    assert got["raw/x/b/only.csv"] == (long_header, False)
+    assert got["raw/x/b/crlf.csv"] == ("a|b", False)
+    assert got["raw/x/b/blank.csv"] == ("a|b", True)
