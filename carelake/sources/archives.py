@@ -156,11 +156,13 @@ def _plain_listing(plain: DataFrame) -> DataFrame:
     first line terminator.
     """
     content, length = F.col("content"), F.col("length")
-    head = F.decode(F.substring(content, 1, HEAD_BYTES), "UTF-8")
+    # A cast never fails on bytes that are not valid UTF-8 (decode would raise on a cut
+    # multi-byte character at the end of the head).
+    head = F.substring(content, 1, HEAD_BYTES).cast("string")
     nl = F.instr(head, "\n")
     first_raw = (F.when(length == 0, F.lit(None).cast("string"))
                  .when(nl > 0, F.substring(head, F.lit(1), nl - 1))
-                 .otherwise(F.substring_index(F.decode(content, "UTF-8"), "\n", 1)))
+                 .otherwise(F.substring_index(content.cast("string"), "\n", 1)))
     first = F.regexp_replace(first_raw, "\r$", "")
     has_data = F.coalesce(length > F.octet_length(F.concat(first_raw, F.lit("\n"))), F.lit(False))
     return plain.select(F.col("path").alias("file"), F.lit(None).cast("string").alias("archive"),
