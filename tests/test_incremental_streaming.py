@@ -154,3 +154,10 @@ def test_column_profile_matches_brute_force(spark, lake):
             if len(sample) > 50:
                 sample = sample[:47] + "..."
             assert got[(table, f.name)] == (kind, sample, distinct, bool(s.isna().any())), (table, f.name)
+
+
+def test_quality_monitor_restart_changes_nothing(spark, lake_small):
+    base = tempfile.mkdtemp(prefix="carelake-monitor-restart-")
+    first = sorted(tuple(r) for r in drug_event_stream.stream_quality_monitor_job(spark, lake_small, base=base).collect())
+    again = sorted(tuple(r) for r in drug_event_stream.stream_quality_monitor_job(spark, lake_small, base=base).collect())
+    assert first == again and len(first) > 0
