@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO calendar date, e.g. 1950-08-16.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Day, English month abbreviation and year, e.g. 6-Aug-1950.
-DAY_MONTH_YEAR = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"
+DAY_MONTH_YEAR = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}\z"
 # Plain decimal with an optional minus sign: no grouping commas, exponent or plus sign.
-PLAIN_DECIMAL = r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 SPARK_TYPES = {
     "id": "string",

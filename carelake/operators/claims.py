@@ -3,7 +3,7 @@
 All inputs start from *claim lines*: staged claims where exact repeated raw rows count
 once (``staging.claim_lines``). Aggregations are partial (map-side combine), so heavy
 beneficiaries and the large providers reduce before the shuffle. The claim-type code list
-is joined only after a size check (``tables.join_small``).
+is small enough for Spark to broadcast it by its file size.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from carelake.functions import codes
 from carelake.functions.times import utc_date
 from carelake.operators import silver, staging, stats
 from carelake.sources import raw
-from carelake.tables import job_table, join_small, write_table
+from carelake.tables import job_table, write_table
 
 AMOUNTS = [("payment_amount", "claim_payment_amount"), ("charge_amount", "total_charge_amount"),
            ("primary_payer_amount", "primary_payer_paid_amount"), ("deductible_amount", "deductible_amount"),
@@ -51,7 +51,7 @@ def claim_headers_job(spark: SparkSession, root: str) -> DataFrame:
 def with_category(df: DataFrame, codes_df: DataFrame, code_col: str = "claim_type_cd") -> DataFrame:
     """Add the setting ``category`` of each claim type code; 'UNKNOWN' when NULL or unlisted."""
     cats = codes_df.select(F.col("code").alias("_code"), F.col("category").alias("_category"))
-    joined = join_small(df, cats, F.col(code_col) == F.col("_code"), "left")
+    joined = df.join(cats, F.col(code_col) == F.col("_code"), "left")
     return joined.withColumn("category", F.coalesce("_category", F.lit("UNKNOWN"))).drop("_code", "_category")
 
 
@@ -93,7 +93,7 @@ def chronic_condition_prevalence(lines: DataFrame, stg_beneficiaries_df: DataFra
     having = cats.groupBy("year", "category").agg(F.count_distinct("beneficiary_id").alias("beneficiaries"))
     enrolled = (stg_beneficiaries_df.groupBy("enrollment_year")
                 .agg(F.count_distinct("beneficiary_id").alias("enrolled"))
-                .select(F.col("enrollment_year").cast("int").alias("year"), "enrolled"))
+                .select(F.col("enrollment_year").try_cast("int").alias("year"), "enrolled"))
     out = having.join(enrolled, "year", "left").withColumn("enrolled", F.coalesce("enrolled", F.lit(0)))
     return out.select("year", "category", "beneficiaries", F.col("enrolled").cast("bigint"),
                       F.when(F.col("enrolled") > 0, F.col("beneficiaries") / F.col("enrolled")).alias("prevalence"))
@@ -173,9 +173,10 @@ def inpatient_readmissions(headers: DataFrame, codes_df: DataFrame, window_days:
     bucket = F.floor(c("t") / window_days)
     events = probes.withColumn("bucket", bucket).unionByName(
         cands.withColumn("bucket", F.explode(F.array(bucket, bucket - 1))))
-    w = (Window.partitionBy("beneficiary_id", "bucket").orderBy("t", "kind", c("cand.id"))
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    found = events.withColumn("next", F.first("cand", ignorenulls=True).over(w)).where(c("kind") == 0)
+    # From the latest event back: a frame that only grows keeps a person with many stays linear.
+    w = (Window.partitionBy("beneficiary_id", "bucket").orderBy(F.desc("t"), F.desc("kind"), F.desc("cand.id"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = events.withColumn("next", F.last("cand", ignorenulls=True).over(w)).where(c("kind") == 0)
     gap = F.datediff(c("next.start"), c("discharge_date"))
     hit = c("next").isNotNull() & (gap >= 1) & (gap <= window_days)
     return found.select("claim_id", "beneficiary_id", "discharge_date", hit.alias("readmitted"),

@@ -53,7 +53,7 @@ def brand_generic_share(events: DataFrame) -> DataFrame:
         F.count_if(c("cls") == "brand").alias("brand_fills"),
         F.count_if(c("cls") == "generic").alias("generic_fills"),
         F.count_if(c("cls") == "unknown").alias("unknown_fills"),
-        F.sum(F.when(c("cls") == "brand", c("total_cost"))).alias("_brand_cost"),
+        F.coalesce(F.sum(F.when(c("cls") == "brand", c("total_cost"))), F.lit(0)).alias("_brand_cost"),
         F.sum(F.when(c("cls").isin("brand", "generic"), c("total_cost"))).alias("_bg_cost"))
     denom = c("brand_fills") + c("generic_fills")
     return out.select("year", "fills", "brand_fills", "generic_fills", "unknown_fills",
@@ -102,7 +102,10 @@ def drug_days_covered(events: DataFrame) -> DataFrame:
     ordered = sequences.max_before(fills, keys, ["s", "e"], "e", "prev_end")
     added = ordered.select(*keys, F.greatest(c("s"), F.date_add("prev_end", 1)).alias("start"), c("e").alias("end")) \
         .where(c("start") <= c("end"))
-    pieces = added.select(*keys, "start", "end", F.explode(F.sequence(F.year("start"), F.year("end"))).alias("year"))
+    last = fills.groupBy(*keys).agg(F.year(F.max("s")).alias("last_year"))
+    years = F.sequence(F.year("start"), F.least(F.year("end"), c("last_year")))
+    pieces = (added.join(last, keys).where(F.year("start") <= c("last_year"))
+              .select(*keys, "start", "end", F.explode(years).alias("year")))
     overlap = F.datediff(F.least(c("end"), F.make_date(c("year"), F.lit(12), F.lit(31))),
                          F.greatest(c("start"), c("first_fill"))) + 1
     covered = (periods.join(pieces, keys + ["year"], "left")
@@ -195,7 +198,7 @@ WITH e AS (SELECT CAST(year(service_date) AS INTEGER) AS year, {_CLASS} AS cls,
            WHERE service_date IS NOT NULL),
 g AS (SELECT year, count(*) AS fills, count(*) FILTER (WHERE cls = 'brand') AS brand_fills, count(*) FILTER (WHERE cls = 'generic') AS generic_fills,
              count(*) FILTER (WHERE cls = 'unknown') AS unknown_fills,
-             sum(CASE WHEN cls = 'brand' THEN total_cost END) AS bc,
+             coalesce(sum(CASE WHEN cls = 'brand' THEN total_cost END), 0) AS bc,
              sum(CASE WHEN cls IN ('brand', 'generic') THEN total_cost END) AS bgc
       FROM e GROUP BY year)
 SELECT year, fills, brand_fills, generic_fills, unknown_fills,

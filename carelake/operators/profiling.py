@@ -58,7 +58,7 @@ def profile_columns(df: DataFrame, table_name: str, exact: bool = True, lg_k: in
         out = per_value.groupBy("pos").agg(F.min("k").alias("_min"), F.count("k").alias("unique_values"),
                                            F.max(F.col("k").isNull()).alias("has_nulls"))
     else:
-        out = cells.groupBy("pos").agg(F.hll_sketch_estimate(F.hll_sketch_agg("k", lg_k)).cast("double")
+        out = cells.groupBy("pos").agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "k"), lg_k)).cast("double")
                                        .alias("unique_values_estimate"),
                                        (F.count(F.lit(1)) > F.count("k")).alias("has_nulls"))
     names = F.array(*[F.lit(f.name) for f in fields])

@@ -18,7 +18,7 @@ from carelake.functions import codes
 from carelake.functions.times import utc_date
 from carelake.operators import silver, staging, stats
 from carelake.sources import raw
-from carelake.tables import job_table, join_small, write_table
+from carelake.tables import job_table, write_table
 
 RAW_TABLE_LABELS = [("BENEFICIARY", raw.BENEFICIARY_RAW), ("CLAIMS", raw.CLAIM_RAW),
                     ("PART_D_EVENTS", raw.DRUG_EVENT_RAW)]
@@ -339,8 +339,9 @@ def claim_date_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def dataset_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per raw table: rows, latest landing, latest service date and the median landing lag."""
     from carelake.functions.casts import lenient_date, lenient_whole
+    year = lenient_whole("BENE_ENROLLMT_REF_YR").try_cast("int")
     service = {
-        raw.BENEFICIARY_RAW: F.make_date(lenient_whole("BENE_ENROLLMT_REF_YR").cast("int"), F.lit(12), F.lit(31)),
+        raw.BENEFICIARY_RAW: F.when(year.between(1, 9999), F.make_date(year, F.lit(12), F.lit(31))),
         raw.CLAIM_RAW: lenient_date("CLM_FROM_DT"),
         raw.DRUG_EVENT_RAW: lenient_date("SRVC_DT"),
     }
@@ -366,7 +367,7 @@ def claim_type_labels(spark: SparkSession, root: str) -> DataFrame:
     counts = stg.groupBy("claim_type_cd").agg(F.count(F.lit(1)).alias("lines"))
     codes_df = raw.claim_type_codes(spark, root).select(
         F.col("code").alias("claim_type_cd"), "label", "category", "claim_form", F.lit(True).alias("is_known"))
-    return (join_small(counts, codes_df, "claim_type_cd", "left")
+    return (counts.join(codes_df, "claim_type_cd", "left")
             .select("claim_type_cd", "label", "category", "claim_form",
                     F.coalesce("is_known", F.lit(False)).alias("is_known"), "lines"))
 

@@ -10,7 +10,8 @@ Steps:
 3. Write each file with data to ``<target>/<file path without .csv>``, replacing that
    folder, columns named by its header, at most 1,000,000 rows per Parquet file. The writes
    are independent Spark jobs submitted concurrently. A header-only or zero-byte file is
-   'failed' and writes nothing.
+   'failed' and writes nothing, and so are files whose folders would collide. An error in one
+   file is logged and makes it 'failed'; the others go on.
 4. With ``strict``, fail after all writes if any file failed, or at once without input.
 
 Reruns replace the same folders, so a stop at any point followed by a rerun leaves exactly
@@ -52,20 +53,35 @@ def output_folder(target: str, file: str) -> str:
 
 
 def unique_names(names: list[str]) -> list[str]:
-    """Column names from a header: blanks become ``_c<i>``, repeats get a ``_<n>`` suffix."""
-    seen: dict[str, int] = {}
-    out = []
+    """Column names from a header: blanks become ``_c<i>``, repeats in any case get a ``_<n>`` suffix."""
+    taken, out = {name.lower() for name in names}, []
+    used: set[str] = set()
     for i, name in enumerate(names):
-        name = name if name else f"_c{i}"
-        if name in seen:
-            seen[name] += 1
-            name = f"{name}_{seen[name]}"
-        else:
-            seen[name] = 1
-        out.append(name)
+        unique, n = name or f"_c{i}", 1
+        while unique.lower() in used or (n > 1 and unique.lower() in taken):
+            n += 1
+            unique = f"{name or f'_c{i}'}_{n}"
+        used.add(unique.lower())
+        out.append(unique)
     return out
 
 
+def folder_collisions(files: list[str]) -> dict[str, str]:
+    """Files whose output folder is, holds or lies in that of another one, with that other file."""
+    by_folder: dict[str, list[str]] = {}
+    for file in files:
+        by_folder.setdefault(output_folder("", file), []).append(file)
+    clashes = {}
+    for folder, own in by_folder.items():
+        parents = [folder[:m.start()] for m in re.finditer("/", folder) if m.start() and folder[:m.start()] in by_folder]
+        for other in own[1:] + [by_folder[p][0] for p in parents]:
+            clashes.setdefault(other, own[0])
+            for file in own:
+                if file != other:
+                    clashes.setdefault(file, other)
+    return clashes
+
+
 def file_headers(landed: DataFrame, delimiter: str | None = delimited.PIPE) -> DataFrame:
     """Delivered CSV files with header names and ``delimiter`` (detected per file when None)."""
     listing = file_ops.csv_files(landed)
@@ -140,12 +156,25 @@ def convert_deliveries(landed: DataFrame, target: str, delimiter: str | None = d
     # is metadata (one small row per file), so the per-file writes and both reports are
     # submitted together as independent Spark jobs.
     todo = headers.where(F.col("has_data")).select("file", "names", "delimiter").collect()
-    jobs = [lambda r=r: _write_one(lines, r["file"], list(r["names"]), r["delimiter"], target) for r in todo]
-    jobs.append(lambda: write_table(conversion_status(lines, headers), f"{reports}/status"))
+    errors = {file: f"its folder collides with that of {other}"
+              for file, other in folder_collisions([r["file"] for r in todo]).items()}
+
+    def write(row) -> None:
+        try:
+            _write_one(lines, row["file"], list(row["names"]), row["delimiter"], target)
+        except Exception as error:  # whatever is wrong with one file, the others go on
+            errors[row["file"]] = str(error)
+
+    jobs = [lambda r=r: write(r) for r in todo if r["file"] not in errors]
     jobs.append(lambda: write_table(corrupt_lines(lines, headers), f"{reports}/corrupt_lines"))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(lambda job: job(), jobs))
-    log.info("converted %d delivered files under %s", len(todo), target)
+    for file, error in errors.items():
+        log.error("%s was not converted: %s", file, error)
+    status = conversion_status(lines, headers)
+    write_table(status.withColumn("status", F.when(F.col("file").isin(list(errors)), "failed").otherwise(F.col("status"))),
+                f"{reports}/status")
+    log.info("converted %d delivered files under %s", len(todo) - len(errors), target)
     status = spark.read.parquet(f"{reports}/status")
     failed = status.where(F.col("status") == "failed")
     if strict and not failed.isEmpty():

@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from carelake import specs
 from carelake.operators import silver, staging
-from carelake.session import ensure_checkpoint_dir, work_dir
+from carelake.session import work_dir
 from carelake.sources import raw
 
 DELIVERY_KEY = ["source_file", "delivered_at"]
@@ -86,44 +86,36 @@ def claims_incremental_load_job(spark: SparkSession, root: str, table_root: str
     return table if table is not None else claim.limit(0)
 
 
-# Buckets of the merged silver table; a batch rewrites only the buckets it touches.
-SILVER_BUCKETS = 16
-
 UPSERT_ORDER = ["enrollment_year", "delivered_at"] + [c for c in staging.SNAPSHOT_ORDER if c != "enrollment_year"]
 
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64("beneficiary_id"), F.lit(n)).cast("int")
+def merge_snapshots(batch_raw: DataFrame, table_root: str) -> None:
+    """Add the latest snapshot of each beneficiary in one batch to the change table at ``table_root``.
+
+    Nothing that is already there is rewritten, so a stop loses nothing, and a batch that is
+    added again changes no result.
+    """
+    incoming = staging.stg_beneficiaries(batch_raw, keep=("delivered_at",))
+    staging.latest_per_key(incoming, ["beneficiary_id"], UPSERT_ORDER).write.mode("append").parquet(table_root)
 
 
-def merge_snapshots(batch_raw: DataFrame, table_root: str, buckets: int = SILVER_BUCKETS) -> None:
-    """Merge one batch of raw snapshots into the bucketed state table at ``table_root``."""
-    spark = batch_raw.sparkSession
-    incoming = staging.stg_beneficiaries(batch_raw, keep=("delivered_at",)).withColumn("bucket", _bucket(buckets))
-    state = _read_or_none(spark, table_root)
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    merged = incoming
-    if state is not None:
-        merged = incoming.unionByName(state.where(F.col("bucket").isin(touched)))
-    kept = staging.latest_per_key(merged, ["beneficiary_id", "bucket"], UPSERT_ORDER)
-    # Materialize before overwriting the buckets the merge reads from.
-    ensure_checkpoint_dir(spark)
-    kept = kept.checkpoint()
-    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-     .parquet(table_root))
+def current_snapshots(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest snapshot of each beneficiary over all batches.
+
+    Written to a new folder, this is the compacted table to go on with.
+    """
+    return staging.latest_per_key(spark.read.parquet(table_root), ["beneficiary_id"], UPSERT_ORDER)
 
 
 def silver_view(table_root: str, spark: SparkSession, as_of: str = specs.DEFAULT_AS_OF) -> DataFrame:
-    return silver.clean_snapshot(spark.read.parquet(table_root), as_of)
+    return silver.clean_snapshot(current_snapshots(spark, table_root), as_of)
 
 
 def silver_upsert_job(spark: SparkSession, root: str, table_root: str | None = None, batches: int = 3) -> DataFrame:
     """Merge beneficiary deliveries into silver in landing order, a few landing-year chunks at a time.
 
     The merge keeps the greatest row per key, so applying the deliveries in any ordered
-    chunking gives the same table; fewer, larger chunks mean fewer bucket rewrites.
+    chunking gives the same table.
     """
     table_root = table_root or work_dir(spark, "silver-upsert")
     bene = raw.beneficiary_raw(spark, root)

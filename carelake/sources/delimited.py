@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from carelake import specs
 from carelake.sources import archives, raw
-from carelake.tables import join_small
 
 PIPE = "|"
 
-# Quoted sections of a line (a doubled quote inside a field splits into two sections).
-QUOTED = r'"[^"]*"'
+# A quoted field's text; a doubled quote stands for one inside it.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def _col(c) -> Column:
@@ -29,8 +28,11 @@ def _col(c) -> Column:
 
 
 def field_count(line, delimiter: str = PIPE) -> Column:
-    """Number of fields in a line, ignoring delimiters inside double quotes."""
-    bare = F.regexp_replace(_col(line), QUOTED, "")
+    """Number of fields in a line, ignoring delimiters in quoted fields.
+
+    A quote opens a field only as its first character; elsewhere it is plain text.
+    """
+    bare = F.regexp_replace(_col(line), f"(?<=^|{re.escape(delimiter)}){QUOTED}", "")
     return F.size(F.split(bare, re.escape(delimiter), -1))
 
 
@@ -72,14 +74,13 @@ def read_by_header(lines: DataFrame, files: DataFrame, columns: list[str], delim
     """Data lines as rows of ``columns`` taken by header name (NULL when a header lacks one).
 
     ``files`` has one row per file with ``file`` and its header ``names`` (and a
-    ``delimiter`` column when ``delimiter`` is None). The per-file positions are joined to
-    the lines after a size check of the file list.
+    ``delimiter`` column when ``delimiter`` is None).
     """
     width = max_header_width(files)
     pos = files.select("file", *([F.col(delimiter_col).alias("_delim")] if delimiter is None else []),
                        *[F.array_position("names", c).cast("int").alias(f"_p{i}") for i, c in enumerate(columns)])
     data = lines.where(F.col("line_no") > 1)
-    joined = join_small(data, pos, "file", "inner")
+    joined = data.join(pos, "file")
     fields = parse_fields(F.col("line"), width, delimiter) if delimiter is not None else \
         parse_fields_by(F.col("line"), width, "_delim")
     parsed = joined.withColumn("_f", fields)

@@ -22,33 +22,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Rows per task when a table read in few splits is spread out.
-ROWS_PER_TASK = 2_000
-
-
-def read_table(spark: SparkSession, root: str, name: str, min_partitions: int | None = None,
-               rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Read one raw table of the lake at ``root``.
-
-    A table stored as a few large row groups yields fewer scan tasks than the cluster has
-    cores, which leaves every stage before the first shuffle nearly serial. Such a table is
-    spread round-robin over up to ``min_partitions`` tasks (default: the cluster's default
-    parallelism), one per ``rows_per_task`` rows, so a small table stays in a few tasks. Only
-    tables read in fewer splits than that are counted (Parquet answers the count from file
-    footers); a large table already has enough splits and is read as is. Column pruning and
-    filters still reach the Parquet scan below the rebalance.
-    """
-    df = spark.read.parquet(table_path(root, name))
-    try:
-        want = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (remote clients) read the table as is.
-        return df
-    if splits >= want:
-        return df
-    target = min(want, -(-df.count() // rows_per_task))
-    return df.repartition(target) if target > splits else df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one raw table of the lake at ``root``."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def beneficiary_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +41,7 @@ def drug_event_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
     """The delivered-file listing; each file (a whole archive or CSV) is a unit of work."""
-    return read_table(spark, root, LANDED_FILES, rows_per_task=1)
+    return read_table(spark, root, LANDED_FILES)
 
 
 def claim_type_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +64,7 @@ def trimmed_text(spark: SparkSession, root: str) -> DataFrame:
     return trim_strings(beneficiary_raw(spark, root))
 
 
-def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1_000) -> DataFrame:
     """One raw table as a file stream: files already present are processed, new ones as they land.
 
     The glob matches the table whether it is stored as one Parquet file or as a folder of

@@ -8,16 +8,12 @@ folder back also cuts the lineage for whatever runs next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carelake.session import work_dir
 
 # Rows per Parquet file of a converted delivery.
 MAX_RECORDS_PER_FILE = 1_000_000
 
-# Upper bound on the rows of a side that may be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 max_records_per_file: int | None = None) -> DataFrame:
@@ -36,18 +32,6 @@ def job_table(spark: SparkSession, name: str) -> str:
     return work_dir(spark, name)
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``small`` into ``big``, broadcasting it only when its row count is within ``limit``.
-
-    The count runs first, so the broadcast size is proven rather than assumed; a larger
-    side falls back to a shuffled join that adaptive execution can still re-plan.
-    """
-    n = small.count()
-    side = F.broadcast(small) if n <= limit else small
-    return big.join(side, on, how)
-
-
 def materialize(df: DataFrame, layer: str, name: str, warehouse: str | None = None) -> DataFrame:
     """Publish a model by layer: staging models become views, the others tables.
 
