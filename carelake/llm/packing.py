@@ -3,9 +3,10 @@
 Only the number of pieces of each length matters for packing, so the plan is made from that
 histogram. A pattern is a set of lengths that fit one sequence. How often to use each is a
 linear program with one covering constraint per length. Multiplicative weights solve it: in
-each round a knapsack dynamic program finds the patterns of most weight, they serve a part of
-the demand, and the weights of lengths that lag behind grow. Uses are rounded to whole ones
-that never exceed the demand, and the last few pieces go to the fullest sequence with room.
+each round a knapsack dynamic program finds the patterns of most weight, they serve what they
+can of the demand, and the weights of lengths that lag behind grow. With these weights, whole
+uses of the heaviest patterns are taken that never exceed the demand, and the pieces that no
+such pattern serves go to the fullest sequence with room.
 
 Pieces then take their places by rank within their length, in parallel.
 """
@@ -39,12 +40,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pieces of one length are ranked in so many groups at once.
 RANK_GROUPS = 256
 
-# Rounds of multiplicative weights; the part of the open demand that a pattern serves in one,
-# how strongly weights react to lagging service, and how full a pattern has to be.
-ROUNDS = 60
+# Rounds that set the weights of the lengths, and rounds that then use patterns for good.
+PRICE_ROUNDS = 50
+USE_ROUNDS = 60
+
+# How strongly weights react to lagging service, how much lighter than the heaviest a pattern in
+# use may be, and the part of the open demand that it serves at once.
+RATE = 0.3
+SLACK = 0.01
 STEP = 0.25
-RATE = 0.05
-FULL = 0.998
 
 
 @lru_cache(maxsize=1)
@@ -124,46 +128,69 @@ def _price(lengths: np.ndarray, weights: np.ndarray, room: int) -> list[tuple[fl
     return patterns
 
 
-def plan(histogram: dict[int, int], room: int = SEQUENCE_TOKENS, rounds: int = ROUNDS) -> list[tuple[dict[int, int], int]]:
+def _serve(lengths: np.ndarray, weights: np.ndarray, left: np.ndarray, part: float, room: int,
+           whole: bool) -> list[tuple[dict[int, int], float]]:
+    """Uses of the heaviest patterns, each up to a part of what is left of its lengths, which they reduce."""
+    uses, priced = [], sorted(_price(lengths, weights, room), key=lambda p: -p[0])
+    for weight, pattern in priced:
+        if weight < (1 - SLACK) * priced[0][0]:
+            break
+        times = min(min(left[k] / n, np.ceil(left[k] * part / n)) for k, n in pattern.items())
+        times = np.floor(times) if whole else times
+        if times > 0:
+            for k, n in pattern.items():
+                left[k] -= times * n
+            uses.append((pattern, times))
+    return uses
+
+
+def _best_fit(left: dict[int, int], room: int) -> list[tuple[dict[int, int], int]]:
+    """Put each piece, the longest first, into the fullest sequence with room; equal ones go together."""
+    by_free: dict[int, list[tuple[dict[int, int], int]]] = {}
+    for length in sorted(left, reverse=True):
+        count = left[length]
+        while count:
+            free = next((f for f in range(length, room) if by_free.get(f)), room)
+            pattern, sequences = by_free[free].pop() if free < room else ({}, count)
+            each = min(free // length, count)
+            filled = min(sequences, count // each)
+            if free < room and sequences > filled:
+                by_free[free].append((pattern, sequences - filled))
+            by_free.setdefault(free - each * length, []).append((pattern | {length: each}, filled))
+            count -= each * filled
+    return [group for groups in by_free.values() for group in groups]
+
+
+def plan(histogram: dict[int, int], room: int = SEQUENCE_TOKENS) -> list[tuple[dict[int, int], int]]:
     """``(pattern, uses)`` that place every piece of the histogram; a pattern maps lengths to counts."""
     result = [({room: 1}, histogram[room])] if histogram.get(room) else []
     lengths = np.array(sorted(n for n, count in histogram.items() if count and n < room), dtype=np.int64)
-    demand = np.array([histogram[n] for n in lengths.tolist()], dtype=np.int64)
+    if not len(lengths):
+        return result
+    demand = np.array([histogram[n] for n in lengths.tolist()], dtype=float)
+
+    def behind(left: np.ndarray) -> np.ndarray:
+        """How much less of each length is served than of all tokens."""
+        return left / demand - (left @ lengths) / (demand @ lengths)
+
+    # Weights start at the share of a sequence that a piece fills. The fractional solution of each
+    # round shows which lengths are hard to serve.
+    weights = lengths / room
+    for t in range(PRICE_ROUNDS):
+        left = demand.copy()
+        _serve(lengths, weights, left, 1.0, room, whole=False)
+        weights *= np.exp(RATE * behind(left) / np.sqrt(1 + t))
     left = demand.copy()
-    for _ in range(rounds):
+    for _ in range(USE_ROUNDS):
+        weights *= np.exp(RATE * behind(left))
         open_ = np.flatnonzero(left)
         if not len(open_):
             break
-        # Weights start at the share of a sequence that a piece fills, and grow where service lags.
-        behind = left[open_] / demand[open_] - (left @ lengths) / (demand @ lengths)
-        weights = lengths[open_] / room * np.exp(RATE * behind)
-        for _, pattern in sorted(_price(lengths[open_], weights, room), key=lambda p: -p[0]):
-            pattern = {int(open_[k]): n for k, n in pattern.items()}
-            if sum(int(lengths[k]) * n for k, n in pattern.items()) < FULL * room:
-                continue
-            # Fractional uses serve a part of what is left; rounded, they never exceed it.
-            times = min(min(left[k] // n, -(-left[k] * STEP // n)) for k, n in pattern.items())
-            if times >= 1:
-                for k, n in pattern.items():
-                    left[k] -= int(times) * n
-                result.append(({int(lengths[k]): n for k, n in pattern.items()}, int(times)))
-    left = {int(n): int(count) for n, count in zip(lengths, left) if count}
-    # Best fit for what remains, the longest first. `by_room` lists open sequences by free tokens.
-    by_room: dict[int, list[dict[int, int]]] = {}
-    free = np.zeros(room + 1, dtype=np.int64)
-    for length in sorted(left, reverse=True):
-        for _ in range(left[length]):
-            fits = np.flatnonzero(free[length:])
-            space = length + int(fits[0]) if len(fits) else room
-            if len(fits):
-                free[space] -= 1
-                pattern = by_room[space].pop()
-            else:
-                pattern = {}
-            pattern[length] = pattern.get(length, 0) + 1
-            by_room.setdefault(space - length, []).append(pattern)
-            free[space - length] += 1
-    return result + [(pattern, 1) for group in by_room.values() for pattern in group]
+        now = left[open_]
+        for pattern, times in _serve(lengths[open_], weights[open_], now, STEP, room, whole=True):
+            result.append(({int(lengths[open_[k]]): n for k, n in pattern.items()}, int(times)))
+        left[open_] = now
+    return result + _best_fit({int(n): int(count) for n, count in zip(lengths, left) if count}, room)
 
 
 def pack(pieces: DataFrame, order_by: list[str], room: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -172,7 +199,7 @@ def pack(pieces: DataFrame, order_by: list[str], room: int = SEQUENCE_TOKENS) ->
     Sequences are filled from 0 without gaps, and no piece is split. ``order_by`` names columns
     that tell pieces apart; equal rows may trade places. ``pieces`` is read twice and should be
     a written table. At most ``room * RANK_GROUPS`` counts reach the driver, and the plan that
-    goes to the workers at most ``ROUNDS`` patterns per length, whatever the number of pieces.
+    goes to the workers at most ``USE_ROUNDS`` patterns per length, whatever the number of pieces.
     """
     spark = pieces.sparkSession
     grouped = pieces.withColumn("__group", F.pmod(F.xxhash64(*order_by), F.lit(RANK_GROUPS)).cast("int"))
