@@ -124,15 +124,14 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     first = marked.where(F.col("payload_bytes") >= revisit_bytes).groupBy("sha1", "payload_bytes").agg(F.min("page_id").alias("first"))
     repeats = write_table(marked.join(first, ["sha1", "payload_bytes"]).where("first <> page_id")
                           .select("page_id", F.col("first").alias("refers_to")), work_dir(spark, "page-repeats"))
-    rows = (source.join(repeats.hint("shuffle_hash"), "page_id", "left")
-            .select("page_id", "url", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
-                    F.sha1("payload").alias("sha1"), F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload")))
+    # A repeat's target travels as a row of its own that comes right before its page.
+    rows = source.withColumn("refers_to", F.lit(None).cast("long")).unionByName(repeats, allowMissingColumns=True)
     temporary = f"{folder}/_temporary"
 
     def write(batches):
         store, base = fs.FileSystem.from_uri(temporary)
         store.create_dir(base)
-        out, open_file, made = None, None, None
+        out, open_file, made, repeat = None, None, None, (None, None)
 
         def close():
             out.close()
@@ -149,6 +148,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         for batch in batches:
             for i in range(len(batch)):
                 row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                if row["refers_to"] is not None:
+                    repeat = row["page_id"], row["refers_to"]
+                    continue
                 if open_file and (open_file["shard"] != row["shard"] or open_file["bytes"] >= file_bytes):
                     number = open_file["number"] + 1 if open_file["shard"] == row["shard"] else 0
                     yield manifest([close()])
@@ -160,9 +162,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                     open_file = {"shard": row["shard"], "number": number, "temporary": name, "records": 0, "bytes": 0}
                     out, made = store.open_output_stream(f"{base}/{name}", compression=None), hashlib.sha256()
                 member = zlib.compressobj(6, wbits=31)
-                sha = base64.b32encode(bytes.fromhex(row["sha1"])).decode()
-                data = member.compress(record(row["page_id"], row["url"], row["payload"], row["payload_bytes"], sha,
-                                              row["refers_to"])) + member.flush()
+                payload = row["payload"]
+                refers_to = repeat[1] if repeat[0] == row["page_id"] else None
+                data = member.compress(record(row["page_id"], row["url"], None if refers_to is not None else payload,
+                                              len(payload), digest(payload), refers_to)) + member.flush()
                 out.write(data)
                 made.update(data)
                 open_file["records"] += 1
@@ -170,7 +173,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         if open_file:
             yield manifest([close()])
 
-    sharded = _shards(rows, marked, "page_id", shard_pages).repartitionByRange("shard").sortWithinPartitions("shard", "page_id")
+    sharded = _shards(rows, marked, "page_id", shard_pages).repartitionByRange("shard").sortWithinPartitions(
+        "shard", "page_id", F.desc_nulls_last("refers_to"))
     manifest = write_table(sharded.mapInArrow(write, MANIFEST), f"{folder}/_manifest")
     store, base = fs.FileSystem.from_uri(folder)
     for row in manifest.select("temporary", "name").toLocalIterator():
