@@ -278,25 +278,18 @@ def claim_reasons(claim_raw_df: DataFrame) -> DataFrame:
 
 
 def claim_quarantine(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Split claim rows into a quarantine (with reasons) and clean rows, in one write.
+    """Split claim rows into a quarantine, with reasons, and the claims that are left, staged.
 
-    The table is partitioned by ``status``; every input row lands in exactly one of the
-    two partitions. Returns the quarantined rows.
+    Every input row lands in one of the tables ``quarantine`` and ``claims`` under ``target``.
+    Returns the quarantined rows.
     """
     target = target or job_table(spark, "claim_quarantine")
-    marked = claim_reasons(raw.claim_raw(spark, root)).withColumn(
-        "status", F.when(F.size("reasons") > 0, "quarantine").otherwise("clean"))
-    written = write_table(marked, target, partition_by=["status"])
-    return (written.where(F.col("status") == "quarantine")
+    marked = claim_reasons(raw.claim_raw(spark, root))
+    write_table(staging.stg_claims(marked.where(F.size("reasons") == 0).drop("reasons")), f"{target}/claims")
+    return (write_table(marked.where(F.size("reasons") > 0), f"{target}/quarantine")
             .select("CLM_ID", "CLM_LINE_NUM", "BENE_ID", "source_file", "delivered_at", "reasons"))
 
 
-def clean_claims(quarantine_table: DataFrame) -> DataFrame:
-    """Staged claims of the rows that passed the quarantine rules."""
-    clean = quarantine_table.where(F.col("status") == "clean").drop("reasons", "status")
-    return staging.stg_claims(clean)
-
-
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Per raw table: rows, distinct rows (NULL equal to NULL) and repeated rows."""
     frames = []

@@ -54,7 +54,7 @@ def _stage(raw_df: DataFrame, name: str, loaded_at, keep=()) -> DataFrame:
     spec = specs.STAGING_SPECS[name]
     missing = absent_fields(raw_df, spec)
     if missing:
-        log.info("%s: raw fields absent from the delivery, staged as NULL: %s", name, ", ".join(missing))
+        log.warning("%s: raw fields absent from the delivery, staged as NULL: %s", name, ", ".join(missing))
     return conform(raw_df, spec, loaded_at, keep)
 
 
