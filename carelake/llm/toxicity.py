@@ -1,10 +1,10 @@
 """Toxicity scores that do not depend on which group a text mentions.
 
 A logistic model over the words of a text and their beginnings, which stand for all forms of
-a word. Besides the labelled texts it is fitted on
-counterfactual copies, in which each term for a group of people is swapped for another one:
-the squared change of score between a text and its copy is added to the loss. So a term that
-merely appears in toxic texts gains no weight, and neutral mentions of it stay unflagged.
+a word. Besides the labelled texts it is fitted on counterfactual copies, in which each term for
+a group of people is swapped for another one: the squared change of score between a text and
+its copy is added to the loss. So a term that merely appears in toxic texts gains no weight, and
+neutral mentions of it stay unflagged.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.llm.textarrays import folded_words, map_texts, runs, sampled, span_hashes
+from carelake.session import work_dir
+from carelake.tables import write_table
 
 # Labelled texts that the model is fitted on, at most (about).
 TRAINING_TEXTS = 40_000
@@ -90,7 +92,8 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, identity: np.ndarray, seed:
     words = np.concatenate([*texts, np.empty(0, np.uint64)]).astype(np.uint64)
     known, column, found = np.unique(words, return_inverse=True, return_counts=True)
     if not len(known) or not 0 < toxic.sum() < len(toxic):
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))))
+        odds = (toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(np.log(odds)))
     # The words whose share among toxic texts differs most clearly from their share overall.
     rate = toxic.mean()
     in_toxic = np.bincount(column, weights=toxic[row], minlength=len(known))
@@ -134,10 +137,13 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, identity: np.ndarray, seed:
 
 def train(labelled: DataFrame, text_col: str, toxic_col: str, id_col: str,
           identity_terms: list[str] = IDENTITY_TERMS, limit: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Fit a model on about ``limit`` labelled texts, whose word hashes go to the driver.
+    """Fit a model on about ``limit`` labelled texts.
 
-    Rows without a label are left out; without two classes the model gives the base rate.
+    The cluster counts which words tell the classes apart, and the driver receives only these
+    words of each text. Rows without a label are left out; without two classes the model gives
+    the base rate.
     """
+    spark = labelled.sparkSession
     rows = sampled(labelled.where(F.col(toxic_col).isNotNull()), id_col, limit)
 
     def hashed(data, offsets):
@@ -145,12 +151,25 @@ def train(labelled: DataFrame, text_col: str, toxic_col: str, id_col: str,
         starts = np.searchsorted(text, np.arange(len(offsets))).astype(np.int32)
         return [pa.ListArray.from_arrays(pa.array(starts), pa.array(words.view(np.int64)))]
 
-    found = map_texts(rows.withColumn("__toxic", F.col(toxic_col).cast("double")), text_col, [id_col, "__toxic"],
-                      [T.StructField("words", T.ArrayType(T.LongType()))], hashed).toArrow().sort_by(id_col)
-    words = found["words"].combine_chunks()
-    words = words if isinstance(words, pa.Array) else words.chunk(0)
-    texts = [np.asarray(x.values).view(np.uint64) for x in words] if len(found) else []
-    return fit(texts, found["__toxic"].to_numpy(), term_hashes(identity_terms))
+    found = map_texts(rows.withColumn("__toxic", F.col(toxic_col).cast("double")), text_col, ["__toxic"],
+                      [T.StructField("words", T.ArrayType(T.LongType()))], hashed)
+    found = write_table(found.withColumn("row", F.monotonically_increasing_id()), work_dir(spark, "toxicity-words"))
+    labels = found.select("row", F.col("__toxic").alias("toxic")).toArrow().sort_by("row")
+    toxic = labels["toxic"].to_numpy()
+    rate = float(toxic.mean()) if len(toxic) else 0.0
+    pairs = found.select("row", F.col("__toxic").alias("toxic"), F.explode("words").alias("word"))
+    identity = term_hashes(identity_terms)
+    clear = F.abs(F.col("toxic") - rate * F.col("n")) / F.sqrt(F.col("n") * max(rate * (1 - rate), 1e-9))
+    group = F.col("word").isin(identity.view(np.int64).tolist())
+    telling = (pairs.groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+               .where((F.col("n") >= MIN_TEXTS) | group)
+               .orderBy(F.desc(group), F.desc(clear), "word").limit(VOCABULARY).select("word"))
+    kept = pairs.join(telling, "word").select("row", "word").toArrow()
+    place = np.searchsorted(labels["row"].to_numpy(), kept["row"].to_numpy())
+    words = kept["word"].to_numpy().view(np.uint64)
+    order = np.lexsort((words, place))
+    texts = np.split(words[order], np.searchsorted(place[order], np.arange(1, len(toxic)))) if len(toxic) else []
+    return fit(texts, toxic, identity)
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep: list[str] | None = None,

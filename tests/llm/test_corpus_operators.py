@@ -213,6 +213,7 @@ def test_toxicity_on_held_out_texts(spark):
     model = toxicity.train(docs.where("doc_id <= 300"), "text", "toxic", "doc_id")
     rows = toxicity.score_texts(docs.where("doc_id > 300"), model).collect()
     assert all(r["predicted"] == r["toxic"] and 0 <= r["score"] <= 1 for r in rows)
+    assert toxicity.train(docs.limit(0), "text", "toxic", "doc_id").intercept == 0
     odd = toxicity.score_texts(make_docs(spark, [None, "", "?!"]), model).collect()
     assert len({r["score"] for r in odd}) == 1 and 0 < odd[0]["score"] < 1
 
