@@ -22,13 +22,13 @@ from carelake.session import work_dir
 from carelake.tables import write_table
 
 # Labelled texts that the model is fitted on, at most (about).
-TRAINING_TEXTS = 40_000
+TRAINING_TEXTS = 20_000
 
 # Bytes of a word's beginning.
 STEM = 4
 
 # Words and beginnings that the model may weigh, at most, and texts that each must occur in.
-VOCABULARY = 20_000
+VOCABULARY = 5_000
 MIN_TEXTS = 4
 
 THRESHOLD = 0.3
