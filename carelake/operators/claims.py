@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carelake import specs
 from carelake.functions import codes
 from carelake.functions.times import utc_date
-from carelake.operators import silver, staging, stats
+from carelake.operators import sequences, silver, staging, stats
 from carelake.sources import raw
 from carelake.tables import job_table, write_table
 
@@ -40,12 +40,22 @@ def claim_headers(lines: DataFrame) -> DataFrame:
         *[F.sum(src).alias(name) for name, src in AMOUNTS]))
 
 
-def headers_from_lake(spark: SparkSession, root: str) -> DataFrame:
-    return claim_headers(staging.claim_lines(raw.claim_raw(spark, root)))
+def claim_line_table_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the typed claim lines once; the jobs below read them from there as ``lines_table``."""
+    return write_table(staging.typed_claim_lines(raw.claim_raw(spark, root)), target or job_table(spark, "claim_lines"))
 
 
-def claim_headers_job(spark: SparkSession, root: str) -> DataFrame:
-    return headers_from_lake(spark, root)
+def lines_from_lake(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    """Claim lines from the shared table at ``lines_table``; without one, from the raw claims."""
+    return spark.read.parquet(lines_table) if lines_table else staging.claim_lines(raw.claim_raw(spark, root))
+
+
+def headers_from_lake(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    return claim_headers(lines_from_lake(spark, root, lines_table))
+
+
+def claim_headers_job(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    return headers_from_lake(spark, root, lines_table)
 
 
 def with_category(df: DataFrame, codes_df: DataFrame, code_col: str = "claim_type_cd") -> DataFrame:
@@ -69,9 +79,9 @@ def claim_facts(headers: DataFrame, silver_df: DataFrame, codes_df: DataFrame) -
                         F.coalesce("_known", F.lit(False)).alias("known_beneficiary"))
 
 
-def claim_facts_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def claim_facts_job(spark: SparkSession, root: str, target: str | None = None, lines_table: str | None = None) -> DataFrame:
     """Build the claim fact table and write it partitioned by claim year."""
-    facts = claim_facts(headers_from_lake(spark, root), silver.silver_from_raw(raw.beneficiary_raw(spark, root)),
+    facts = claim_facts(headers_from_lake(spark, root, lines_table), silver.silver_from_raw(raw.beneficiary_raw(spark, root)),
                         raw.claim_type_codes(spark, root))
     written = write_table(facts, target or job_table(spark, "claim_facts"), partition_by=["claim_year"])
     return written.select("claim_id", "beneficiary_id", "claim_type_cd", "category",
@@ -99,8 +109,8 @@ def chronic_condition_prevalence(lines: DataFrame, stg_beneficiaries_df: DataFra
                       F.when(F.col("enrolled") > 0, F.col("beneficiaries") / F.col("enrolled")).alias("prevalence"))
 
 
-def chronic_condition_prevalence_job(spark: SparkSession, root: str) -> DataFrame:
-    return chronic_condition_prevalence(staging.claim_lines(raw.claim_raw(spark, root)),
+def chronic_condition_prevalence_job(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    return chronic_condition_prevalence(lines_from_lake(spark, root, lines_table),
                                         staging.stg_beneficiaries(raw.beneficiary_raw(spark, root)))
 
 
@@ -124,8 +134,8 @@ def diagnosis_pairs(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.count_distinct("beneficiary_id").alias("beneficiaries"))
 
 
-def diagnosis_pairs_job(spark: SparkSession, root: str) -> DataFrame:
-    return diagnosis_pairs(staging.claim_lines(raw.claim_raw(spark, root)))
+def diagnosis_pairs_job(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    return diagnosis_pairs(lines_from_lake(spark, root, lines_table))
 
 
 def utilization_by_person_year(headers: DataFrame, codes_df: DataFrame) -> DataFrame:
@@ -141,8 +151,8 @@ def utilization_by_person_year(headers: DataFrame, codes_df: DataFrame) -> DataF
                  F.sum("payment_amount").cast("decimal(20,2)").alias("payment_amount")))
 
 
-def utilization_by_person_year_job(spark: SparkSession, root: str) -> DataFrame:
-    return utilization_by_person_year(headers_from_lake(spark, root), raw.claim_type_codes(spark, root))
+def utilization_by_person_year_job(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    return utilization_by_person_year(headers_from_lake(spark, root, lines_table), raw.claim_type_codes(spark, root))
 
 
 # Readmission look-ahead, in days after discharge.
@@ -184,8 +194,8 @@ def inpatient_readmissions(headers: DataFrame, codes_df: DataFrame, window_days:
                         F.when(hit, gap).cast("int").alias("days_to_readmit"))
 
 
-def inpatient_readmissions_job(spark: SparkSession, root: str) -> DataFrame:
-    return inpatient_readmissions(headers_from_lake(spark, root), raw.claim_type_codes(spark, root))
+def inpatient_readmissions_job(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    return inpatient_readmissions(headers_from_lake(spark, root, lines_table), raw.claim_type_codes(spark, root))
 
 
 def readmission_rates(readmissions: DataFrame) -> DataFrame:
@@ -196,8 +206,8 @@ def readmission_rates(readmissions: DataFrame) -> DataFrame:
             .withColumn("readmission_rate", c("readmitted") / c("stays")))
 
 
-def readmission_rates_job(spark: SparkSession, root: str) -> DataFrame:
-    return readmission_rates(inpatient_readmissions_job(spark, root))
+def readmission_rates_job(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    return readmission_rates(inpatient_readmissions_job(spark, root, lines_table))
 
 
 def claim_landing_lag(claim_raw_df: DataFrame) -> DataFrame:
@@ -213,6 +223,7 @@ def claim_landing_lag(claim_raw_df: DataFrame) -> DataFrame:
     base = lines.where(codes.is_accepted_claim_type(c("claim_type_cd")) & c("claim_end_date").isNotNull()).select(
         "claim_type_cd", F.year("claim_end_date").alias("year"),
         F.datediff(utc_date("delivered_at"), "claim_end_date").alias("lag_days"))
+    base = write_table(base, job_table(base.sparkSession, "landing_lag"))
     q = stats.exact_quantiles(base, ["claim_type_cd", "year"], "lag_days",
                               {"median_lag_days": "0.5", "p90_lag_days": "0.9"})
     late = base.groupBy("claim_type_cd", "year").agg(F.count(F.lit(1)).alias("lines"),
@@ -238,22 +249,23 @@ def spending_by_type_year(lines: DataFrame) -> DataFrame:
         F.sum("coinsurance_amount").alias("coinsurance"))
 
 
-def spending_by_type_year_job(spark: SparkSession, root: str) -> DataFrame:
-    return spending_by_type_year(staging.claim_lines(raw.claim_raw(spark, root)))
+def spending_by_type_year_job(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    return spending_by_type_year(lines_from_lake(spark, root, lines_table))
 
 
 def provider_claim_volume(lines: DataFrame) -> DataFrame:
     """Lines, claims, patients and payments per provider, with its share of all lines."""
-    total = lines.select(F.count(F.lit(1))).scalar()
-    return (lines.where(F.col("provider_number").isNotNull()).groupBy("provider_number").agg(
+    per = write_table(lines.groupBy("provider_number").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("claim_id").alias("claims"),
         F.count_distinct("beneficiary_id").alias("beneficiaries"),
-        F.sum("claim_payment_amount").alias("payment"))
-        .withColumn("line_share", F.col("lines") / total))
+        F.sum("claim_payment_amount").alias("payment")), job_table(lines.sparkSession, "provider_volume"))
+    total = per.agg(F.sum("lines")).first()[0]
+    return (per.where(F.col("provider_number").isNotNull())
+            .withColumn("line_share", F.col("lines") / F.lit(total).cast("bigint")))
 
 
-def provider_claim_volume_job(spark: SparkSession, root: str) -> DataFrame:
-    return provider_claim_volume(staging.claim_lines(raw.claim_raw(spark, root)))
+def provider_claim_volume_job(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    return provider_claim_volume(lines_from_lake(spark, root, lines_table))
 
 
 def provider_payment_percentiles(lines: DataFrame) -> DataFrame:
@@ -262,8 +274,8 @@ def provider_payment_percentiles(lines: DataFrame) -> DataFrame:
     return stats.exact_quantiles(base, ["provider_number"], "claim_payment_amount", {"p50": "0.5", "p90": "0.9"})
 
 
-def provider_payment_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
-    return provider_payment_percentiles(staging.claim_lines(raw.claim_raw(spark, root)))
+def provider_payment_percentiles_job(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    return provider_payment_percentiles(lines_from_lake(spark, root, lines_table))
 
 
 def provider_payment_outliers(headers: DataFrame, min_claims: int = 20, z_limit: float = 3.0) -> DataFrame:
@@ -282,8 +294,8 @@ def provider_payment_outliers(headers: DataFrame, min_claims: int = 20, z_limit:
                                                   "peer_mean", "peer_sd", "z")
 
 
-def provider_payment_outliers_job(spark: SparkSession, root: str) -> DataFrame:
-    return provider_payment_outliers(headers_from_lake(spark, root))
+def provider_payment_outliers_job(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    return provider_payment_outliers(headers_from_lake(spark, root, lines_table))
 
 
 def approx_payment_quantiles(stg_claims_df: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -303,6 +315,72 @@ def approx_payment_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_payment_quantiles(staging.stg_claims(raw.claim_raw(spark, root)))
 
 
+def provider_specialty_mix(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each provider's share of lines per diagnosis category beside that of its whole specialty.
+
+    A line counts once for each of its categories. Lines are reduced to one count per provider
+    and category first; the count with a NULL category is that of all the provider's lines.
+    A provider has the specialty of its latest registration, NULL if it has none.
+    """
+    c = F.col
+    latest = (registry.where(c("PRVDR_NUM").isNotNull()).groupBy(c("PRVDR_NUM").alias("provider_number"))
+              .agg(F.max(F.struct("delivered_at", "PRVDR_SPCLTY_CD")).getField("PRVDR_SPCLTY_CD").alias("specialty")))
+    categories = F.array_distinct(F.array_compact(F.array("_cat1", "_cat2", "_cat3")))
+    counts = (_diagnosis_categories(lines.where(c("provider_number").isNotNull()))
+              .select("provider_number", F.explode(F.array_append(categories, F.lit(None))).alias("category"))
+              .groupBy("provider_number", "category").agg(F.count(F.lit(1)).alias("lines")))
+    counts = write_table(counts.join(latest, "provider_number", "left"), job_table(lines.sparkSession, "specialty_mix"))
+    by_specialty = counts.groupBy("specialty", "category").agg(F.sum("lines").alias("lines"))
+    whole = by_specialty.where(c("category").isNull()).select(c("specialty").alias("_of"), c("lines").alias("_all"))
+    peers = (by_specialty.where(c("category").isNotNull()).join(whole, c("specialty").eqNullSafe(c("_of")))
+             .select("_of", c("category").alias("_category"), (c("lines") / c("_all")).alias("specialty_share")))
+    own = counts.where(c("category").isNull()).select("provider_number", c("lines").alias("_own"))
+    return (counts.where(c("category").isNotNull()).join(own, "provider_number")
+            .join(peers, c("specialty").eqNullSafe(c("_of")) & (c("category") == c("_category")))
+            .select("provider_number", "specialty", "category", "lines", (c("lines") / c("_own")).alias("share"),
+                    "specialty_share"))
+
+
+def provider_specialty_mix_job(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    return provider_specialty_mix(lines_from_lake(spark, root, lines_table), raw.provider_registry(spark, root))
+
+
+# Days without care after which a claim opens a new episode.
+EPISODE_GAP_DAYS = 30
+
+
+def care_episodes(headers: DataFrame, codes_df: DataFrame, gap_days: int = EPISODE_GAP_DAYS) -> DataFrame:
+    """Each beneficiary's claims joined into episodes, with their path through the settings.
+
+    Claims are reduced to one row per person and start day. A day opens an episode if it comes
+    more than ``gap_days`` after every end of the claims that started before it.
+    """
+    c = F.col
+    person = ["beneficiary_id"]
+    days = (with_category(headers, codes_df)
+            .where(c("beneficiary_id").isNotNull() & (c("claim_end_date") >= c("claim_start_date")))
+            .groupBy("beneficiary_id", c("claim_start_date").alias("start"))
+            .agg(F.max("claim_end_date").alias("end"), F.count(F.lit(1)).alias("claims"),
+                 F.sum("payment_amount").alias("paid"), F.collect_set("category").alias("categories")))
+    days = sequences.max_before(days, person, ["start"], "end", "last_end")
+    opens = c("last_end").isNull() | (F.datediff("start", "last_end") > gap_days)
+    days = sequences.sum_through(days.withColumn("opens", opens.cast("int")), person, ["start"], "opens", "episode")
+    # Only a day's first category carries its claims and payment.
+    first = c("at") == 0
+    steps = (days.select("*", F.posexplode("categories").alias("at", "category"))
+             .groupBy("beneficiary_id", "episode", "category")
+             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum(F.when(first, c("claims"))).alias("claims"),
+                  F.sum(F.when(first, c("paid"))).alias("paid")))
+    return steps.groupBy("beneficiary_id", "episode").agg(
+        F.min("start").alias("episode_start"), F.max("end").alias("episode_end"), F.sum("claims").alias("claims"),
+        F.sort_array(F.collect_list(F.struct("start", "category"))).getField("category").alias("path"),
+        F.sum("paid").cast("decimal(20,2)").alias("payment_amount")).drop("episode")
+
+
+def care_episodes_job(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    return care_episodes(headers_from_lake(spark, root, lines_table), raw.claim_type_codes(spark, root))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 

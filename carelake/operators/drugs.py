@@ -162,6 +162,27 @@ def early_refills_job(spark: SparkSession, root: str) -> DataFrame:
     return early_refills(_events(spark, root))
 
 
+def refill_gap_distribution(events: DataFrame) -> DataFrame:
+    """How the days between consecutive fills of a product by one person are distributed."""
+    c = F.col
+    keys = ["beneficiary_id", "product_service_id"]
+    fills = events.where(c("beneficiary_id").isNotNull() & c("product_service_id").isNotNull()
+                         & c("service_date").isNotNull()).select(*keys, "service_date")
+    gaps = (sequences.previous_row(fills, keys, ["service_date"], ["service_date"]).where("has_previous")
+            .groupBy("product_service_id", F.datediff("service_date", "previous_service_date").alias("gap_days"))
+            .agg(F.count(F.lit(1)).alias("gaps")))
+    # One row per length in days, so a product's window stays short.
+    product = Window.partitionBy("product_service_id")
+    total = F.sum("gaps").over(product)
+    up_to = F.sum("gaps").over(product.orderBy("gap_days").rowsBetween(Window.unboundedPreceding, 0))
+    return gaps.select("product_service_id", "gap_days", "gaps", (c("gaps") / total).alias("share"),
+                       (up_to / total).alias("cumulative_share"))
+
+
+def refill_gap_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    return refill_gap_distribution(staging.settled_drug_events(raw.drug_event_raw(spark, root)))
+
+
 def late_event_counts(drug_raw_df: DataFrame, late_days: int = 30) -> DataFrame:
     """How late raw Part D rows land after their fill date, per fill month (repeats count)."""
     c = F.col

@@ -183,8 +183,8 @@ def enrollment_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return enrollment_gaps(_stg(spark, root))
 
 
-def beneficiary_annual_cost(headers: DataFrame, events: DataFrame, silver_df: DataFrame) -> DataFrame:
-    """Yearly medical and drug cost per beneficiary, with current gender and age.
+def annual_cost(headers: DataFrame, events: DataFrame) -> DataFrame:
+    """Claims, fills, medical and drug cost per beneficiary and year.
 
     Both sides are aggregated to one row per beneficiary and year before the full outer
     join, so heavy users never fan out.
@@ -197,15 +197,48 @@ def beneficiary_annual_cost(headers: DataFrame, events: DataFrame, silver_df: Da
     drug = (events.where(c("beneficiary_id").isNotNull() & c("service_date").isNotNull())
             .groupBy("beneficiary_id", F.year("service_date").alias("year"))
             .agg(F.count(F.lit(1)).alias("fills"), F.sum("total_cost").alias("drug_cost")))
-    both = medical.join(drug, keys, "full")
-    people = silver_df.where(c("beneficiary_id").isNotNull()).select("beneficiary_id", "gender", "age")
     zero = F.lit(0).cast("decimal(20,2)")
-    out = both.select(*keys, F.coalesce("claims", F.lit(0)).alias("claims"), F.coalesce("fills", F.lit(0)).alias("fills"),
-                      F.coalesce(c("medical_paid").cast("decimal(20,2)"), zero).alias("medical_paid"),
-                      F.coalesce(c("drug_cost").cast("decimal(20,2)"), zero).alias("drug_cost"))
-    return (out.withColumn("total", (c("medical_paid") + c("drug_cost")).cast("decimal(21,2)"))
+    return medical.join(drug, keys, "full").select(
+        *keys, F.coalesce("claims", F.lit(0)).alias("claims"), F.coalesce("fills", F.lit(0)).alias("fills"),
+        F.coalesce(c("medical_paid").cast("decimal(20,2)"), zero).alias("medical_paid"),
+        F.coalesce(c("drug_cost").cast("decimal(20,2)"), zero).alias("drug_cost"))
+
+
+def beneficiary_annual_cost(headers: DataFrame, events: DataFrame, silver_df: DataFrame) -> DataFrame:
+    """Yearly medical and drug cost per beneficiary, with current gender and age."""
+    c = F.col
+    people = silver_df.where(c("beneficiary_id").isNotNull()).select("beneficiary_id", "gender", "age")
+    return (annual_cost(headers, events)
+            .withColumn("total", (c("medical_paid") + c("drug_cost")).cast("decimal(21,2)"))
             .join(people, "beneficiary_id", "left")
-            .select(*keys, "claims", "fills", "medical_paid", "drug_cost", "total", "gender", "age"))
+            .select("beneficiary_id", "year", "claims", "fills", "medical_paid", "drug_cost", "total", "gender", "age"))
+
+
+def member_month_cost(stg: DataFrame, costs: DataFrame) -> DataFrame:
+    """Medical and drug cost per covered member month, by snapshot year and state.
+
+    ``costs`` has one row per beneficiary and year, like the person-years that it joins, so
+    costs are never counted twice. Costs without a person-year are left out.
+    """
+    c = F.col
+    months = lambda name: F.coalesce(name, F.lit(0))
+    members = staging.person_years(stg).select(
+        "beneficiary_id", "enrollment_year", F.nullif("state_code", F.lit(specs.STATE_SENTINEL)).alias("state_code"),
+        F.greatest(months("part_a_months"), months("part_b_months")).alias("medical_months"),
+        months("part_d_months").alias("drug_months"))
+    costs = costs.select("beneficiary_id", c("year").cast("bigint").alias("enrollment_year"), "medical_paid", "drug_cost")
+    money = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("decimal(20,2)").alias(name)
+    per_month = lambda cost, count: F.when(c(count) != 0, c(cost).cast("double") / c(count))
+    return (members.join(costs, ["beneficiary_id", "enrollment_year"], "left").groupBy("enrollment_year", "state_code")
+            .agg(F.count(F.lit(1)).alias("person_years"), F.sum("medical_months").alias("medical_months"),
+                 F.sum("drug_months").alias("drug_months"), money("medical_paid"), money("drug_cost"))
+            .withColumn("medical_per_month", per_month("medical_paid", "medical_months"))
+            .withColumn("drug_per_month", per_month("drug_cost", "drug_months")))
+
+
+def member_month_cost_job(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
+    events = staging.settled_drug_events(raw.drug_event_raw(spark, root))
+    return member_month_cost(_stg(spark, root), annual_cost(claims.headers_from_lake(spark, root, lines_table), events))
 
 
 def beneficiary_annual_cost_job(spark: SparkSession, root: str) -> DataFrame:

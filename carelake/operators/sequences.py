@@ -3,14 +3,9 @@
 A window partitioned by key sorts each key's rows in one task, so a key holding a large
 share of all rows becomes one straggler task. Here rows are range-partitioned by
 ``(keys, order)`` instead: a hot key is split across several consecutive range partitions.
-The tagged rows are checkpointed once, each partition computes its step locally (a window
-over the partition id, bounded by the partition's size), and the rows at partition starts
-take their carry from a boundary table with one row per partition, which is small by
-construction and broadcast.
-
-The range path costs a checkpoint and a few extra passes, so it runs only when a key is
-hot: one aggregate measures the largest key first, and when no key holds more than
-``HOT_FACTOR`` times an average task's share of rows, a plain per-key window is used.
+The tagged rows are checkpointed once, each partition computes its step locally, and what a
+key carries over from earlier partitions comes from a boundary table with one row per
+partition, which is small by construction and broadcast.
 
 ``previous_row`` gives each row the values of its predecessor within the key;
 ``max_before`` gives the maximum of a value over all earlier rows of the key;
@@ -25,36 +20,6 @@ from pyspark.sql import functions as F
 from carelake.session import ensure_checkpoint_dir
 
 
-# A key is hot when it holds more rows than this many average tasks.
-HOT_FACTOR = 4
-# Keys below this many rows are never treated as hot.
-HOT_MIN_ROWS = 100_000
-
-
-def has_hot_key(df: DataFrame, keys: list[str], partitions: int | None = None) -> bool:
-    """Whether one key holds more rows than ``HOT_FACTOR`` average tasks (and ``HOT_MIN_ROWS``)."""
-    n = _partitions(df, partitions)
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("c")).agg(F.max("c"), F.sum("c")).first()
-    largest, total = stats[0] or 0, stats[1] or 0
-    return largest > max(HOT_MIN_ROWS, HOT_FACTOR * total / n)
-
-
-def _prepare(df: DataFrame, keys: list[str], partitions: int | None, balanced: bool | None):
-    """Decide the path; in automatic mode the input is checkpointed once so that measuring
-    the keys and the step itself read it instead of recomputing its lineage twice."""
-    if balanced is not None:
-        return df, balanced
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint()
-    return df, has_hot_key(df, keys, partitions)
-
-
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def _ranged(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> DataFrame:
     """Range-partitioned rows tagged with their partition id, materialized once.
 
@@ -64,100 +29,68 @@ def _ranged(df: DataFrame, keys: list[str], order: list[str], partitions: int |
     checkpointed to the shared checkpoint folder, which also survives executor loss.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    n = _partitions(df, partitions)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
 
 
-def _same_keys(keys: list[str], left: str) -> Column:
+def _same_keys(keys: list[str], other: str) -> Column:
     cond = F.lit(True)
     for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"{left}.{k}"))
+        cond = cond & F.col(k).eqNullSafe(F.col(f"{other}.{k}"))
     return cond
 
 
 def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
-                 partitions: int | None = None, balanced: bool | None = None) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """Add ``previous_<col>`` for each of ``cols`` and ``has_previous`` within each key.
 
     Rows are ordered by ``order`` within the key (ascending, NULL first); the first row of
-    a key has no previous row. ``balanced`` forces (True) or skips (False) the range path;
-    by default it runs only for a hot key.
+    a key has no previous row.
     """
-    df, use_ranges = _prepare(df, keys, partitions, balanced)
-    if not use_ranges:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        prev = F.lag(F.struct(*[F.col(c) for c in cols])).over(w)
-        out = df.withColumn("_p", prev)
-        return out.select(*df.columns, *[F.col(f"_p.{c}").alias(f"previous_{c}") for c in cols],
-                          F.col("_p").isNotNull().alias("has_previous"))
     ranged = _ranged(df, keys, order, partitions)
     w = Window.partitionBy("_pid").orderBy(*keys, *order)
-    row = F.struct(*[F.col(c) for c in keys + cols])
+    row = F.struct(*[F.col(c) for c in dict.fromkeys(keys + cols)])
     local = ranged.withColumn("_prev", F.lag(row).over(w)).withColumn("_rn", F.row_number().over(w))
-    last = ranged.groupBy("_pid").agg(F.max(F.struct(*[F.col(c) for c in keys + order],
-                                                     F.struct(*[F.col(c) for c in keys + cols]).alias("r")))
-                                      .getField("r").alias("_last"))
-    carry = last.select(F.col("_pid"), F.lag("_last").over(Window.orderBy("_pid")).alias("_carry"))
+    last = ranged.groupBy("_pid").agg(
+        F.max(F.struct(F.struct(*keys, *order).alias("place"), row.alias("row"))).getField("row").alias("_last"))
+    carry = last.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_carry"))
     joined = local.join(F.broadcast(carry), "_pid", "left")
-    from_carry = F.when(_same_keys(keys, "_carry"), F.col("_carry"))
-    from_local = F.when(_same_keys(keys, "_prev"), F.col("_prev"))
-    prev = F.when(F.col("_rn") == 1, from_carry).otherwise(from_local)
+    prev = (F.when((F.col("_rn") == 1) & _same_keys(keys, "_carry"), F.col("_carry"))
+            .when((F.col("_rn") > 1) & _same_keys(keys, "_prev"), F.col("_prev")))
     out = joined.withColumn("_p", prev)
     return out.select(*df.columns, *[F.col(f"_p.{c}").alias(f"previous_{c}") for c in cols],
                       F.col("_p").isNotNull().alias("has_previous"))
 
 
 def max_before(df: DataFrame, keys: list[str], order: list[str], value: str, alias: str,
-               partitions: int | None = None, balanced: bool | None = None) -> DataFrame:
+               partitions: int | None = None) -> DataFrame:
     """Add ``alias``: the maximum of ``value`` over the key's earlier rows (NULL for the first)."""
-    df, use_ranges = _prepare(df, keys, partitions, balanced)
-    if not use_ranges:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(alias, F.max(value).over(w))
-    return _before(df, keys, order, value, alias, partitions, "max")
+    return _before(df, keys, order, value, alias, partitions, F.max, F.greatest)
 
 
 def sum_through(df: DataFrame, keys: list[str], order: list[str], value: str, alias: str,
-                partitions: int | None = None, balanced: bool | None = None) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Add ``alias``: the sum of ``value`` over the key's rows up to and including this one."""
-    df, use_ranges = _prepare(df, keys, partitions, balanced)
-    if not use_ranges:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(alias, F.coalesce(F.sum(value).over(w), F.lit(0)))
-    out = _before(df, keys, order, value, "_sb", partitions, "sum")
-    return out.withColumn(alias, F.coalesce(F.col("_sb"), F.lit(0)) + F.coalesce(F.col(value), F.lit(0))).drop("_sb")
+    zero = F.lit(0)
+    out = _before(df, keys, order, value, "_earlier", partitions, F.sum,
+                  lambda a, b: F.coalesce(a, zero) + F.coalesce(b, zero))
+    return out.withColumn(alias, F.coalesce("_earlier", zero) + F.coalesce(value, zero)).drop("_earlier")
 
 
 def _before(df: DataFrame, keys: list[str], order: list[str], value: str, alias: str,
-            partitions: int | None, how: str) -> DataFrame:
-    agg = F.max if how == "max" else F.sum
+            partitions: int | None, aggregate, combine) -> DataFrame:
+    """``aggregate`` of ``value`` over each row's earlier rows within its key."""
     ranged = _ranged(df, keys, order, partitions)
-    w = Window.partitionBy("_pid").orderBy(*keys, *order)
-    local = ranged.withColumn("_prev_key", F.lag(F.struct(*[F.col(k) for k in keys])).over(w))
-    # Rows of one partition may belong to several keys: number the key segments of the
-    # partition and aggregate within a segment only.
-    changes = F.sum(F.when(F.col("_prev_key").isNull() | ~_same_keys(keys, "_prev_key"), 1).otherwise(0)).over(
-        w.rowsBetween(Window.unboundedPreceding, 0))
-    local = local.withColumn("_seg", changes)
-    seg_w = Window.partitionBy("_pid", "_seg").orderBy(*keys, *order).rowsBetween(Window.unboundedPreceding, -1)
-    local = local.withColumn("_local", agg(value).over(seg_w))
-    key_struct = F.struct(*[F.col(k) for k in keys])
-    last = ranged.groupBy("_pid").agg(F.max(F.struct(*[F.col(c) for c in keys + order])).alias("_lastrow"))
-    last = last.select("_pid", F.struct(*[F.col(f"_lastrow.{k}").alias(k) for k in keys]).alias("_last_key"))
-    # The key that ends a partition continues into the next ones; its tail is carried forward.
-    tail = ranged.join(F.broadcast(last), "_pid").where(_same_keys(keys, "_last_key")) \
-        .groupBy("_pid", "_last_key").agg(agg(value).alias("_segagg"))
-    first = local.where(F.col("_seg") == 1).groupBy("_pid").agg(F.first(key_struct).alias("_first_key"))
-    carry = (first.alias("f").join(F.broadcast(tail.alias("t")),
-                                   (F.col("t._pid") < F.col("f._pid"))
-                                   & F.col("t._last_key").eqNullSafe(F.col("f._first_key")),
-                                   "left")
-             .groupBy(F.col("f._pid").alias("_pid")).agg(agg("t._segagg").alias("_carry")))
-    joined = local.join(F.broadcast(carry), "_pid", "left")
-    if how == "max":
-        combined = F.greatest(F.col("_local"), F.col("_carry"))
-    else:
-        combined = F.when(F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
-            F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0)))
-    before = F.when(F.col("_seg") == 1, combined).otherwise(F.col("_local"))
-    return joined.select(*df.columns, before.alias(alias))
+    earlier = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", aggregate(value).over(earlier))
+    # Only the last key of a partition goes on in the next one. Its totals add up over the
+    # partitions that it ends, and reach the first key of the partition after them.
+    ends = (ranged.groupBy("_pid", F.struct(*keys).alias("key")).agg(aggregate(value).alias("total"))
+            .groupBy("_pid").agg(F.min("key").alias("first"), F.max(F.struct("key", "total")).alias("last")))
+    so_far = Window.partitionBy("last.key").orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
+    ended = ends.withColumn("ended", F.struct(F.col("last.key").alias("key"), aggregate("last.total").over(so_far).alias("total")))
+    carry = (ended.withColumn("before", F.lag("ended").over(Window.orderBy("_pid")))
+             .where(F.col("first").eqNullSafe(F.col("before.key")))
+             .select(F.col("_pid").alias("_to"), F.col("first").alias("_key"), F.col("before.total").alias("_carry")))
+    joined = local.join(F.broadcast(carry), (F.col("_pid") == F.col("_to")) & _same_keys(keys, "_key"), "left")
+    return joined.select(*df.columns, combine(F.col("_local"), F.col("_carry")).alias(alias))

@@ -100,6 +100,27 @@ def claim_lines(claim_raw_df: DataFrame, keep=("source_file",)) -> DataFrame:
     return stg_claims(claim_raw_df.dropDuplicates(), keep=keep)
 
 
+# Columns of the shared claim line table: the staged ones with the line number, without validity.
+CLAIM_LINE_TABLE = (specs.STG_CLAIMS[:1] + [("claim_line_number", "CLM_LINE_NUM", "whole", None)]
+                    + [row for row in specs.STG_CLAIMS[1:] if row[0] not in ("valid_from", "valid_to")])
+
+
+def typed_claim_lines(claim_raw_df: DataFrame) -> DataFrame:
+    """Typed claim lines, exact repeated raw rows once, with their file and landing time."""
+    return conform(claim_raw_df.dropDuplicates(), CLAIM_LINE_TABLE, loaded_at=None, keep=("source_file", "delivered_at"))
+
+
+def settled_drug_events(drug_raw_df: DataFrame) -> DataFrame:
+    """Staged Part D events, repeats once; of each event id the latest delivery.
+
+    Deliveries that tie are settled by the staged columns in order, the greatest row staying.
+    """
+    staged = ["delivered_at"] + [column for column, _, _, _ in specs.STG_PART_D_EVENTS]
+    with_id = stg_part_d_events(drug_raw_df.where(F.col("PDE_ID").isNotNull()), keep=("PDE_ID", "delivered_at"))
+    without_id = stg_part_d_events(drug_raw_df.where(F.col("PDE_ID").isNull()).dropDuplicates(), keep=("delivered_at",))
+    return latest_per_key(with_id, ["PDE_ID"], staged).drop("PDE_ID").unionByName(without_id)
+
+
 def latest_raw_events(drug_raw_df: DataFrame) -> DataFrame:
     """Raw drug events, exact repeats once, and only the latest delivery per event id.
 

@@ -9,11 +9,17 @@ the table; nothing is copied, and new files are seen on the next read. Temporary
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.operators import files as file_ops
+from carelake.session import work_dir
 from carelake.sources import archives, delimited, raw
+from carelake.tables import write_table
+
+log = logging.getLogger(__name__)
 
 
 def dataset_of(path) -> Column:
@@ -91,7 +97,16 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
 
 def schema_drift_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per delivered file, the columns it adds or lacks; the catalog views widen with them."""
+    """Per delivered file, the columns it adds or lacks.
+
+    Each dataset's view is registered over the union of all its columns, so that added ones
+    widen it and missing ones stay; the missing ones are logged, one line per column.
+    """
     landed = raw.landed_files(spark, root)
-    files = dataset_files(landed)
-    return schema_drift(files)
+    files = write_table(dataset_files(landed), work_dir(spark, "dataset-files"))
+    register_catalog(landed, files, catalog_columns(files))
+    drift = write_table(schema_drift(files), work_dir(spark, "schema-drift"))
+    lacking = drift.where("change = 'missing'").groupBy("dataset", "column").agg(F.count(F.lit(1)).alias("files"))
+    for row in lacking.orderBy("dataset", "column").collect():
+        log.warning("%s: column %s is missing from %d delivered files", row["dataset"], row["column"], row["files"])
+    return drift

@@ -49,7 +49,7 @@ def base_name(name: str) -> str:
     return name.rsplit("/", 1)[-1]
 
 
-def _members(zf: zipfile.ZipFile, archive: str, csv_only: bool):
+def members(zf: zipfile.ZipFile, archive: str, csv_only: bool):
     """Usable members of an archive: no directories or nested archives; base names unique."""
     seen: dict[str, str] = {}
     out = []
@@ -68,7 +68,7 @@ def _members(zf: zipfile.ZipFile, archive: str, csv_only: bool):
     return out
 
 
-def _split_lines(stream):
+def split_lines(stream):
     """Lines of a byte stream without terminators; a final terminator adds no line."""
     for raw_line in stream:
         if raw_line.endswith(b"\r\n"):
@@ -86,7 +86,7 @@ def _sources(pdf: pd.DataFrame, csv_only: bool, zip_members: bool, plain_files:
             if not zip_members:
                 continue
             zf = zipfile.ZipFile(io.BytesIO(content))
-            for base, info in _members(zf, path, csv_only):
+            for base, info in members(zf, path, csv_only):
                 yield f"{path}/{base}", path, base, path, info.file_size, mtime, (lambda i=info, z=zf: z.open(i))
         elif plain_files and (lower.endswith(".csv") or not csv_only):
             data = content if content is not None else b""
@@ -99,7 +99,7 @@ def _lines_fn(csv_only: bool, zip_members: bool, plain_files: bool):
         for pdf in batches:
             for file, archive, member, _, _, _, opener in _sources(pdf, csv_only, zip_members, plain_files):
                 with opener() as fh:
-                    for n, line in enumerate(_split_lines(fh), start=1):
+                    for n, line in enumerate(split_lines(fh), start=1):
                         cols["file"].append(file)
                         cols["archive"].append(archive)
                         cols["member"].append(member)
@@ -119,7 +119,7 @@ def _files_fn(csv_only: bool, zip_members: bool, plain_files: bool):
             rows = []
             for file, archive, member, landed, size, mtime, opener in _sources(pdf, csv_only, zip_members, plain_files):
                 with opener() as fh:
-                    first = next(_split_lines(io.BytesIO(fh.readline())), None)
+                    first = next(split_lines(io.BytesIO(fh.readline())), None)
                     has_data = first is not None and fh.readline() != b""
                 rows.append((file, archive, member, landed, size, mtime, first, has_data))
             if rows:

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake import specs
+from carelake.session import work_dir
 from carelake.sources import archives, raw
+from carelake.tables import write_table
 
 PIPE = "|"
 
@@ -88,21 +90,21 @@ def read_by_header(lines: DataFrame, files: DataFrame, columns: list[str], delim
     return parsed.select("file", "line_no", *values)
 
 
-def headers(files: DataFrame, delimiter: str = PIPE) -> DataFrame:
-    """Delivered files that have a header line, with the header split into ``names``."""
-    return files.where(F.col("first_line").isNotNull()).withColumn("names", header_names("first_line", delimiter))
+def read_delivered(landed: DataFrame, columns: list[str], zip_members: bool = True) -> DataFrame:
+    """Data lines of the landed CSV files as rows of ``columns``, matched by header name.
 
-
-def _under(prefix: str) -> Column:
-    return F.col("file").startswith(prefix)
+    Files are opened once: their lines are written to a work table, where line 1 is the header.
+    """
+    lines = write_table(archives.file_lines(landed, zip_members=zip_members).select("file", "line_no", "line"),
+                        work_dir(landed.sparkSession, "delivered-lines"))
+    files = lines.where("line_no = 1").select("file", header_names("line").alias("names"))
+    return read_by_header(lines, files, columns)
 
 
 def drug_event_file_read(landed: DataFrame) -> DataFrame:
     """Part D event CSV files landed under ``raw/part_d/`` as text rows named by header."""
-    landed = landed.where(F.col("path").startswith("raw/part_d/"))
-    files = headers(archives.delivered_files(landed, zip_members=False))
-    lines = archives.file_lines(landed, zip_members=False)
-    return read_by_header(lines, files, specs.DRUG_EVENT_RAW_FIELDS)
+    return read_delivered(landed.where(F.col("path").startswith("raw/part_d/")), specs.DRUG_EVENT_RAW_FIELDS,
+                          zip_members=False)
 
 
 def drug_event_file_read_job(spark: SparkSession, root: str) -> DataFrame:
@@ -111,10 +113,7 @@ def drug_event_file_read_job(spark: SparkSession, root: str) -> DataFrame:
 
 def claim_file_read(landed: DataFrame) -> DataFrame:
     """Claim CSV files under ``raw/claims/`` (archive members and plain files) as one text table."""
-    landed = landed.where(F.col("path").startswith("raw/claims/"))
-    files = headers(archives.delivered_files(landed))
-    lines = archives.file_lines(landed)
-    return read_by_header(lines, files, specs.CLAIM_RAW_FIELDS)
+    return read_delivered(landed.where(F.col("path").startswith("raw/claims/")), specs.CLAIM_RAW_FIELDS)
 
 
 def claim_file_read_job(spark: SparkSession, root: str) -> DataFrame:

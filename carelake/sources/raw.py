@@ -1,7 +1,7 @@
 """Raw lake tables, read in place.
 
 A lake folder holds one Parquet table per raw dataset (``beneficiary_raw``,
-``claim_raw``, ``drug_event_raw``, ``landed_files``, ``claim_type_codes``). Reads are
+``claim_raw``, ``drug_event_raw``, ``landed_files``, ``claim_type_codes``, ``provider_registry``). Reads are
 lazy and in place, so Catalyst prunes columns and pushes filters into the scan.
 """
 
@@ -16,6 +16,7 @@ CLAIM_RAW = "claim_raw"
 DRUG_EVENT_RAW = "drug_event_raw"
 LANDED_FILES = "landed_files"
 CLAIM_TYPE_CODES = "claim_type_codes"
+PROVIDER_REGISTRY = "provider_registry"
 
 
 def table_path(root: str, name: str) -> str:
@@ -48,6 +49,10 @@ def claim_type_codes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CLAIM_TYPE_CODES)
 
 
+def provider_registry(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, PROVIDER_REGISTRY)
+
+
 def trim_strings(df: DataFrame) -> DataFrame:
     """Opt-in load option: strip leading and trailing spaces (U+0020 only) from text columns.
 

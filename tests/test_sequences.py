@@ -19,9 +19,9 @@ def test_previous_row_matches_window(spark):
     w = Window.partitionBy("k").orderBy("t", "id")
     want = {r["id"]: (r["p_id"], r["p_v"]) for r in df.select(
         "id", F.lag("id").over(w).alias("p_id"), F.lag("v").over(w).alias("p_v")).collect()}
-    for n, b in ((1, True), (3, True), (8, True), (40, True), (8, False), (8, None)):
+    for n in (1, 3, 8, 40, None):
         got = {r["id"]: (r["previous_id"], r["previous_v"])
-               for r in sequences.previous_row(df, ["k"], ["t", "id"], ["id", "v"], partitions=n, balanced=b).collect()}
+               for r in sequences.previous_row(df, ["k"], ["t", "id"], ["id", "v"], partitions=n).collect()}
         assert got == want
 
 
@@ -29,8 +29,8 @@ def test_max_before_matches_window(spark):
     df = _data(spark)
     w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
     want = {r["id"]: r["m"] for r in df.select("id", F.max("v").over(w).alias("m")).collect()}
-    for n, b in ((1, True), (3, True), (8, True), (40, True), (8, False), (8, None)):
-        got = {r["id"]: r["m"] for r in sequences.max_before(df, ["k"], ["t", "id"], "v", "m", partitions=n, balanced=b).collect()}
+    for n in (1, 3, 8, 40, None):
+        got = {r["id"]: r["m"] for r in sequences.max_before(df, ["k"], ["t", "id"], "v", "m", partitions=n).collect()}
         assert got == want
 
 
@@ -38,16 +38,6 @@ def test_sum_through_matches_window(spark):
     df = _data(spark)
     w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
     want = {r["id"]: r["s"] for r in df.select("id", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("s")).collect()}
-    for n, b in ((1, True), (3, True), (8, True), (40, True), (8, False), (8, None)):
-        got = {r["id"]: r["s"] for r in sequences.sum_through(df, ["k"], ["t", "id"], "v", "s", partitions=n, balanced=b).collect()}
+    for n in (1, 3, 8, 40, None):
+        got = {r["id"]: r["s"] for r in sequences.sum_through(df, ["k"], ["t", "id"], "v", "s", partitions=n).collect()}
         assert got == want
-
-
-def test_hot_key_detection(spark):
-    df = _data(spark)
-    assert sequences.has_hot_key(df, ["k"], partitions=8) is False
-    sequences.HOT_MIN_ROWS, saved = 100, sequences.HOT_MIN_ROWS
-    try:
-        assert sequences.has_hot_key(df, ["k"], partitions=8) is True
-    finally:
-        sequences.HOT_MIN_ROWS = saved
