@@ -35,6 +35,7 @@ END_TOKEN = 2
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+LONG_RUN_TOKENIZER_FILE = "byte_bpe_50k.json"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces of one length are ranked in so many groups at once.
@@ -60,6 +61,26 @@ def _encoder(path: str):
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=1)
+def _long_run_encoder(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, tokenizer_dir: str) -> np.ndarray:
+    """Ids of a text.
+
+    The fast tokenizer gives up on runs of about a million blanks; the slower one with the same
+    vocabulary takes the texts that hold one.
+    """
+    try:
+        return _encoder(os.path.join(tokenizer_dir, TOKENIZER_FILE)).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        tokenizer = _long_run_encoder(os.path.join(tokenizer_dir, LONG_RUN_TOKENIZER_FILE))
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str, text_col: str = "text", keep: list[str] | None = None,
                  most: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
     """One row per piece of each text: ``piece``, ``start``, ``length``, ``ids_crc32`` and, if wanted, ``ids``.
@@ -69,7 +90,6 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, text_col: str = "text", ke
     alone. The ``keep`` columns (default: all but the text) are repeated for each piece; those
     named like a new column are replaced. ``tokenizer_dir`` must be readable on every worker.
     """
-    path = os.path.join(tokenizer_dir, TOKENIZER_FILE)
     fields = [T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
               T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())]
     if with_ids:
@@ -78,13 +98,12 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, text_col: str = "text", ke
     keep = [c for c in (docs.columns if keep is None else keep) if c not in [*names, text_col]]
 
     def run(batches):
-        encoder = _encoder(path)
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column("__text")):
                 raw = data.tobytes()
                 rows, piece, start, length, crc, ids = [], [], [], [], [], []
                 for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                    found = encoder.encode_to_numpy(raw[a:b].decode("utf-8", "replace"), allowed_special="all")
+                    found = token_ids(raw[a:b].decode("utf-8", "replace"), tokenizer_dir)
                     found = np.append(found, END_TOKEN).astype("<u4")
                     at, k = 0, 0
                     while at < len(found):
