@@ -47,7 +47,8 @@ def _spans(texts: DataFrame, rules: list[Rule]) -> DataFrame:
     """``blob`` and ``spans`` (in order) of the texts in which a rule that is due finds something.
 
     ``texts`` has ``blob``, ``text`` and ``due``, the names of the rules to apply. Spark gives the
-    matches and the text between them; their running lengths are the positions.
+    matches and the text between them; their running lengths are the positions. Repeated rows of
+    ``texts`` count once.
     """
     text = F.col("text")
 
@@ -63,7 +64,7 @@ def _spans(texts: DataFrame, rules: list[Rule]) -> DataFrame:
         return F.when(F.array_contains("due", rule.name) & text.rlike(rule.pattern), listed).otherwise(F.array())
 
     found = [matches(number, rule) for number, rule in enumerate(rules)]
-    rows = texts.select("blob", F.explode(F.concat(*found)).alias("m")).select("blob", "m.*")
+    rows = texts.select("blob", F.explode(F.concat(*found)).alias("m")).select("blob", "m.*").dropDuplicates(["blob", "kind_no", "at"])
     before = Window.partitionBy("blob", "kind_no").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.coalesce("length", F.lit(0))).over(before)
     return (rows.withColumn("end", end.cast("long")).where("kept")
