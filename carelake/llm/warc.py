@@ -46,33 +46,33 @@ MANIFEST = "shard long, number int, temporary string, name string, records long,
 PAGE = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.uuid5(NAMESPACE, str(page_id))}>"
+def record_id(page_id: int | None, payload_digest: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(NAMESPACE, f'{page_id} {payload_digest}')}>"
 
 
 def digest(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes | None, payload_bytes: int, payload_digest: str,
+def record(page_id: int | None, url: str | None, payload: bytes | None, payload_bytes: int, payload_digest: str,
            refers_to: int | None) -> bytes:
     """One WARC record; without a payload it is a revisit of ``refers_to``."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n".encode()
     block = http + (payload or b"")
     # A line break in a URL would end its header.
     target = "".join(c for c in url or f"urn:page:{page_id}" if c not in "\r\n")
+    own_id = {} if page_id is None else {"Page-ID": page_id}
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": record_id(page_id, payload_digest),
         "WARC-Date": DATE,
         "WARC-Target-URI": target,
         "WARC-Payload-Digest": f"sha1:{payload_digest}",
         "WARC-Block-Digest": f"sha1:{digest(block)}",
-        "Page-ID": page_id,
-    }
+    } | own_id
     if refers_to is not None:
         headers |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                    "WARC-Refers-To": record_id(refers_to), "Refers-To-Page-ID": refers_to}
+                    "WARC-Refers-To": record_id(refers_to, payload_digest), "Refers-To-Page-ID": refers_to}
     headers |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items())
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
@@ -95,13 +95,13 @@ def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _shards(pages: DataFrame, ids: DataFrame, id_col: str, shard_pages: int) -> DataFrame:
-    """Add ``shard``: how many of the ids selected from ``ids`` are at most the row's own."""
-    chosen = ids.where(F.pmod(F.xxhash64(id_col, F.lit("shard")), F.lit(shard_pages)) == 0)
+    """Add ``shard``: how many of the ids selected from ``ids`` are at most the row's own (no id: 0)."""
+    chosen = ids.where(F.col(id_col).isNotNull() & (F.pmod(F.xxhash64(id_col, F.lit("shard")), F.lit(shard_pages)) == 0))
     bounds = np.unique(np.array([r[0] for r in chosen.select(id_col).distinct().collect()], dtype=float))
     if not len(bounds):
         return pages.withColumn("shard", F.lit(0).cast("long"))
     return (Bucketizer(splits=[-np.inf, *bounds.tolist(), np.inf], inputCol="__key", outputCol="__shard")
-            .transform(pages.withColumn("__key", F.col(id_col).cast("double")))
+            .transform(pages.withColumn("__key", F.coalesce(F.col(id_col).cast("double"), F.lit(float("-inf")))))
             .withColumn("shard", F.col("__shard").cast("long")).drop("__key", "__shard"))
 
 
@@ -110,28 +110,28 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                    revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
     """Write ``pages`` to new WARC files in ``folder`` and return the manifest.
 
-    Ids are whole numbers and tell pages apart; rows without one are an error. A null page is
-    an empty payload, and a null URL is replaced by a name made from the id. ``folder`` is a URI
+    Ids are whole numbers. Every row gets a record: rows that share an id are told apart by
+    payload, and one without an id is always stored whole. A null page is an empty payload, and
+    a null URL is replaced by a name made from the id. ``folder`` is a URI
     that PyArrow can write to from every worker. The driver receives one id per ``shard_pages``
     pages and one row per file.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col(html_col).cast("string"), F.lit("")).cast("binary")
-    page_id = F.coalesce(F.col(id_col).cast("long"), F.raise_error(F.lit("a page has no id")).cast("long"))
-    source = pages.select(page_id.alias("page_id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
+    source = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
     marked = write_table(source.select("page_id", F.sha1("payload").alias("sha1"), F.octet_length("payload").cast("long").alias("payload_bytes")),
                          work_dir(spark, "page-digests"))
     first = marked.where(F.col("payload_bytes") >= revisit_bytes).groupBy("sha1", "payload_bytes").agg(F.min("page_id").alias("first"))
     repeats = write_table(marked.join(first, ["sha1", "payload_bytes"]).where("first <> page_id")
-                          .select("page_id", F.col("first").alias("refers_to")), work_dir(spark, "page-repeats"))
-    # A repeat's target travels as a row of its own that comes right before its page.
-    rows = source.withColumn("refers_to", F.lit(None).cast("long")).unionByName(repeats, allowMissingColumns=True)
+                          .select("page_id", "sha1", F.col("first").alias("refers_to")).distinct(), work_dir(spark, "page-repeats"))
+    # A repeat's target travels as a row of its own that comes right before the pages with its id.
+    rows = source.withColumn("sha1", F.lit(None).cast("string")).withColumn("refers_to", F.lit(None).cast("long")).unionByName(repeats, allowMissingColumns=True)
     temporary = f"{folder}/_temporary"
 
     def write(batches):
         store, base = fs.FileSystem.from_uri(temporary)
         store.create_dir(base)
-        out, open_file, made, repeat = None, None, None, (None, None)
+        out, open_file, made, repeats_of, repeats = None, None, None, None, {}
 
         def close():
             out.close()
@@ -149,7 +149,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             for i in range(len(batch)):
                 row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
                 if row["refers_to"] is not None:
-                    repeat = row["page_id"], row["refers_to"]
+                    if repeats_of != row["page_id"]:
+                        repeats_of, repeats = row["page_id"], {}
+                    repeats[row["sha1"]] = row["refers_to"]
                     continue
                 if open_file and (open_file["shard"] != row["shard"] or open_file["bytes"] >= file_bytes):
                     number = open_file["number"] + 1 if open_file["shard"] == row["shard"] else 0
@@ -163,9 +165,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                     out, made = store.open_output_stream(f"{base}/{name}", compression=None), hashlib.sha256()
                 member = zlib.compressobj(6, wbits=31)
                 payload = row["payload"]
-                refers_to = repeat[1] if repeat[0] == row["page_id"] else None
+                sha1 = hashlib.sha1(payload)
+                refers_to = repeats.get(sha1.hexdigest()) if repeats_of == row["page_id"] else None
                 data = member.compress(record(row["page_id"], row["url"], None if refers_to is not None else payload,
-                                              len(payload), digest(payload), refers_to)) + member.flush()
+                                              len(payload), base64.b32encode(sha1.digest()).decode(), refers_to)) + member.flush()
                 out.write(data)
                 made.update(data)
                 open_file["records"] += 1
@@ -174,7 +177,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             yield manifest([close()])
 
     sharded = _shards(rows, marked, "page_id", shard_pages).repartitionByRange("shard").sortWithinPartitions(
-        "shard", "page_id", F.desc_nulls_last("refers_to"))
+        "shard", "page_id", F.desc_nulls_last("refers_to"), "url", "payload")
     manifest = write_table(sharded.mapInArrow(write, MANIFEST), f"{folder}/_manifest")
     store, base = fs.FileSystem.from_uri(folder)
     for row in manifest.select("temporary", "name").toLocalIterator():
@@ -197,10 +200,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     for headers, block in read_records(stream):
                         http, _, payload = block.partition(b"\r\n\r\n")
                         size = int(http.rpartition(b"Content-Length: ")[2])
-                        sha, refers_to = headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers.get("Refers-To-Page-ID")
+                        sha = headers["WARC-Payload-Digest"].removeprefix("sha1:")
+                        page_id, refers_to = (headers.get(h) and int(headers[h]) for h in ("Page-ID", "Refers-To-Page-ID"))
                         if refers_to is None and (len(payload) != size or digest(payload) != sha):
                             raise ValueError(f"damaged payload in {headers['WARC-Record-ID']}")
-                        rows.append((int(headers["Page-ID"]), size, sha, headers["WARC-Type"], refers_to and int(refers_to)))
+                        rows.append((page_id, size, sha, headers["WARC-Type"], refers_to))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[i] for r in rows], t) for i, t in enumerate(
                         [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()])],
