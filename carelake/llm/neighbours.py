@@ -142,13 +142,13 @@ def build_index(vectors: DataFrame, id_col: str, vector_col: str, members: int,
                 shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """One row per shard with its vectors, graph and ids; up to ``members`` smallest ids for equal vectors.
 
-    Vectors of different lengths never share a shard. Unusable ones are left out.
+    Vectors of different lengths never share a shard. Unusable ones and rows without an id are left out.
     """
     spark = vectors.sparkSession
     rank = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     # Spark applies the limit on ranks before the shuffle too, so many equal vectors cost little.
     distinct = (vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<float>").alias("vector"))
-                .where(usable(F.col("vector"))).withColumn("rank", rank).where(F.col("rank") <= members)
+                .where(F.col("id").isNotNull() & usable(F.col("vector"))).withColumn("rank", rank).where(F.col("rank") <= members)
                 .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     distinct = write_table(distinct, work_dir(spark, "distinct-vectors"))
     shards = max(1, math.ceil(distinct.count() / shard_vectors))
@@ -178,13 +178,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact distance in double
     precision; ties go to the smaller id. A row is never its own neighbour: one with the query's
-    id is passed over. Unusable vectors neither search nor are found, and only vectors of the
+    id is passed over. Unusable vectors and rows without an id neither search nor are found, and only vectors of the
     query's length are compared. Fewer candidates than ``k`` are all returned.
     """
     spark = vectors.sparkSession
     index = build_index(vectors, id_col, vector_col, k + 1)
     asked = queries.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<float>").alias("vector")).where(
-        usable(F.col("vector")))
+        F.col("id").isNotNull() & usable(F.col("vector")))
     blocks = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
     block = F.pmod(F.xxhash64("id", F.lit("block")), F.lit(blocks)).alias("block")
     asked = (asked.groupBy(F.size("vector").alias("size"), block)
