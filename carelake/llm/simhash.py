@@ -31,6 +31,9 @@ SEED = 42
 SHINGLE_WORDS = 3
 RADIUS = 2
 
+# Shingles that are hashed at once, so that a long text takes little memory.
+HASHED_SHINGLES = 1 << 18
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -55,18 +58,15 @@ def _fingerprints(data: np.ndarray, offsets: np.ndarray, shingle_words: int) ->
     word = first[:-1][text] + np.arange(len(text)) - opening[:-1][text]
     last = np.minimum(word + shingle_words, first[1:][text])
     raw, digest = joined.tobytes(), xxhash.xxh64_intdigest
-    hashes = np.array([digest(raw[a:b], SEED) for a, b in zip(places[word].tolist(), (places[last] - 1).tolist())],
-                      dtype=np.uint64)
-    result = np.zeros(texts, dtype=np.uint64)
-    filled = np.flatnonzero(n_shingles)
-    for lo in range(0, len(filled), 64):  # some texts at a time, as each hash becomes 64 numbers
-        part = filled[lo:lo + 64]
-        own = hashes[opening[part[0]]:opening[part[-1] + 1]]
-        bits = np.unpackbits(own.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones = np.add.reduceat(bits, opening[part] - opening[part[0]], axis=0, dtype=np.int32)
-        major = np.packbits(2 * ones > n_shingles[part][:, None], axis=1, bitorder="little")
-        result[part] = major.view("<u8")[:, 0]
-    return result
+    ones = np.zeros((texts, BITS), dtype=np.int64)
+    for lo in range(0, len(text), HASHED_SHINGLES):
+        now = slice(lo, lo + HASHED_SHINGLES)
+        hashes = np.array([digest(raw[a:b], SEED) for a, b in zip(places[word[now]].tolist(), (places[last[now]] - 1).tolist())],
+                          dtype="<u8")
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        changes = np.flatnonzero(np.diff(text[now], prepend=-1))
+        ones[text[now][changes]] += np.add.reduceat(bits, changes, axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > n_shingles[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
 
 
 def fingerprints(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None,
