@@ -27,9 +27,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+    """Keep one row of each group of near-duplicates: one with the smallest id.
+
+    Rows are numbered first, so that repeated rows, repeated ids and missing ids count as copies
+    like any other.
+    """
+    rows = write_table(docs.withColumn("__row", F.monotonically_increasing_id()), work_dir(spark, "numbered-documents"))
+    groups = simhash.near_duplicates(rows.withColumn("__key", F.struct("doc_id", "__row")), id_col="__key")
+    first = groups.where("__key = component_id").select("__key.__row")
+    return rows.join(first.hint("shuffle_hash"), "__row", "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from carelake.llm import (components, language, lm_score, mixing, neighbours, packing, quality, secret_scan, simhash,
                           toxicity, warc)
 
@@ -128,6 +129,14 @@ def test_packed_tokens_give_back_the_texts(spark):
         assert end <= 1024
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_very_long_runs_are_tokenized(spark):
+    docs = make_docs(spark, [" " * 1_500_000 + "end", "ab" * 300_000])
+    pieces = packing.token_pieces(docs, os.environ["TOKENIZER_DIR"], with_ids=False)
+    sizes = {r[0]: r[1:] for r in pieces.groupBy("doc_id").agg(F.sum("length"), F.max("length"), F.max("piece")).collect()}
+    assert sizes[1][0] > 1 and all(most == 1024 and last == (total - 1) // 1024 for total, most, last in sizes.values())
+
+
 # secrets
 
 SECRET_TEXTS = ["Password = 'hunter22' token:abc; secret: token: abcdef1", "key AKIA" + "Z9" * 9 + " é " + "0a" * 13,
@@ -150,6 +159,15 @@ def test_secrets_equal_a_plain_search(spark):
     assert found.select(secret_scan.masked(F.col("text"), F.col("secret_spans"))).first()[0] == "[secret]' token:abc; secret: token: abcdef1"
 
 
+def test_secrets_of_repeated_rows_and_missing_ids(spark):
+    text = "say token=abcdef1 or passwd: 1234567"
+    docs = make_docs(spark, [text, "other", text, text]).withColumn("doc_id", F.when(F.col("doc_id") < 3, F.lit(1)))
+    rows = secret_scan.findings(docs.union(docs), tempfile.mkdtemp(prefix="carelake-ledger-") + "/ledger").collect()
+    assert len(rows) == 8
+    for r in rows:
+        assert [(s["start"], s["end"], s["kind"]) for s in r["secret_spans"]] == brute_spans(r["text"])
+
+
 def test_ledger_scans_only_what_is_new(spark):
     ledger = tempfile.mkdtemp(prefix="carelake-ledger-") + "/ledger"
     secret_scan.update_ledger(make_docs(spark, SECRET_TEXTS[:2]), ledger)
@@ -257,6 +275,23 @@ def test_near_duplicates_of_odd_texts(spark):
     assert simhash.near_duplicates(make_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_long_text_is_hashed_in_parts(spark, monkeypatch):
+    texts = random_texts(30, 12) + ["", "one"]
+    data = "".join(texts).encode()
+    offsets = np.cumsum([0] + [len(t.encode()) for t in texts])
+    monkeypatch.setattr(simhash, "HASHED_SHINGLES", 7)
+    assert simhash._fingerprints(np.frombuffer(data, np.uint8), offsets, 3).tolist() == [brute_fingerprint(t) for t in texts]
+
+
+def test_one_row_of_each_group_stays(spark):
+    copy, other = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(50))
+    rows = [(4, copy), (4, copy), (4, other), (2, copy), (None, other), (None, None), (7, "a third text of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(str(r["text"])[:3] for r in kept.collect()) == ["Non", "a t", "v0 ", "w0 "]
+
+
 # quality
 
 
@@ -310,6 +345,16 @@ def test_archives_round_trip(spark):
             len(html.encode()), "revisit" if repeat else "response", first[html] if repeat else None, warc.digest(html.encode()))
 
 
+def test_archives_keep_pages_without_or_with_repeated_ids(spark):
+    pages = [(3, "u", "same"), (7, "u", "same"), (7, "u", "own"), (7, "u", "own"), (None, "u", "same"), (None, None, None)]
+    folder = f"file://{tempfile.mkdtemp(prefix='carelake-warc-')}/out"
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, shard_pages=1)
+    found = sorted(((r["page_id"] or 0, r["payload_bytes"], r["record_type"], r["refers_to"] or 0)
+                    for r in warc.read_archives(spark, folder).collect()))
+    assert found == [(0, 0, "response", 0), (0, 4, "response", 0), (3, 4, "response", 0), (7, 3, "response", 0),
+                     (7, 3, "response", 0), (7, 4, "revisit", 3)]
+
+
 def test_damaged_records_are_found():
     data = warc.record(1, "http://a/", b"payload", 7, warc.digest(b"payload"), None)
     with pytest.raises(ValueError):
@@ -349,8 +394,8 @@ def test_neighbours_of_odd_vectors(spark):
     points = [rng.normal(size=8).astype(np.float32).tolist() for _ in range(700)]
     points[10:60] = [points[0]] * 50
     points += [None, [0.0] * 8, [1.0, None] + [0.0] * 6, [float("nan")] * 8, [float("inf")] + [0.0] * 7, [1.0, 2.0]]
-    table = spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<float>")
-    rows = neighbours.nearest(table, table.where("vec_id % 100 = 0 or vec_id > 699")).orderBy("query_id", "rank").collect()
+    table = spark.createDataFrame(list(enumerate(points)) + [(None, points[0])], "vec_id long, embedding array<float>")
+    rows = neighbours.nearest(table, table.where("vec_id % 100 = 0 or vec_id > 699 or vec_id is null")).orderBy("query_id", "rank").collect()
     matrix, hits = np.array(points[:700], dtype=float), 0
     for q in range(0, 700, 100):
         far = np.sqrt(((matrix - matrix[q]) ** 2).sum(axis=1))
