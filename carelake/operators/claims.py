@@ -237,6 +237,48 @@ def claim_landing_lag_job(spark: SparkSession, root: str) -> DataFrame:
     return claim_landing_lag(raw.claim_raw(spark, root))
 
 
+VALUATION_MONTH = "2025-06"
+
+
+def claims_completion_forecast(lines: DataFrame, valuation: str = VALUATION_MONTH) -> DataFrame:
+    """Final cost of each service month, estimated from what was paid by the ``valuation`` month.
+
+    Claims keep landing for months. For each delay, the months old enough to show it tell by
+    which factor payments still grow from one month of delay to the next; a younger month is
+    multiplied by the factors that it has yet to see. Lines are first summed per service month
+    and delay, so all later steps work on a table the size of the calendar. ``lines`` need
+    ``delivered_at``.
+    """
+    c = F.col
+    at = F.to_date(F.lit(f"{valuation}-01"))
+    months = lambda a, b: (F.year(a) - F.year(b)) * 12 + F.month(a) - F.month(b)
+    month, landed = F.trunc("claim_start_date", "month"), utc_date("delivered_at")
+    cells = (lines.where(c("claim_payment_amount").isNotNull() & (month <= at))
+             .groupBy(month.alias("month"), F.greatest(months(landed, month), F.lit(0)).alias("delay"),
+                      F.coalesce(months(landed, at) <= 0, F.lit(False)).alias("in_time"))
+             .agg(F.sum("claim_payment_amount").alias("paid")))
+    cells = write_table(cells, job_table(lines.sparkSession, "paid_by_delay"))
+    totals = cells.groupBy("month").agg(F.sum("paid").cast("decimal(20,2)").alias("landed_total")).withColumn("age", months(at, c("month")))
+    in_time = cells.where("in_time").select("month", "delay", "paid")
+    w = Window.partitionBy("month").orderBy("delay")
+    paid = (totals.select("month", "age", F.explode(F.sequence(F.lit(0), "age")).alias("delay")).join(in_time, ["month", "delay"], "left")
+            .withColumn("paid", F.coalesce(F.sum("paid").over(w), F.lit(0)).cast("decimal(20,2)"))
+            .withColumn("next", F.lead("paid").over(w)))
+    grown, base = F.sum("next").cast("double"), F.sum("paid").cast("double")
+    factors = (paid.where(c("delay") < c("age")).groupBy(c("delay").alias("age"))
+               .agg(F.when(base > 0, grown / base).otherwise(1.0).alias("factor")))
+    # One row per month of delay.
+    growth = factors.select("age", F.product("factor").over(Window.orderBy(F.desc("age"))).alias("growth"))
+    to_date = paid.where(c("delay") == c("age")).select("month", c("paid").alias("paid_to_date"))
+    return totals.join(to_date, "month").join(growth, "age", "left").select(
+        "month", "age", "paid_to_date", (c("paid_to_date").cast("double") * F.coalesce("growth", F.lit(1.0))).alias("expected_total"),
+        "landed_total")
+
+
+def claims_completion_forecast_job(spark: SparkSession, root: str, valuation: str = VALUATION_MONTH) -> DataFrame:
+    return claims_completion_forecast(staging.typed_claim_lines(raw.claim_raw(spark, root)), valuation)
+
+
 def spending_by_type_year(lines: DataFrame) -> DataFrame:
     """Paid, charged and cost-sharing totals per accepted claim type and service year."""
     c = F.col

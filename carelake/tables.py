@@ -17,7 +17,13 @@ MAX_RECORDS_PER_FILE = 1_000_000
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 max_records_per_file: int | None = None) -> DataFrame:
-    """Write ``df`` to ``path``, replacing what was there, and return the written table."""
+    """Write ``df`` to ``path``, replacing what was there, and return the written table.
+
+    With ``partition_by``, rows of one folder are brought together first, so that it gets few
+    files; Spark splits a large folder among tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
