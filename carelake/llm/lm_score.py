@@ -4,127 +4,207 @@ Two bigram models, one of the target documents and one of all documents, share a
 an order and a smoothing. The score of a text is its mean loss per word under the target model
 minus that under the background model: the lower, the closer the text is to the target.
 
-Words and word pairs are counted over all documents in slots that their hashes choose, so the
-models have a fixed size however many documents there are.
+Every distinct word and word pair is counted under its 64-bit hash. The texts are dealt into
+blocks. Each block asks for the counts of its own words and pairs, which are added up in ranges
+of hashes, so no task holds a whole model, however large the corpus.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.llm.textarrays import folded_words, map_texts, scramble, span_hashes, sums, text_chunks
+from carelake.llm.textarrays import folded_words, scramble, span_hashes, sums, text_chunks
+from carelake.session import work_dir
+from carelake.tables import write_table
+
+# Text of a block, at most, unless it is one longer text; each row counts as some bytes more.
+BLOCK_BYTES = 4 << 20
+ROW_BYTES = 16
+
+# Text for which there is one range of hashes for words and one for pairs.
+RANGE_BYTES = 8 << 20
 
-# The vocabulary has 2**WORD_BITS slots, and word pairs have 2**PAIR_BITS.
-WORD_BITS = 18
-PAIR_BITS = 20
+# Setting with which Spark drops what a finished write has shuffled, instead of keeping it for reuse.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Weight of the single-word model in a pair's probability, in counts.
 BACKOFF = 5.0
 
 
-@dataclass
-class LanguageModels:
-    """Counts of words and word pairs by slot, for the target (row 0) and the background (row 1)."""
+def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word and of its pair with the word before, whether it has one, and words per text."""
+    parts = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, bool), np.empty(0, np.int64))]
+    for _, data, offsets in text_chunks(texts):
+        folded, starts, ends = folded_words(data, offsets)
+        word = span_hashes(folded, starts, ends)
+        first = np.searchsorted(starts, offsets)
+        pair, follows = np.zeros_like(word), np.ones(len(word), dtype=bool)
+        pair[1:] = scramble(word[:-1] * np.uint64(3) + word[1:])
+        follows[first[:-1][first[:-1] < first[1:]]] = False
+        parts.append((word, pair, follows, np.diff(first)))
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _repeats(text: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
+    """How often each item's place, below ``size``, occurs in its text."""
+    _, item, n = np.unique(text * size + place, return_inverse=True, return_counts=True)
+    return n[item]
 
-    words: np.ndarray
-    pairs: np.ndarray
 
-    def losses(self, model: int, before: np.ndarray, word: np.ndarray, pair: np.ndarray,
-               own: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-        """Negative log-probability of each word after the one before it (slot -1: none).
+def _flags(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(bool)
 
-        ``own`` is what the text itself has added to the counts of the preceding word, the word,
-        the pair and all words; it is taken off, so that no text is expected for its own sake.
-        """
-        words, pairs = self.words[model], self.pairs[model]
-        single = (words[word] - own[1] + 1) / (words.sum(dtype=np.float64) - own[3] + len(words))
-        context = np.where(before >= 0, words[before] - own[0], 0)
-        return -np.log((np.where(before >= 0, pairs[pair] - own[2], 0) + BACKOFF * single) / (context + BACKOFF))
 
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values with all first bytes ahead of all second ones, which compresses well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def _repeats(text: np.ndarray, slots: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """How often each item's slot occurs in its text, among the counted items."""
-    _, place = np.unique((text << PAIR_BITS) + slots, return_inverse=True)
-    return np.bincount(place, weights=counted)[place]
 
+def _unpack(rows: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    parts = [np.frombuffer(x, np.uint8).reshape(8, -1).T.ravel().view(kind) for x in rows.to_pylist()]
+    return np.concatenate([np.empty(0, kind), *parts])
 
-def _slots(data: np.ndarray, offsets: np.ndarray):
-    """Slots of each word's predecessor (-1 at the start of a text), itself and the pair; first words."""
-    folded, starts, ends = folded_words(data, offsets)
-    hashes = span_hashes(folded, starts, ends)
-    first = np.searchsorted(starts, offsets)
-    word = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    before, pair = np.full(len(word), -1), np.zeros(len(word), dtype=np.int64)
-    before[1:] = word[:-1]
-    before[first[:-1][first[:-1] < first[1:]]] = -1
-    pair[1:] = (scramble(hashes[:-1] * np.uint64(3) + hashes[1:]) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-    return before, word, pair, first
 
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Number the rows, and the blocks of neighbouring rows."""
+
+    def deal(batches):
+        block, size, done = TaskContext.get().partitionId() << 32, 0, 0
+        for batch in batches:
+            for row, data, offsets in text_chunks(batch.column("__text"), BLOCK_BYTES):
+                rows = len(offsets) - 1
+                if size and size + len(data) > BLOCK_BYTES:
+                    block, size = block + 1, 0
+                size += len(data) + ROW_BYTES * rows
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(row, rows).columns, pa.array(np.full(rows, block)), pa.array(np.arange(done, done + rows))],
+                    names=[*batch.schema.names, "__block", "__row"])
+                done += rows
+
+    return docs.mapInArrow(deal, T.StructType([*docs.schema.fields, T.StructField("__block", T.LongType()),
+                                               T.StructField("__row", T.LongType())]))
 
-def train(docs: DataFrame, target_col: str, text_col: str = "text") -> LanguageModels:
-    """Count words and pairs of all ``docs``, and apart from that of those with a true ``target_col``.
 
-    Each task sends the slots that it has met, so what is gathered grows with the corpus; the
-    driver receives at most one row per slot.
+def _requests(texts: DataFrame, ranges: int) -> DataFrame:
+    """Distinct words and pairs of each part of a block, in order, with their counts: a row per range of hashes.
+
+    ``range`` is even for words and odd for pairs. A part starts at the row ``start``.
     """
-    size = (1 << WORD_BITS) + (1 << PAIR_BITS)
+    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
+    names = ["range", "__block", "start", "keys", "target", "background"]
 
     def count(batches):
-        total = np.zeros((2, size), dtype=np.int64)
         for batch in batches:
-            target = batch.column("target").to_numpy(zero_copy_only=False).astype(bool)
-            for row, data, offsets in text_chunks(batch.column("text")):
-                before, word, pair, first = _slots(data, offsets)
-                own = np.repeat(target[row:row + len(offsets) - 1], np.diff(first))
-                for k, chosen in enumerate((own, np.ones(len(word), dtype=bool))):
-                    total[k, :1 << WORD_BITS] += np.bincount(word[chosen], minlength=1 << WORD_BITS)
-                    total[k, 1 << WORD_BITS:] += np.bincount(pair[chosen & (before >= 0)], minlength=1 << PAIR_BITS)
-        slots = np.flatnonzero(total[1])
-        for part in np.array_split(slots, 1 + len(slots) // 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[0, part]), pa.array(total[1, part])],
-                                             names=["slot", "target", "background"])
-
-    counts = (docs.select(F.coalesce(F.col(target_col), F.lit(False)).alias("target"), F.col(text_col).cast("string").alias("text"))
-              .mapInArrow(count, "slot int, target long, background long")
-              .groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow())
-    total = np.zeros((2, size), dtype=np.float32)
-    slots = counts["slot"].to_numpy()
-    total[0, slots], total[1, slots] = counts["target"].to_numpy(), counts["background"].to_numpy()
-    return LanguageModels(total[:, :1 << WORD_BITS], total[:, 1 << WORD_BITS:])
-
-
-def score_texts(docs: DataFrame, models: LanguageModels, target_col: str, text_col: str = "text",
-                keep: list[str] | None = None) -> DataFrame:
+            blocks, numbers = batch.column("__block").to_numpy(), batch.column("__row").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+            for a, b in zip(edges[:-1], edges[1:]):
+                word, pair, follows, count = _hashes(batch.column("__text").slice(a, b - a))
+                target, made = np.repeat(_flags(batch.column("__target").slice(a, b - a)), count), []
+                for kind, (keys, own) in enumerate(((word, target), (pair[follows], target[follows]))):
+                    distinct, n = np.unique(keys, return_counts=True)
+                    in_target = np.zeros(len(distinct), dtype=np.int64)
+                    found, times = np.unique(keys[own], return_counts=True)
+                    in_target[np.searchsorted(distinct, found)] = times
+                    cuts = [0, *np.searchsorted(distinct, bounds).tolist(), len(distinct)]
+                    made += [(2 * i + kind, blocks[a], numbers[a], *(_pack(x[lo:hi]) for x in (distinct, in_target, n)))
+                             for i, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])) if lo < hi]
+                for i in range(0, len(made), 16):
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*made[i:i + 16])], names=names)
+
+    return texts.select("__block", "__row", "__target", "__text").mapInArrow(
+        count, "range long, __block long, start long, keys binary, target binary, background binary")
+
+
+def _answers(requests: DataFrame) -> DataFrame:
+    """The requests with counts over all blocks instead of keys; one row of each range has its size and sums."""
+
+    def add(asked: pa.Table) -> pa.Table:
+        lengths = [len(x) // 8 for x in asked["keys"].to_pylist()]
+        distinct, place = np.unique(_unpack(asked["keys"], np.uint64), return_inverse=True)
+        columns, sizes_ = [], [len(distinct)]
+        for name in ("target", "background"):
+            total = np.bincount(place, weights=_unpack(asked[name])).astype(np.int64)
+            columns.append(pa.array([_pack(x) for x in np.split(total[place], np.cumsum(lengths)[:-1])]))
+            sizes_.append(int(total.sum()))
+        sizes = [pa.array([x] + [0] * (len(asked) - 1), pa.int64()) for x in sizes_]
+        return pa.Table.from_arrays([*(asked[c] for c in ("range", "__block", "start")), *columns, *sizes],
+                                    names=["range", "__block", "start", "target", "background", "n", "n_target", "n_background"])
+
+    return requests.groupBy("range").applyInArrow(
+        add, "range long, __block long, start long, target binary, background binary, n long, n_target long, n_background long")
+
+
+def _write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a table whose shuffled data nothing else reads, and let go of that data."""
+    conf = df.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES, None)
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        return write_table(df, work_dir(df.sparkSession, name))
+    finally:
+        conf.unset(DROP_SHUFFLES) if before is None else conf.set(DROP_SHUFFLES, before)
+
+
+def score_texts(docs: DataFrame, target_col: str, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``n_tokens``, ``target_loss``, ``background_loss`` and their difference ``score`` to ``keep`` (default: all).
 
-    ``docs`` are those that the models have counted; each is scored without its own counts.
-    Losses are means per word, in nats. A null text or one without words has 0 tokens and null
-    losses and score. Input columns named like a new one are replaced.
+    The models count all ``docs``, and apart from that those with a true ``target_col``; each text
+    is scored without its own counts, so that none is expected for its own sake. Losses are means
+    per word, in nats. A null text or one without words has 0 tokens and null losses and score.
+    Input columns named like a new one are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(data, offsets, target):
-        models = shared.value
-        before, word, pair, first = _slots(data, offsets)
-        count = np.diff(first)
-        text = np.repeat(np.arange(len(count)), count)
-        words = _repeats(text, word, np.ones(len(word)))
-        previous = np.concatenate([[0.0], words[:-1]])[:len(words)]
-        own = previous, words, _repeats(text, pair, before >= 0), count[text]
-        losses = [models.losses(0, before, word, pair, tuple(x * target[text] for x in own)),
-                  models.losses(1, before, word, pair, own)]
-        in_target, background = (sums(x, first) / np.maximum(count, 1) for x in losses)
-        return [count.astype(np.int64), *(pa.array(x, mask=count == 0) for x in (in_target, background, in_target - background))]
-
     fields = [T.StructField("n_tokens", T.LongType())] + [
         T.StructField(c, T.DoubleType()) for c in ("target_loss", "background_loss", "score")]
-    return map_texts(docs, text_col, docs.columns if keep is None else keep, fields, score, flag=F.col(target_col))
+    names = [f.name for f in fields]
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in names]
+    given = docs.select(*keep, F.coalesce(F.col(target_col), F.lit(False)).cast("boolean").alias("__target"),
+                        F.col(text_col).cast("string").alias("__text"))
+    texts = _write_once(_blocks(given), "text-blocks")
+    text_bytes = texts.agg(F.sum(F.octet_length("__text"))).first()[0] or 0
+    counts = _write_once(_answers(_requests(texts, 1 + text_bytes // RANGE_BYTES)), "word-counts")
+    size = counts.where("range % 2 = 0").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "n_target", "n_background"))).first()
+    vocabulary, totals = size[0], size[1:]
+
+    def losses(texts: pa.Array, flags: np.ndarray, known: pa.Table) -> tuple[np.ndarray, ...]:
+        """Words per text and mean losses under both models."""
+        word, pair, follows, count = _hashes(texts)
+        row = np.repeat(np.arange(len(count)), count)
+        words, word = np.unique(word, return_inverse=True)
+        pairs, pair = np.unique(pair[follows], return_inverse=True)
+        own_word, own_pair = _repeats(row, word, len(words)), _repeats(row[follows], pair, len(pairs))
+        before, first = np.flatnonzero(follows) - 1, np.append(0, np.cumsum(count))
+        of_pairs, result = known["range"].to_numpy() % 2 == 1, []
+        for name, total, own in zip(("target", "background"), totals, (flags[row], np.ones(len(word), dtype=bool))):
+            others = _unpack(known[name].filter(pa.array(~of_pairs)))[word] - own_word * own
+            probability = BACKOFF * (others + 1) / (total - count[row] * own + vocabulary)
+            probability[follows] += _unpack(known[name].filter(pa.array(of_pairs)))[pair] - own_pair * own[follows]
+            context = np.full(len(word), BACKOFF)
+            context[follows] += others[before]
+            result.append(sums(-np.log(probability / context), first) / np.maximum(count, 1))
+        return count, *result
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        block, known = block.sort_by("__row").combine_chunks(), known.sort_by("range")
+        # Rows ahead of the first part, or behind a part, that no part has asked for are without words.
+        starts, asked = np.unique(known["start"].to_numpy()), known["start"].to_numpy()
+        edges = [0, *np.searchsorted(block["__row"].to_numpy(), starts[1:]).tolist(), len(block)]
+        parts = []
+        for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+            part = block.slice(a, b - a).combine_chunks()
+            text = pa.concat_arrays(part["__text"].chunks)
+            parts.append(losses(text, _flags(part["__target"]), known.filter(pa.array(asked == starts[i])) if len(starts) else known))
+        count, in_target, background = (np.concatenate(x) for x in zip(*parts))
+        made = [pa.array(count), *(pa.array(x, mask=count == 0) for x in (in_target, background, in_target - background))]
+        return pa.Table.from_arrays([*(block[c] for c in keep), *made], names=keep + names)
+
+    schema = T.StructType([docs.schema[c] for c in keep] + fields)
+    known = counts.select("range", "__block", "start", "target", "background")
+    return texts.groupBy("__block").cogroup(known.groupBy("__block")).applyInArrow(score, schema)
 
 
 def document_domain_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -132,4 +212,4 @@ def document_domain_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{lake_dir}/documents.parquet")
     good = spark.read.parquet(f"{lake_dir}/labels.parquet").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
     docs = docs.select("doc_id", "text").join(good.hint("shuffle_hash"), "doc_id", "left")
-    return score_texts(docs, train(docs, "good"), "good", keep=["doc_id"])
+    return score_texts(docs, "good", keep=["doc_id"])

@@ -367,7 +367,9 @@ def test_damaged_records_are_found():
 def test_losses_equal_a_plain_model(spark):
     texts = ["a b a b", "b a c", None, "c c c d"]
     docs = make_docs(spark, texts).withColumn("good", F.col("doc_id") <= 2)
-    rows = lm_score.score_texts(docs, lm_score.train(docs, "good"), "good").orderBy("doc_id").collect()
+    rows = lm_score.score_texts(docs, "good").orderBy("doc_id").collect()
+
+    vocabulary = len({w for t in texts if t for w in t.split()})
 
     def loss(i, members):
         others = [texts[k].split() for k in members if k != i and texts[k]]
@@ -375,7 +377,7 @@ def test_losses_equal_a_plain_model(spark):
         pairs = [p for t in others for p in zip(t, t[1:])]
         total, before = 0.0, None
         for w in texts[i].split():
-            single = (words.count(w) + 1) / (len(words) + 2**lm_score.WORD_BITS)
+            single = (words.count(w) + 1) / (len(words) + vocabulary)
             total -= math.log((pairs.count((before, w)) + 5 * single) / ((words.count(before) if before else 0) + 5))
             before = w
         return total / len(texts[i].split())
@@ -386,6 +388,23 @@ def test_losses_equal_a_plain_model(spark):
     assert (rows[2]["n_tokens"], rows[2]["score"]) == (0, None)
 
 
+@pytest.mark.parametrize("block_bytes", [2_000_000, 8 << 20])
+def test_rare_words_keep_their_own_counts(spark, monkeypatch, block_bytes):
+    """With more words and pairs than any small table has room for, what no other text holds counts as unseen."""
+    monkeypatch.setattr(lm_score, "BLOCK_BYTES", block_bytes)
+    texts = [" ".join(f"w{i}x{k}" for k in range(30_000)) for i in range(30)] + ["new words only", "seen twice", "seen twice"]
+    docs = make_docs(spark, texts).coalesce(2).withColumn("good", F.col("doc_id") % 2 == 0)
+    rows = lm_score.score_texts(docs, "good", keep=["doc_id"]).orderBy("doc_id").collect()
+    vocabulary = 30 * 30_000 + 5
+    unseen = math.log(vocabulary + 29 * 30_000 + 4 + 3)
+    assert len(rows) == len(texts) and all(r["target_loss"] > 0 and r["background_loss"] > 0 for r in rows)
+    assert math.isclose(rows[30]["background_loss"], math.log(vocabulary + 30 * 30_000 + 4), rel_tol=1e-9)
+    assert all(math.isclose(r["background_loss"], unseen, rel_tol=1e-9) for r in rows[:30])
+    single = 2 / (vocabulary + 30 * 30_000 + 5)
+    seen = -(math.log(single) + math.log((1 + 5 * single) / 6)) / 2
+    assert all(math.isclose(r["background_loss"], seen, rel_tol=1e-9) for r in rows[31:])
+
+
 # neighbours
 
 
