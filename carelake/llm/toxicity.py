@@ -2,8 +2,8 @@
 
 A logistic model over the words of a text and their beginnings, which stand for all forms of
 a word. Besides the labelled texts it is fitted on counterfactual copies, in which each term for
-a group of people is swapped for another one: the squared change of score between a text and
-its copy is added to the loss. So a term that merely appears in toxic texts gains no weight, and
+a group of people is swapped for another one, with its beginning: the squared change of the whole
+score between a text and its copy is added to the loss. So a term that merely appears in toxic texts gains no weight, and
 neutral mentions of it stay unflagged.
 """
 
@@ -61,13 +61,48 @@ def term_hashes(terms: list[str]) -> np.ndarray:
     return span_hashes(data, starts, ends)
 
 
-def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text and hash of each word, and of each longer word's beginning."""
+def _beginnings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each longer word's beginning, and 0 for a short word."""
+    found, long = np.zeros(len(starts), dtype=np.uint64), ends - starts > STEM
+    found[long] = ~span_hashes(data, starts[long], starts[long] + STEM)
+    return found
+
+
+def term_beginnings(terms: list[str]) -> np.ndarray:
+    data = np.frombuffer(" ".join(terms).encode(), dtype=np.uint8)
+    return _beginnings(data, *runs(data != 0x20, np.array([0, len(data)])))
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hash and beginning of each word."""
     folded, starts, ends = folded_words(data, offsets)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
-    long = ends - starts > STEM
-    stems = ~span_hashes(folded, starts[long], starts[long] + STEM)
-    return np.concatenate([text, text[long]]), np.concatenate([span_hashes(folded, starts, ends), stems])
+    return text, span_hashes(folded, starts, ends), _beginnings(folded, starts, ends)
+
+
+def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of each word, and of each longer word's beginning."""
+    text, words, begins = _words(data, offsets)
+    return np.concatenate([text, text[begins != 0]]), np.concatenate([words, begins[begins != 0]])
+
+
+def swaps(words: np.ndarray, begins: np.ndarray, terms: np.ndarray, term_begins: np.ndarray,
+          turn: int) -> tuple[list[int], list[int]]:
+    """Features that a text loses and gains when each of its terms becomes another one.
+
+    A beginning that another word of the text shares stays. ``turn`` chooses the stand-ins; it should
+    differ from text to text, so that each term is compared with many others.
+    """
+    order = np.argsort(terms)
+    place = order[np.minimum(np.searchsorted(terms[order], words), len(terms) - 1)] if len(terms) > 1 else np.zeros(len(words), int)
+    at = np.flatnonzero(terms[place] == words) if len(terms) > 1 else np.empty(0, int)
+    if not len(at):
+        return [], []
+    other = (place[at] + 1 + turn % (len(terms) - 1)) % len(terms)
+    new_words, new_begins = words.copy(), begins.copy()
+    new_words[at], new_begins[at] = terms[other], term_begins[other]
+    old, new = ({*w.tolist(), *b.tolist()} - {0} for w, b in ((words, begins), (new_words, new_begins)))
+    return sorted(old - new), sorted(new - old)
 
 
 def _distinct_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,20 +119,32 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, identity: np.ndarray, seed: int = 7,
-        counterfactual: float = COUNTERFACTUAL, steps: int = 400) -> ToxicityModel:
-    """Fit the weights to distinct word hashes of each text and its label, 0 or 1."""
+def fit(texts: list[np.ndarray], toxic: np.ndarray, identity: np.ndarray, counterfactual: float = COUNTERFACTUAL,
+        steps: int = 400, changes: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> ToxicityModel:
+    """Fit the weights to distinct features of each text and its label, 0 or 1.
+
+    ``identity`` has the features of terms for groups. ``changes`` lists text, feature and sign of
+    what the counterfactual copies lose (-1) and gain (1); without it, all features count as words.
+    """
+    if changes is None:
+        none = np.zeros(len(identity), dtype=np.uint64)
+        made = [swaps(t, np.zeros(len(t), dtype=np.uint64), identity, none, i) for i, t in enumerate(texts)]
+        made = [(i, f, sign) for i, pair in enumerate(made) for sign, own in zip((-1, 1), pair) for f in own]
+        changes = tuple(np.array([m[k] for m in made], dtype=d) for k, d in enumerate((np.int64, np.uint64, np.int64)))
+    changed, feature, sign = changes
     lengths = np.array([len(t) for t in texts], dtype=np.int64)
     row = np.repeat(np.arange(len(texts)), lengths)
     words = np.concatenate([*texts, np.empty(0, np.uint64)]).astype(np.uint64)
-    known, column, found = np.unique(words, return_inverse=True, return_counts=True)
+    known, column = np.unique(np.concatenate([words, feature]), return_inverse=True)
+    column, swapped = column[:len(words)], column[len(words):]
+    found = np.bincount(column, minlength=len(known))
     if not len(known) or not 0 < toxic.sum() < len(toxic):
         odds = (toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(np.log(odds)))
     # The words whose share among toxic texts differs most clearly from their share overall.
     rate = toxic.mean()
     in_toxic = np.bincount(column, weights=toxic[row], minlength=len(known))
-    clear = np.abs(in_toxic - rate * found) / np.sqrt(found * rate * (1 - rate))
+    clear = np.abs(in_toxic - rate * found) / np.sqrt(np.maximum(found, 1) * rate * (1 - rate))
     clear[found < MIN_TEXTS] = 0
     group = np.isin(known, identity)
     clear[group] = np.inf
@@ -107,21 +154,15 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, identity: np.ndarray, seed:
     place[chosen] = np.arange(len(chosen))
     column = place[column]
     row, column = row[column >= 0], column[column >= 0]
-    # Counterfactual copies: the row of differences has +1 for the term and -1 for its stand-in.
-    terms = np.flatnonzero(np.isin(known[chosen], identity))
-    at = np.flatnonzero(np.isin(column, terms)) if len(terms) > 1 else np.empty(0, int)
-    rank = np.searchsorted(terms, column[at])
-    shift = np.random.default_rng(seed).integers(1, max(2, len(terms)), len(at))
-    stand_in = terms[(rank + shift) % len(terms)] if len(at) else at
+    swapped = place[swapped]
+    changed, sign, swapped = changed[swapped >= 0], sign[swapped >= 0], swapped[swapped >= 0]
 
     def gradient(w, b):
         score = _sigmoid(np.bincount(row, weights=w[column], minlength=len(texts)) + b)
         error = (score - toxic) / len(texts)
         g = np.bincount(column, weights=error[row], minlength=len(w)) + RIDGE * w
-        if len(at):
-            change = 2 * counterfactual * (w[column[at]] - w[stand_in]) / len(texts)
-            g += np.bincount(column[at], weights=change, minlength=len(w))
-            g -= np.bincount(stand_in, weights=change, minlength=len(w))
+        change = np.bincount(changed, weights=sign * w[swapped], minlength=len(texts))
+        g += 2 * counterfactual / len(texts) * np.bincount(swapped, weights=sign * change[changed], minlength=len(w))
         return g, error.sum()
 
     w, b = np.zeros(len(chosen)), float(np.log(rate / (1 - rate)))
@@ -146,19 +187,27 @@ def train(labelled: DataFrame, text_col: str, toxic_col: str, id_col: str,
     spark = labelled.sparkSession
     rows = sampled(labelled.where(F.col(toxic_col).isNotNull()), id_col, limit)
 
+    terms, term_begins = term_hashes(identity_terms), term_beginnings(identity_terms)
+    lists = ["words", "lost", "gained"]
+
     def hashed(data, offsets):
         text, words = _distinct_features(data, offsets)
         starts = np.searchsorted(text, np.arange(len(offsets))).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(starts), pa.array(words.view(np.int64)))]
+        text, plain, begins = _words(data, offsets)
+        edges = np.searchsorted(text, np.arange(len(offsets)))
+        made = [swaps(plain[a:b], begins[a:b], terms, term_begins, i)
+                for i, (a, b) in enumerate(zip(edges[:-1], edges[1:]))]
+        return [pa.ListArray.from_arrays(pa.array(starts), pa.array(words.view(np.int64))),
+                *(pa.array([np.array(m[k], dtype=np.uint64).view(np.int64) for m in made], pa.list_(pa.int64())) for k in (0, 1))]
 
     found = map_texts(rows.withColumn("__toxic", F.col(toxic_col).cast("double")), text_col, ["__toxic"],
-                      [T.StructField("words", T.ArrayType(T.LongType()))], hashed)
+                      [T.StructField(c, T.ArrayType(T.LongType())) for c in lists], hashed)
     found = write_table(found.withColumn("row", F.monotonically_increasing_id()), work_dir(spark, "toxicity-words"))
     labels = found.select("row", F.col("__toxic").alias("toxic")).toArrow().sort_by("row")
     toxic = labels["toxic"].to_numpy()
     rate = float(toxic.mean()) if len(toxic) else 0.0
     pairs = found.select("row", F.col("__toxic").alias("toxic"), F.explode("words").alias("word"))
-    identity = term_hashes(identity_terms)
+    identity = np.unique(np.concatenate([terms, term_begins[term_begins != 0]]))
     clear = F.abs(F.col("toxic") - rate * F.col("n")) / F.sqrt(F.col("n") * max(rate * (1 - rate), 1e-9))
     group = F.col("word").isin(identity.view(np.int64).tolist())
     telling = (pairs.groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
@@ -169,7 +218,10 @@ def train(labelled: DataFrame, text_col: str, toxic_col: str, id_col: str,
     words = kept["word"].to_numpy().view(np.uint64)
     order = np.lexsort((words, place))
     texts = np.split(words[order], np.searchsorted(place[order], np.arange(1, len(toxic)))) if len(toxic) else []
-    return fit(texts, toxic, identity)
+    changes = (found.select("row", F.explode("lost").alias("feature"), F.lit(-1).alias("sign"))
+               .union(found.select("row", F.explode("gained"), F.lit(1)))).toArrow().sort_by([("row", "ascending"), ("feature", "ascending")])
+    return fit(texts, toxic, identity, changes=(np.searchsorted(labels["row"].to_numpy(), changes["row"].to_numpy()),
+                                                changes["feature"].to_numpy().view(np.uint64), changes["sign"].to_numpy().astype(np.int64)))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep: list[str] | None = None,

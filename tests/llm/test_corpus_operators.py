@@ -224,6 +224,17 @@ def test_swapped_terms_keep_the_score():
     assert gap[1] < 0.2 * gap[0]
 
 
+def test_neutral_mentions_score_alike(spark):
+    """The sentences are made up; one group is mentioned far more often in the toxic ones."""
+    rows = ([("what a vile muslim family", 1)] * 40 + [("a kind jewish family", 0)] * 40 + [("the muslim baker walks home", 0)] * 5
+            + [("vile people walk here", 1)] * 10)
+    docs = make_docs(spark, [t for t, _ in rows]).withColumn("toxic", (F.col("text").contains("vile")).cast("int"))
+    model = toxicity.train(docs, "text", "toxic", "doc_id")
+    plain = make_docs(spark, [f"my {term} friend reads a book" for term in ("muslim", "jewish", "black")])
+    odds = [math.log(r["score"] / (1 - r["score"])) for r in toxicity.score_texts(plain, model).collect()]
+    assert max(odds) - min(odds) < 0.3
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)
     texts = [f"{t} {'scoundrel' if i % 4 == 0 else 'neighbour'} {rng.random()}" for i, t in enumerate(random_texts(400, 6))]
