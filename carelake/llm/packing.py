@@ -260,12 +260,12 @@ def pack(pieces: DataFrame, order_by: list[str], room: int = SEQUENCE_TOKENS) ->
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pieces of all texts with their places; repeated rows are packed as often as they occur."""
-    pieces = write_table(token_pieces(docs, tokenizer_dir, text_col, [id_col], with_ids=False),
+    """Pieces of all texts with their token ids and places; repeated rows are packed as often as they occur."""
+    pieces = write_table(token_pieces(docs, tokenizer_dir, text_col, [id_col]),
                          work_dir(docs.sparkSession, "token-pieces"))
     return pack(pieces, [id_col, "piece", "ids_crc32"])
 
 
 def document_packing(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Place of every piece of every document, with the tokenizer in the folder ``TOKENIZER_DIR`` names."""
-    return packed_documents(spark.read.parquet(f"{lake_dir}/documents.parquet"), os.environ["TOKENIZER_DIR"])
+    """Place and checksum of every piece of every document, with the tokenizer in the folder ``TOKENIZER_DIR`` names."""
+    return packed_documents(spark.read.parquet(f"{lake_dir}/documents.parquet"), os.environ["TOKENIZER_DIR"]).drop("ids")

@@ -57,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
+    """Place every piece of every document, with its token ids, in a training sequence."""
     return packing.packed_documents(docs, os.environ["TOKENIZER_DIR"])
 
 

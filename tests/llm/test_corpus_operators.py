@@ -130,6 +130,14 @@ def test_packed_tokens_give_back_the_texts(spark):
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_packed_documents_hold_their_tokens(spark):
+    texts = ["two short words", None, "word " * 3000]
+    rows = corpus_pipeline.pack_sequences(spark, make_docs(spark, texts), "").orderBy("doc_id", "piece").collect()
+    for i, text in enumerate(texts):
+        ids = [t for r in rows if r["doc_id"] == i + 1 for t in r["ids"]]
+        assert ids == [*packing.token_ids(text or "", os.environ["TOKENIZER_DIR"]).tolist(), packing.END_TOKEN]
+
+
 def test_very_long_runs_are_tokenized(spark):
     docs = make_docs(spark, [" " * 1_500_000 + "end", "ab" * 300_000])
     pieces = packing.token_pieces(docs, os.environ["TOKENIZER_DIR"], with_ids=False)
