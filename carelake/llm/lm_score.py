@@ -1,12 +1,15 @@
 """Score documents by how much more a target domain expects them than the corpus at large.
 
-Two bigram models, one of the target documents and one of all documents, share a vocabulary,
-an order and a smoothing. The score of a text is its mean loss per word under the target model
-minus that under the background model: the lower, the closer the text is to the target.
-
-Every distinct word and word pair is counted under its 64-bit hash. The texts are dealt into
-blocks. Each block asks for the counts of its own words and pairs, which are added up in ranges
-of hashes, so no task holds a whole model, however large the corpus.
+Two models predict each byte of a text from the four before it: one is counted on the target
+documents, the other on as much text drawn from all documents. As both share the vocabulary of
+256 bytes, no word is unknown to either, and one that neither has met costs about the same in both. The
+score of a text is its mean loss per byte under the target model minus that under the
+background model: the lower, the closer the text is to the target.
+
+Texts are dealt into two halves by their content, and those of one half are scored with models of
+the other, so that no text is expected for its own sake. Sequences of five bytes are counted in
+blocks of texts and added up by a grouped sum; a join returns the losses that each block needs. So
+no task holds a whole model, however large the corpus.
 """
 
 from __future__ import annotations
@@ -14,197 +17,193 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.llm.textarrays import folded_words, scramble, span_hashes, sums, text_chunks
+from carelake.llm.textarrays import sums, text_chunks
 from carelake.session import work_dir
 from carelake.tables import write_table
 
-# Text of a block, at most, unless it is one longer text; each row counts as some bytes more.
-BLOCK_BYTES = 4 << 20
-ROW_BYTES = 16
-
-# Text for which there is one range of hashes for words and one for pairs.
-RANGE_BYTES = 8 << 20
+# Text of a block, about, unless it is one longer text, and of a chunk that is worked on at a time.
+BLOCK_BYTES = 16 << 20
+CHUNK_BYTES = 1 << 20
 
-# Setting with which Spark drops what a finished write has shuffled, instead of keeping it for reuse.
-DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Bytes of a counted sequence, and of those at its end that a shorter model predicts from.
+ORDER = 5
+SHORT = 3
 
-# Weight of the single-word model in a pair's probability, in counts.
+# Weight of the shorter model's prediction, in counts.
 BACKOFF = 5.0
 
+LOWER_CASE = np.arange(256, dtype=np.uint64)
+LOWER_CASE[ord("A"):ord("Z") + 1] += 32
 
-def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each word and of its pair with the word before, whether it has one, and words per text."""
-    parts = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, bool), np.empty(0, np.int64))]
-    for _, data, offsets in text_chunks(texts):
-        folded, starts, ends = folded_words(data, offsets)
-        word = span_hashes(folded, starts, ends)
-        first = np.searchsorted(starts, offsets)
-        pair, follows = np.zeros_like(word), np.ones(len(word), dtype=bool)
-        pair[1:] = scramble(word[:-1] * np.uint64(3) + word[1:])
-        follows[first[:-1][first[:-1] < first[1:]]] = False
-        parts.append((word, pair, follows, np.diff(first)))
-    return tuple(np.concatenate(x) for x in zip(*parts))
+HALVES = ("0", "1")
+MODELS = ("target", "background")
+COUNTS = [model + half for model in MODELS for half in HALVES]
 
 
-def _repeats(text: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
-    """How often each item's place, below ``size``, occurs in its text."""
-    _, item, n = np.unique(text * size + place, return_inverse=True, return_counts=True)
-    return n[item]
+def byte_sequences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte the ``ORDER`` bytes up to it as one number; zeros stand ahead of a text."""
+    lower, result = LOWER_CASE[data], np.zeros(len(data), dtype=np.uint64)
+    starts = offsets[:-1]
+    for back in range(ORDER - 1, -1, -1):
+        shifted = np.zeros_like(lower)
+        shifted[back:] = lower[:max(len(lower) - back, 0)]
+        for i in range(back):
+            # Bytes that would come from the text before.
+            shifted[np.minimum(starts + i, offsets[1:] - 1)[offsets[1:] - starts > i]] = 0
+        result = result << np.uint64(8) | shifted
+    return result.view(np.int64)
 
 
 def _flags(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False).astype(bool)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """64-bit values with all first bytes ahead of all second ones, which compresses well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(rows: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
-    parts = [np.frombuffer(x, np.uint8).reshape(8, -1).T.ravel().view(kind) for x in rows.to_pylist()]
-    return np.concatenate([np.empty(0, kind), *parts])
-
-
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Number the rows, and the blocks of neighbouring rows."""
+    """Number the blocks of neighbouring rows."""
 
     def deal(batches):
-        block, size, done = TaskContext.get().partitionId() << 32, 0, 0
+        block, size = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for row, data, offsets in text_chunks(batch.column("__text"), BLOCK_BYTES):
-                rows = len(offsets) - 1
+            for row, data, offsets in text_chunks(batch.column("__text"), CHUNK_BYTES):
                 if size and size + len(data) > BLOCK_BYTES:
                     block, size = block + 1, 0
-                size += len(data) + ROW_BYTES * rows
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(row, rows).columns, pa.array(np.full(rows, block)), pa.array(np.arange(done, done + rows))],
-                    names=[*batch.schema.names, "__block", "__row"])
-                done += rows
+                size += len(data)
+                rows = len(offsets) - 1
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, rows).columns, pa.array(np.full(rows, block))],
+                                                 names=[*batch.schema.names, "__block"])
 
-    return docs.mapInArrow(deal, T.StructType([*docs.schema.fields, T.StructField("__block", T.LongType()),
-                                               T.StructField("__row", T.LongType())]))
+    return docs.mapInArrow(deal, T.StructType([*docs.schema.fields, T.StructField("__block", T.LongType())]))
 
 
-def _requests(texts: DataFrame, ranges: int) -> DataFrame:
-    """Distinct words and pairs of each part of a block, in order, with their counts: a row per range of hashes.
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all parts, in order, with the sums of their rows of counts."""
+    keys, counts = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
+    return keys[first], np.add.reduceat(counts[order], first, axis=0) if len(first) else counts
 
-    ``range`` is even for words and odd for pairs. A part starts at the row ``start``.
-    """
-    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
-    names = ["range", "__block", "start", "keys", "target", "background"]
+
+def _sequence_counts(texts: DataFrame) -> DataFrame:
+    """Distinct sequences of each block, with their counts per model and half."""
+
+    def rows(block: int, parts: list):
+        keys, counts = _merged(parts)
+        for a in range(0, len(keys), 1 << 16):
+            part = slice(a, a + (1 << 16))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(keys[part]), block)), pa.array(keys[part]), *(pa.array(x) for x in counts[part].T)],
+                names=["__block", "key", *COUNTS])
 
     def count(batches):
+        block, parts = None, []
         for batch in batches:
-            blocks, numbers = batch.column("__block").to_numpy(), batch.column("__row").to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+            numbers = batch.column("__block").to_numpy()
+            half, *flags = (_flags(batch.column(c)) for c in ("__half", "__target", "__background"))
+            weights = np.stack([flag & (half == bool(int(h))) for flag in flags for h in HALVES], axis=1)
+            edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
             for a, b in zip(edges[:-1], edges[1:]):
-                word, pair, follows, count = _hashes(batch.column("__text").slice(a, b - a))
-                target, made = np.repeat(_flags(batch.column("__target").slice(a, b - a)), count), []
-                for kind, (keys, own) in enumerate(((word, target), (pair[follows], target[follows]))):
-                    distinct, n = np.unique(keys, return_counts=True)
-                    in_target = np.zeros(len(distinct), dtype=np.int64)
-                    found, times = np.unique(keys[own], return_counts=True)
-                    in_target[np.searchsorted(distinct, found)] = times
-                    cuts = [0, *np.searchsorted(distinct, bounds).tolist(), len(distinct)]
-                    made += [(2 * i + kind, blocks[a], numbers[a], *(_pack(x[lo:hi]) for x in (distinct, in_target, n)))
-                             for i, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])) if lo < hi]
-                for i in range(0, len(made), 16):
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*made[i:i + 16])], names=names)
-
-    return texts.select("__block", "__row", "__target", "__text").mapInArrow(
-        count, "range long, __block long, start long, keys binary, target binary, background binary")
-
-
-def _answers(requests: DataFrame) -> DataFrame:
-    """The requests with counts over all blocks instead of keys; one row of each range has its size and sums."""
-
-    def add(asked: pa.Table) -> pa.Table:
-        lengths = [len(x) // 8 for x in asked["keys"].to_pylist()]
-        distinct, place = np.unique(_unpack(asked["keys"], np.uint64), return_inverse=True)
-        columns, sizes_ = [], [len(distinct)]
-        for name in ("target", "background"):
-            total = np.bincount(place, weights=_unpack(asked[name])).astype(np.int64)
-            columns.append(pa.array([_pack(x) for x in np.split(total[place], np.cumsum(lengths)[:-1])]))
-            sizes_.append(int(total.sum()))
-        sizes = [pa.array([x] + [0] * (len(asked) - 1), pa.int64()) for x in sizes_]
-        return pa.Table.from_arrays([*(asked[c] for c in ("range", "__block", "start")), *columns, *sizes],
-                                    names=["range", "__block", "start", "target", "background", "n", "n_target", "n_background"])
-
-    return requests.groupBy("range").applyInArrow(
-        add, "range long, __block long, start long, target binary, background binary, n long, n_target long, n_background long")
-
-
-def _write_once(df: DataFrame, name: str) -> DataFrame:
-    """Write a table whose shuffled data nothing else reads, and let go of that data."""
-    conf = df.sparkSession.conf
-    before = conf.get(DROP_SHUFFLES, None)
-    conf.set(DROP_SHUFFLES, "true")
-    try:
-        return write_table(df, work_dir(df.sparkSession, name))
-    finally:
-        conf.unset(DROP_SHUFFLES) if before is None else conf.set(DROP_SHUFFLES, before)
-
-
-def score_texts(docs: DataFrame, target_col: str, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+                if a == b:
+                    continue
+                if numbers[a] != block:
+                    if parts:
+                        yield from rows(block, parts)
+                    block, parts = numbers[a], []
+                for row, data, offsets in text_chunks(batch.column("__text").slice(a, b - a), CHUNK_BYTES):
+                    keys = byte_sequences(data, offsets)
+                    # Texts count in one of a few ways, and each way is counted apart.
+                    ways = weights[a + row:a + row + len(offsets) - 1]
+                    way = np.repeat(ways @ (1 << np.arange(len(COUNTS))), np.diff(offsets))
+                    for code in np.unique(way).tolist():
+                        distinct, times = np.unique(keys[way == code], return_counts=True)
+                        parts.append((distinct, times[:, None] * (code >> np.arange(len(COUNTS)) & 1)))
+                if len(parts) > 16:
+                    parts = [_merged(parts)]
+        if parts:
+            yield from rows(block, parts)
+
+    schema = ", ".join(["__block long", "key long", *(f"{c} long" for c in COUNTS)])
+    return texts.select("__block", "__half", "__target", "__background", "__text").mapInArrow(count, schema)
+
+
+def _losses(counts: DataFrame) -> DataFrame:
+    """Loss of the last byte of each sequence under the models of each half."""
+    whole = write_table(counts.groupBy("key").agg(*(F.sum(c).alias(c) for c in COUNTS)), work_dir(counts.sparkSession, "sequence-counts"))
+    total = whole.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS)).first()
+
+    def summed(rows: DataFrame, key: Column, name: str, source: str = "") -> DataFrame:
+        return rows.groupBy(key.alias(name)).agg(*(F.sum(c + source).alias(f"{c}_{name}") for c in COUNTS))
+
+    short = F.col("key").bitwiseAND((1 << 8 * SHORT) - 1)
+    ends = summed(whole, short, "end")
+    before_end = summed(ends, F.shiftright("end", 8), "before_end", "_end")
+    joined = (whole.withColumn("end", short).withColumn("before", F.shiftright("key", 8)).withColumn("before_end", F.shiftright("end", 8))
+              .join(summed(whole, F.shiftright("key", 8), "before"), "before").join(ends, "end").join(before_end, "before_end"))
+
+    def loss(model: str, half: str) -> Column:
+        name = model + half
+        # The sample is about as large as the target; what is left of a difference is evened out here.
+        even = total["target" + half] / total[name] if total[name] else 1.0
+        seen, before, end, before_end = (F.col(name + x) * even for x in ("", "_before", "_end", "_before_end"))
+        shorter = (end + BACKOFF / 256) / (before_end + BACKOFF)
+        return (-F.log((seen + BACKOFF * shorter) / (before + BACKOFF))).cast("float").alias(name)
+
+    return joined.select("key", *(loss(model, half) for model in MODELS for half in HALVES))
+
+
+def score_texts(docs: DataFrame, target_col: str, text_col: str = "text", id_col: str = "doc_id",
+                keep: list[str] | None = None) -> DataFrame:
     """Add ``n_tokens``, ``target_loss``, ``background_loss`` and their difference ``score`` to ``keep`` (default: all).
 
-    The models count all ``docs``, and apart from that those with a true ``target_col``; each text
-    is scored without its own counts, so that none is expected for its own sake. Losses are means
-    per word, in nats. A null text or one without words has 0 tokens and null losses and score.
-    Input columns named like a new one are replaced.
+    Tokens are the bytes of the text in UTF-8, A to Z in lower case. The target model counts the texts with a
+    true ``target_col``, the background model a sample of all texts, drawn by ``id_col``, with about as many
+    bytes. Losses are means per byte, in nats. A null or empty text has 0 tokens and null losses and
+    score. Without any target text, all scores are 0. Repeated rows all count. Input columns
+    named like a new one are replaced.
     """
+    spark = docs.sparkSession
     fields = [T.StructField("n_tokens", T.LongType())] + [
         T.StructField(c, T.DoubleType()) for c in ("target_loss", "background_loss", "score")]
     names = [f.name for f in fields]
     keep = [c for c in (docs.columns if keep is None else keep) if c not in names]
+    text = F.col(text_col).cast("string")
     given = docs.select(*keep, F.coalesce(F.col(target_col), F.lit(False)).cast("boolean").alias("__target"),
-                        F.col(text_col).cast("string").alias("__text"))
-    texts = _write_once(_blocks(given), "text-blocks")
-    text_bytes = texts.agg(F.sum(F.octet_length("__text"))).first()[0] or 0
-    counts = _write_once(_answers(_requests(texts, 1 + text_bytes // RANGE_BYTES)), "word-counts")
-    size = counts.where("range % 2 = 0").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "n_target", "n_background"))).first()
-    vocabulary, totals = size[0], size[1:]
-
-    def losses(texts: pa.Array, flags: np.ndarray, known: pa.Table) -> tuple[np.ndarray, ...]:
-        """Words per text and mean losses under both models."""
-        word, pair, follows, count = _hashes(texts)
-        row = np.repeat(np.arange(len(count)), count)
-        words, word = np.unique(word, return_inverse=True)
-        pairs, pair = np.unique(pair[follows], return_inverse=True)
-        own_word, own_pair = _repeats(row, word, len(words)), _repeats(row[follows], pair, len(pairs))
-        before, first = np.flatnonzero(follows) - 1, np.append(0, np.cumsum(count))
-        of_pairs, result = known["range"].to_numpy() % 2 == 1, []
-        for name, total, own in zip(("target", "background"), totals, (flags[row], np.ones(len(word), dtype=bool))):
-            others = _unpack(known[name].filter(pa.array(~of_pairs)))[word] - own_word * own
-            probability = BACKOFF * (others + 1) / (total - count[row] * own + vocabulary)
-            probability[follows] += _unpack(known[name].filter(pa.array(of_pairs)))[pair] - own_pair * own[follows]
-            context = np.full(len(word), BACKOFF)
-            context[follows] += others[before]
-            result.append(sums(-np.log(probability / context), first) / np.maximum(count, 1))
-        return count, *result
+                        (F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1_000_003)) / 1_000_003).alias("__drawn"),
+                        (F.pmod(F.xxhash64(text), F.lit(2)) == 1).alias("__half"), text.alias("__text"))
+    texts = write_table(_blocks(given), work_dir(spark, "text-blocks"))
+    size = F.octet_length("__text")
+    target, everything = texts.agg(F.sum(F.when(F.col("__target"), size)), F.sum(size)).first()
+    share = (target or 0) / max(everything or 0, 1)
+    counts = write_table(_sequence_counts(texts.withColumn("__background", F.col("__drawn") < share)), work_dir(spark, "block-counts"))
+    losses = counts.select("__block", "key").join(_losses(counts).hint("shuffle_hash"), "key")
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        block, known = block.sort_by("__row").combine_chunks(), known.sort_by("range")
-        # Rows ahead of the first part, or behind a part, that no part has asked for are without words.
-        starts, asked = np.unique(known["start"].to_numpy()), known["start"].to_numpy()
-        edges = [0, *np.searchsorted(block["__row"].to_numpy(), starts[1:]).tolist(), len(block)]
-        parts = []
-        for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-            part = block.slice(a, b - a).combine_chunks()
-            text = pa.concat_arrays(part["__text"].chunks)
-            parts.append(losses(text, _flags(part["__target"]), known.filter(pa.array(asked == starts[i])) if len(starts) else known))
-        count, in_target, background = (np.concatenate(x) for x in zip(*parts))
-        made = [pa.array(count), *(pa.array(x, mask=count == 0) for x in (in_target, background, in_target - background))]
-        return pa.Table.from_arrays([*(block[c] for c in keep), *made], names=keep + names)
+        order = np.argsort(known["key"].to_numpy())
+        keys = known["key"].to_numpy()[order]
+        # Texts of one half are scored with the models of the other.
+        tables = {half: [known[model + other].to_numpy()[order] for model in MODELS] for half, other in ((False, "1"), (True, "0"))}
+        made = []
+        block = block.combine_chunks()
+        halves = _flags(block["__half"])
+        for row, data, offsets in text_chunks(pa.concat_arrays(block["__text"].chunks), CHUNK_BYTES):
+            distinct, place = np.unique(byte_sequences(data, offsets), return_inverse=True)
+            at, count = np.searchsorted(keys, distinct), np.diff(offsets)
+            half = halves[row:row + len(count)]
+            means = []
+            for model in range(len(MODELS)):
+                each = [sums(tables[h][model][at].astype(np.float64)[place], offsets) for h in (False, True)]
+                means.append(np.where(half, each[1], each[0]) / np.maximum(count, 1))
+            made.append((count, *means))
+        count, in_target, background = (np.concatenate(x) for x in zip(*made))
+        columns = [pa.array(count), *(pa.array(x, mask=count == 0) for x in (in_target, background, in_target - background))]
+        return pa.Table.from_arrays([*(block[c] for c in keep), *columns], names=keep + names)
 
     schema = T.StructType([docs.schema[c] for c in keep] + fields)
-    known = counts.select("range", "__block", "start", "target", "background")
-    return texts.groupBy("__block").cogroup(known.groupBy("__block")).applyInArrow(score, schema)
+    return texts.select(*keep, "__block", "__half", "__text").groupBy("__block").cogroup(losses.groupBy("__block")).applyInArrow(score, schema)
 
 
 def document_domain_scores(spark: SparkSession, lake_dir: str) -> DataFrame:

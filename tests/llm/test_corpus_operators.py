@@ -3,6 +3,7 @@
 All texts, pages, vectors and credentials are made up for the tests.
 """
 
+import collections
 import gzip
 import hashlib
 import io
@@ -383,45 +384,64 @@ def test_damaged_records_are_found():
 # domain scores
 
 
-def test_losses_equal_a_plain_model(spark):
-    texts = ["a b a b", "b a c", None, "c c c d"]
-    docs = make_docs(spark, texts).withColumn("good", F.col("doc_id") <= 2)
-    rows = lm_score.score_texts(docs, "good").orderBy("doc_id").collect()
-
-    vocabulary = len({w for t in texts if t for w in t.split()})
-
-    def loss(i, members):
-        others = [texts[k].split() for k in members if k != i and texts[k]]
-        words = [w for t in others for w in t]
-        pairs = [p for t in others for p in zip(t, t[1:])]
-        total, before = 0.0, None
-        for w in texts[i].split():
-            single = (words.count(w) + 1) / (len(words) + vocabulary)
-            total -= math.log((pairs.count((before, w)) + 5 * single) / ((words.count(before) if before else 0) + 5))
-            before = w
-        return total / len(texts[i].split())
-
-    for i in (0, 1, 3):
-        assert math.isclose(rows[i]["target_loss"], loss(i, [0, 1]), rel_tol=1e-4)
-        assert math.isclose(rows[i]["background_loss"], loss(i, range(4)), rel_tol=1e-4)
-    assert (rows[2]["n_tokens"], rows[2]["score"]) == (0, None)
-
-
-@pytest.mark.parametrize("block_bytes", [2_000_000, 8 << 20])
-def test_rare_words_keep_their_own_counts(spark, monkeypatch, block_bytes):
-    """With more words and pairs than any small table has room for, what no other text holds counts as unseen."""
+def plain_losses(text, models, even):
+    """Mean loss per byte of a text under each model, which is a list of texts."""
+    def grams(t, n):
+        padded = b"\0" * 4 + t.lower().encode()
+        return [padded[i + 5 - n:i + 5] for i in range(len(padded) - 4)]
+
+    losses = []
+    for texts, weight in zip(models, even):
+        long, short = (collections.Counter(g for t in texts for g in grams(t, n)) for n in (5, 3))
+        before, short_before = (collections.Counter() for _ in range(2))
+        for counts, ahead in ((long, before), (short, short_before)):
+            for gram, n in counts.items():
+                ahead[gram[:-1]] += n
+        total = 0.0
+        for gram in grams(text, 5):
+            end = gram[2:]
+            shorter = (weight * short[end] + 5 / 256) / (weight * short_before[end[:-1]] + 5)
+            total -= math.log((weight * long[gram] + 5 * shorter) / (weight * before[gram[:-1]] + 5))
+        losses.append(total / len(text.encode()))
+    return losses
+
+
+@pytest.mark.parametrize("block_bytes", [500, 16 << 20])
+def test_losses_equal_a_plain_model(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(lm_score, "BLOCK_BYTES", block_bytes)
-    texts = [" ".join(f"w{i}x{k}" for k in range(30_000)) for i in range(30)] + ["new words only", "seen twice", "seen twice"]
-    docs = make_docs(spark, texts).coalesce(2).withColumn("good", F.col("doc_id") % 2 == 0)
-    rows = lm_score.score_texts(docs, "good", keep=["doc_id"]).orderBy("doc_id").collect()
-    vocabulary = 30 * 30_000 + 5
-    unseen = math.log(vocabulary + 29 * 30_000 + 4 + 3)
-    assert len(rows) == len(texts) and all(r["target_loss"] > 0 and r["background_loss"] > 0 for r in rows)
-    assert math.isclose(rows[30]["background_loss"], math.log(vocabulary + 30 * 30_000 + 4), rel_tol=1e-9)
-    assert all(math.isclose(r["background_loss"], unseen, rel_tol=1e-9) for r in rows[:30])
-    single = 2 / (vocabulary + 30 * 30_000 + 5)
-    seen = -(math.log(single) + math.log((1 + 5 * single) / 6)) / 2
-    assert all(math.isclose(r["background_loss"], seen, rel_tol=1e-9) for r in rows[31:])
+    monkeypatch.setattr(lm_score, "CHUNK_BYTES", min(block_bytes, 1 << 20))
+    texts = random_texts(60) + ["a", "é", None, "", "AbAbAb"]
+    docs = make_docs(spark, texts).withColumn("good", F.col("doc_id") % 3 == 0)
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_003)) / 1_000_003
+    rows = lm_score.score_texts(docs.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2))).withColumn("drawn", drawn),
+                                "good").orderBy("doc_id").collect()
+    size = {r["doc_id"]: len((r["text"] or "").encode()) for r in rows}
+    share = sum(size[i] for i in size if i % 3 == 0) / sum(size.values())
+    assert [r["plan"] for r in rows] == ["x"] * len(texts)
+    for row in rows:
+        others = [r for r in rows if r["half"] != row["half"] and r["text"]]
+        models = [[r["text"] for r in others if r["good"]], [r["text"] for r in others if r["drawn"] < share]]
+        sizes = [sum(len(t.encode()) for t in m) for m in models]
+        if row["text"]:
+            want = plain_losses(row["text"], models, [1.0, sizes[0] / sizes[1]])
+            assert np.allclose([row["target_loss"], row["background_loss"]], want, rtol=1e-5)
+            assert row["n_tokens"] == size[row["doc_id"]]
+        else:
+            assert (row["n_tokens"], row["target_loss"], row["score"]) == (0, None, None)
+    assert lm_score.score_texts(docs.limit(0), "good").collect() == []
+
+
+def test_invented_words_are_not_target_text(spark):
+    """Also if the target is a small part of the corpus."""
+    rng = random.Random(9)
+    cooking, travel = "salt the soup and stir the onion slowly", "the train leaves from the old harbour at noon"
+    texts = [" ".join(rng.choices((cooking if i % 20 == 0 else travel).split(), k=60)) for i in range(2000)]
+    invented = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=300)) for _ in range(20)]
+    docs = make_docs(spark, texts + invented).withColumn("good", (F.col("doc_id") % 20 == 1) & (F.col("doc_id") <= 2000))
+    scores = [r["score"] for r in lm_score.score_texts(docs, "good").orderBy("doc_id").collect()]
+    target, others = scores[:2000:20], [s for i, s in enumerate(scores[:2000]) if i % 20]
+    assert max(target) < -0.4 and min(others) > 0.4
+    assert max(map(abs, scores[2000:])) < 0.3
 
 
 # neighbours
