@@ -2,26 +2,28 @@
 
 Steps:
 
-1. Extract every delivered CSV file's lines once (``sources.archives``) and stage them as
-   a Parquet table partitioned by file, in the shared work folder. Each later per-file
-   write reads only its own partition.
+1. Read every delivered CSV file once (``sources.archives``) and stage its lines in a work table,
+   partitioned by header line. A file or archive that cannot be read has no lines there but an error.
 2. Count each file's data lines and corrupt lines (field count differing from the
    header's) in one aggregate over the staged lines.
-3. Write each file with data to ``<target>/<file path without .csv>``, replacing that
-   folder, columns named by its header, at most 1,000,000 rows per Parquet file. The writes
-   are independent Spark jobs submitted concurrently. A header-only or zero-byte file is
-   'failed' and writes nothing, and so are files whose folders would collide. An error in one
-   file is logged and makes it 'failed'; the others go on.
+3. Write the files that have data, all those with the same header in one Spark job. Columns are named by the
+   header, with at most 1,000,000 rows per Parquet file. Each file's folder is then moved to
+   ``<target>/<file path without .csv>``; one that was there before goes to ``<target>/_replaced``.
+   A header-only, zero-byte or unreadable file is 'failed' and writes nothing, and so are files whose
+   folders would collide. If a job fails, its files are written one by one, so that
+   an error in one is logged and makes only that one 'failed'.
 4. With ``strict``, fail after all writes if any file failed, or at once without input.
 
 Reruns replace the same folders, so a stop at any point followed by a rerun leaves exactly
-one copy of each file.
+one copy of each file. Moving a folder is a rename on HDFS and local folders, and a copy within the store on
+object stores.
 """
 
 from __future__ import annotations
 
 import logging
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +33,11 @@ from carelake import specs
 from carelake.operators import files as file_ops
 from carelake.session import work_dir
 from carelake.sources import archives, delimited, raw
-from carelake.tables import MAX_RECORDS_PER_FILE, write_table
+from carelake.tables import MAX_RECORDS_PER_FILE, move_folder, write_table
 
 log = logging.getLogger(__name__)
 
-# Concurrent per-file write jobs.
+# Concurrent write jobs.
 WRITE_PARALLELISM = 8
 
 
@@ -82,22 +84,29 @@ def folder_collisions(files: list[str]) -> dict[str, str]:
     return clashes
 
 
-def file_headers(landed: DataFrame, delimiter: str | None = delimited.PIPE) -> DataFrame:
-    """Delivered CSV files with header names and ``delimiter`` (detected per file when None)."""
-    listing = file_ops.csv_files(landed)
+def stage_lines(landed: DataFrame, delimiter: str | None) -> DataFrame:
+    """All delivered CSV files, read once into a work table that is partitioned by header line."""
+    read = archives.read_files(landed, delimiter=archives.DETECTED if delimiter is None else delimiter)
+    path = work_dir(landed.sparkSession, "delivery-lines")
+    staged = write_table(read.select("file", "line_no", "line", "error"), f"{path}/files")
+    headers = staged.where("line_no = 1").select("file", F.crc32("line").alias("header"))
+    if staged.isEmpty():
+        return staged.join(headers, "file", "left")
+    return write_table(staged.join(headers, "file", "left"), f"{path}/lines", partition_by=["header"])
+
+
+def file_headers(lines: DataFrame, delimiter: str | None = delimited.PIPE) -> DataFrame:
+    """Staged files with their header names, ``delimiter`` (detected per file when None) and any ``error``."""
+    files = (lines.where("line_no <= 2").groupBy("file", "header")
+             .agg(F.max("error").alias("error"), F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("first_line")))
     if delimiter is None:
-        listing = file_ops.with_delimiter(listing)
+        files = file_ops.with_delimiter(files.drop("header").withColumnRenamed("first_line", "line")
+                                        .withColumn("first_line", F.col("line"))).drop("line")
         names = file_ops.split_header(F.col("header"), "delimiter")
     else:
-        listing = listing.withColumn("delimiter", F.lit(delimiter))
+        files = files.withColumn("delimiter", F.lit(delimiter))
         names = delimited.header_names(F.col("first_line"), delimiter)
-    return listing.withColumn("names", F.when(F.col("first_line").isNotNull(), names))
-
-
-def stage_lines(spark: SparkSession, landed: DataFrame) -> DataFrame:
-    """Extract all delivered CSV lines once into a work table partitioned by file."""
-    path = work_dir(spark, "delivery-lines")
-    return write_table(archives.file_lines(landed).select("file", "line_no", "line"), path, partition_by=["file"])
+    return files.withColumn("names", F.when(F.col("first_line").isNotNull(), names)).select("file", "names", "delimiter", "error")
 
 
 def _field_count_by(line, delimiter_col: str):
@@ -123,63 +132,79 @@ def conversion_status(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per file: data lines, corrupt lines and 'written' or 'failed' (no data line)."""
     counts = (lines.where(F.col("line_no") > 1).groupBy("file").agg(F.count(F.lit(1)).alias("rows")))
     bad = corrupt_lines(lines, headers).groupBy("file").agg(F.count(F.lit(1)).alias("corrupt"))
-    out = headers.select("file").join(counts, "file", "left").join(bad, "file", "left")
+    out = headers.select("file", "error").join(counts, "file", "left").join(bad, "file", "left")
     rows = F.coalesce("rows", F.lit(0)).cast("bigint")
     return out.select("file", rows.alias("rows"), F.coalesce("corrupt", F.lit(0)).cast("bigint").alias("corrupt"),
-                      F.when(rows > 0, "written").otherwise("failed").alias("status"))
+                      F.when(rows > 0, "written").otherwise("failed").alias("status"), "error")
 
 
-def _write_one(lines: DataFrame, file: str, names: list[str], delimiter: str, target: str) -> str:
+def _write_files(lines: DataFrame, files: list[str], names: list[str], delimiter: str, header: int, target: str) -> None:
+    """Write files with the same header in one job, and then put each one's folder in its place."""
+    spark, run = lines.sparkSession, uuid.uuid4().hex[:12]
+    numbers = spark.createDataFrame([(file, i) for i, file in enumerate(files)], "file string, __file int")
     cols = unique_names(names)
+    data = lines.where((F.col("header") == header) & (F.col("line_no") > 1)).join(numbers, "file")
     fields = delimited.parse_fields(F.col("line"), len(cols), delimiter)
-    data = (lines.where((F.col("file") == file) & (F.col("line_no") > 1)).select(fields.alias("_f"))
-            .select(*[F.col("_f")[i].alias(c) for i, c in enumerate(cols)]))
-    out = output_folder(target, file)
-    (data.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(out))
-    return out
+    data = data.select("__file", fields.alias("_f")).select("__file", *[F.col("_f")[i].alias(c) for i, c in enumerate(cols)])
+    written = f"{target}/_written/{run}"
+    (data.hint("rebalance", "__file").write.partitionBy("__file").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(written))
+    for i, file in enumerate(files):
+        place = output_folder(target, file)
+        move_folder(spark, place, f"{target}/_replaced/{run}/{i}")
+        move_folder(spark, f"{written}/__file={i}", place)
 
 
 def convert_deliveries(landed: DataFrame, target: str, delimiter: str | None = delimited.PIPE,
                        strict: bool = True, parallelism: int = WRITE_PARALLELISM) -> DataFrame:
     """Convert every delivered CSV file (plain or archive member) to its own Parquet folder.
 
-    Returns the status table ``file, rows, corrupt, status``; the corrupt-line report is
-    written beside the converted data under ``<target>/_reports/corrupt_lines``.
+    Returns the status table ``file, rows, corrupt, status``; an archive that cannot be opened has
+    a row under its own path. It is also written, with errors, to ``<target>/_reports/status``, and
+    the corrupt-line report to ``<target>/_reports/corrupt_lines``.
     """
-    spark = landed.sparkSession
-    headers = write_table(file_headers(landed, delimiter), work_dir(spark, "delivery-headers"))
+    spark, target = landed.sparkSession, target.rstrip("/")
+    lines = stage_lines(landed, delimiter)
+    headers = write_table(file_headers(lines, delimiter), work_dir(spark, "delivery-headers"))
     if headers.isEmpty():
         raise DeliveryConversionError("no delivered CSV file found")
-    lines = stage_lines(spark, landed)
-    reports = f"{target.rstrip('/')}/_reports"
-    # A file is written exactly when a data line follows its header; the list of such files
-    # is metadata (one small row per file), so the per-file writes and both reports are
-    # submitted together as independent Spark jobs.
-    todo = headers.where(F.col("has_data")).select("file", "names", "delimiter").collect()
+    status = write_table(conversion_status(lines, headers), work_dir(spark, "delivery-status"))
+    # One row per file, and one header per group of files, is metadata.
+    groups = (status.where("status = 'written'").join(headers.drop("error"), "file")
+              .join(lines.where("line_no = 1").select("file", "header"), "file")
+              .groupBy("names", "delimiter", "header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect())
     errors = {file: f"its folder collides with that of {other}"
-              for file, other in folder_collisions([r["file"] for r in todo]).items()}
+              for file, other in folder_collisions([file for group in groups for file in group["files"]]).items()}
 
-    def write(row) -> None:
+    def write(group) -> None:
+        files = [file for file in group["files"] if file not in errors]
+        how = (list(group["names"]), group["delimiter"], group["header"], target)
         try:
-            _write_one(lines, row["file"], list(row["names"]), row["delimiter"], target)
+            if files:
+                _write_files(lines, files, *how)
         except Exception as error:  # whatever is wrong with one file, the others go on
-            errors[row["file"]] = str(error)
-
-    jobs = [lambda r=r: write(r) for r in todo if r["file"] not in errors]
+            log.warning("%d files with one header were not written together: %s", len(files), error)
+            for file in files:
+                try:
+                    _write_files(lines, [file], *how)
+                except Exception as own:
+                    errors[file] = str(own)
+
+    reports = f"{target}/_reports"
+    jobs = [lambda group=group: write(group) for group in groups]
     jobs.append(lambda: write_table(corrupt_lines(lines, headers), f"{reports}/corrupt_lines"))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(lambda job: job(), jobs))
-    for file, error in errors.items():
-        log.error("%s was not converted: %s", file, error)
-    status = conversion_status(lines, headers)
-    write_table(status.withColumn("status", F.when(F.col("file").isin(list(errors)), "failed").otherwise(F.col("status"))),
-                f"{reports}/status")
-    log.info("converted %d delivered files under %s", len(todo) - len(errors), target)
-    status = spark.read.parquet(f"{reports}/status")
-    failed = status.where(F.col("status") == "failed")
-    if strict and not failed.isEmpty():
-        names = [r["file"] for r in failed.select("file").collect()]
-        raise DeliveryConversionError(f"{len(names)} delivered files failed: {', '.join(names)}", status)
+    found = spark.createDataFrame(list(errors.items()), "file string, own string")
+    status = write_table(status.join(found, "file", "left").select(
+        "file", "rows", "corrupt", F.when(F.col("own").isNotNull(), "failed").otherwise(F.col("status")).alias("status"),
+        F.coalesce("own", "error").alias("error")), f"{reports}/status")
+    failed = [(row["file"], row["error"]) for row in status.where("status = 'failed'").orderBy("file").collect()]
+    for file, error in failed:
+        log.error("%s was not converted: %s", file, error or "it has no data line")
+    log.info("converted %d groups of delivered files under %s", len(groups), target)
+    status = status.drop("error")
+    if strict and failed:
+        raise DeliveryConversionError(f"{len(failed)} delivered files failed: {', '.join(file for file, _ in failed)}", status)
     return status
 
 
@@ -191,7 +216,6 @@ def delivery_convert_job(spark: SparkSession, root: str, target: str | None = No
 
 def corrupt_line_report_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Data lines whose field count differs from the header, written beside converted data."""
-    landed = raw.landed_files(spark, root)
+    lines = stage_lines(raw.landed_files(spark, root), delimited.PIPE)
     target = target or work_dir(spark, "converted")
-    report = corrupt_lines(archives.file_lines(landed), file_headers(landed))
-    return write_table(report, f"{target.rstrip('/')}/_reports/corrupt_lines")
+    return write_table(corrupt_lines(lines, file_headers(lines)), f"{target.rstrip('/')}/_reports/corrupt_lines")

@@ -7,9 +7,7 @@ hashes its content. An archive that cannot be read is reported and does not stop
 from __future__ import annotations
 
 import hashlib
-import io
 import zipfile
-import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,20 +28,17 @@ REQUIRED_FIELDS = {
 
 CHECKED_SCHEMA = "file string, readable boolean, bytes bigint, first_line string, has_data boolean, content_hash string"
 
-# What zipfile raises for damaged, cut, encrypted or unsupported archives and clashing names.
-ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError, TypeError)
 
-
-def _checked_members(path: str, content: bytes) -> list[tuple]:
+def _checked_members(path: str, content: bytes | None, location: str | None) -> list[tuple]:
     """One row per CSV member of an archive, all of whose members are read to their end."""
     rows = []
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with archives.archive_stream(content, location) as stream, zipfile.ZipFile(stream) as archive:
         names = {info.filename: base for base, info in archives.members(archive, path, csv_only=True)}
         for info in archive.infolist():
-            with archive.open(info) as stream:
-                head = stream.readline()
+            with archive.open(info) as member:
+                head = member.readline()
                 digest, size = hashlib.sha256(head), len(head)
-                while part := stream.read(1 << 20):
+                while part := member.read(1 << 20):
                     digest.update(part)
                     size += len(part)
             if info.filename in names:
@@ -55,10 +50,10 @@ def _checked_members(path: str, content: bytes) -> list[tuple]:
 def _check_archives(batches):
     columns = ["file", "readable", "bytes", "first_line", "has_data", "content_hash"]
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, content, location in zip(batch["path"], batch["content"], batch["location"]):
             try:
-                rows = _checked_members(path, content)
-            except ARCHIVE_ERRORS:
+                rows = _checked_members(path, content, location)
+            except archives.ARCHIVE_ERRORS:
                 rows = [(path, False, None, None, None, None)]
             if rows:
                 yield pd.DataFrame(rows, columns=columns)
@@ -71,7 +66,7 @@ def delivery_verification(landed: DataFrame) -> DataFrame:
     empty file has no other problem. Files have repeated content if all their bytes are equal.
     """
     c = F.col
-    zipped = landed.where(archives.is_zip_path()).select("path", "content").mapInPandas(_check_archives, CHECKED_SCHEMA)
+    zipped = archives.archive_rows(landed).mapInPandas(_check_archives, CHECKED_SCHEMA)
     hashes = landed.where(archives.is_csv_path()).select(c("path").alias("file"), F.sha2("content", 256).alias("content_hash"))
     plain = (archives.delivered_files(landed, zip_members=False).join(hashes, "file")
              .select("file", F.lit(True).alias("readable"), "bytes", "first_line", "has_data", "content_hash"))

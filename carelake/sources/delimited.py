@@ -1,7 +1,7 @@
 """Parse delivered delimited lines into fields, matching fields by header name.
 
 Lines come from ``sources.archives``. Parsing is native Spark: ``from_csv`` splits a line
-honouring double quotes (short lines padded with NULL, extra fields dropped, empty fields
+honouring double quotes, within which a line may break (short lines padded with NULL, extra fields dropped, empty fields
 NULL, spaces kept), and a regular expression counts a line's fields for corrupt-line
 checks. Each file's header decides which field position feeds which named column, so files
 that list their columns in different orders still fill each column correctly.
@@ -39,10 +39,12 @@ def field_count(line, delimiter: str = PIPE) -> Column:
 
 
 def header_names(line, delimiter: str = PIPE) -> Column:
-    """Header fields split on ``delimiter`` outside double quotes, quotes removed."""
-    pattern = re.escape(delimiter) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    parts = F.split(_col(line), pattern, -1)
-    return F.transform(parts, lambda p: F.regexp_replace(p, '"', ""))
+    """Header fields as the line parser splits them: a quote opens a field only as its first character."""
+    d = re.escape(delimiter)
+    # Every field is matched together with the delimiter ahead of it, so one is put in front.
+    fields = F.regexp_extract_all(F.concat(F.lit(delimiter), _col(line)), F.lit(f"{d}({QUOTED}[^{d}]*+|[^{d}]*+)"), 1)
+    inner = lambda field: F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda field: F.when(field.rlike(f"^{QUOTED}$"), inner(field)).otherwise(field))
 
 
 def csv_options(delimiter: str) -> dict:
@@ -95,7 +97,7 @@ def read_delivered(landed: DataFrame, columns: list[str], zip_members: bool = Tr
 
     Files are opened once: their lines are written to a work table, where line 1 is the header.
     """
-    lines = write_table(archives.file_lines(landed, zip_members=zip_members).select("file", "line_no", "line"),
+    lines = write_table(archives.file_lines(landed, zip_members=zip_members, delimiter=PIPE).select("file", "line_no", "line"),
                         work_dir(landed.sparkSession, "delivered-lines"))
     files = lines.where("line_no = 1").select("file", header_names("line").alias("names"))
     return read_by_header(lines, files, columns)

@@ -9,12 +9,16 @@ pipeline needs: delimited text, external Parquet scans and schema-merged convert
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Paths written by an unfinished or committing job; never read as data.
 IGNORED_PARTS = ["/_temporary/", "_committed_", "_started_"]
 
+# File names that do not end in .zip, in any case.
+NOT_ARCHIVES = "{*[^pP],*[^iI][pP],*[^zZ][iI][pP],*[^.][zZ][iI][pP],[pP],[iI][pP],[zZ][iI][pP]}"
+
 
 def _local(col: str):
     """A path without a ``file:`` scheme, however many slashes follow it."""
@@ -24,21 +28,28 @@ def _local(col: str):
 def landed_from_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Every file under ``folder`` (recursively) as a ``landed_files``-shaped DataFrame.
 
-    Zero-byte files are listed too, with an empty content and no modification time.
-    ``glob`` filters file names (for example ``*.[cC][sS][vV]``).
+    ZIP archives have a ``location`` instead of a content: they are read in place, member by member,
+    and may be larger than 2 GB. Zero-byte files are listed too, with an empty content and no modification
+    time. ``glob`` filters file names (for example ``*.[cC][sS][vV]``).
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(folder)
+    def reader(pattern: str | None) -> DataFrame:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return (files.option("pathGlobFilter", pattern) if pattern else files).load(folder)
+
+    everything = reader(glob)
+    archive = F.lower(F.col("path")).endswith(".zip")
+    # Without their contents in the projection, archives are only listed. Others are read by a pattern that leaves archives out.
+    archives = everything.where(archive).select(_local("path").alias("path"), "modificationTime", "length",
+                                                F.lit(None).cast("binary").alias("content"), F.col("path").alias("location"))
+    df = reader(glob or NOT_ARCHIVES).where(~archive)
     # The binary source yields no row for a zero-byte file, but its file index lists it; the
     # listing (file metadata, already held by the index) completes the table with empty files.
-    listed = spark.createDataFrame([(p,) for p in df.inputFiles()], "path string").select(_local("path").alias("path"))
-    found = df.select(_local("path").alias("path"), "modificationTime", "length", "content")
+    listed = spark.createDataFrame([(p,) for p in df.inputFiles()], "path string").where(~archive).select(_local("path").alias("path"))
+    found = df.select(_local("path").alias("path"), "modificationTime", "length", "content", F.lit(None).cast("string").alias("location"))
     empty = listed.join(found.select("path"), "path", "left_anti").select(
         "path", F.lit(None).cast("timestamp").alias("modificationTime"), F.lit(0).cast("bigint").alias("length"),
-        F.lit(b"").cast("binary").alias("content"))
-    base = found.unionByName(empty).withColumnRenamed("path", "_p")
+        F.lit(b"").cast("binary").alias("content"), F.lit(None).cast("string").alias("location"))
+    base = found.unionByName(archives).unionByName(empty).withColumnRenamed("path", "_p")
     prefix = "/" + folder.rstrip("/").removeprefix("file:").lstrip("/") + "/" if folder.startswith(("/", "file:")) \
         else folder.rstrip("/") + "/"
     rel = F.when(F.col("_p").startswith(prefix), F.substring(F.col("_p"), len(prefix) + 1, 1 << 30)).otherwise(
@@ -47,7 +58,7 @@ def landed_from_folder(spark: SparkSession, folder: str, glob: str | None = None
     for part in IGNORED_PARTS:
         cond = cond & ~F.col("_p").contains(part)
     return base.where(cond).select(rel.alias("path"), F.col("modificationTime").alias("modification_time"),
-                                   "length", "content")
+                                   "length", "content", "location")
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = "|", infer: bool = False, schema=None) -> DataFrame:
@@ -99,11 +110,10 @@ def read_converted(spark: SparkSession, root: str) -> DataFrame:
         return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
 
     try:
-        merged = reader().option("mergeSchema", "true").parquet(root)
-        merged.schema
-        return merged
-    except Exception:
-        pass
+        return reader().option("mergeSchema", "true").parquet(root)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
     # One row per data file is listing metadata; folders are the parents of the files.
     folders = sorted({f.rsplit("/", 1)[0] for f in reader().parquet(root).inputFiles()})
     parts = [spark.read.parquet(f) for f in folders]

@@ -33,6 +33,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a folder, if there is one, to a path that is still free, with Spark's own view of the storage."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    source, target = path(source), path(target)
+    storage = source.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not storage.exists(source):
+        return False
+    storage.mkdirs(target.getParent())
+    if not storage.rename(source, target):
+        raise OSError(f"{source} cannot be moved to {target}")
+    return True
+
+
 def job_table(spark: SparkSession, name: str) -> str:
     """Path of a fresh result table for one run of job ``name`` in the shared folder."""
     return work_dir(spark, name)
