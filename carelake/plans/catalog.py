@@ -3,13 +3,14 @@
 A dataset is the path segment after ``raw/``. A file's columns are its header line split
 on '|', exact and case-sensitive. The cataloged table of a dataset reads every file's data
 lines by header name, so a file lacking a column reads NULL there and a new column widens
-the table; nothing is copied, and new files are seen on the next read. Temporary output
+the table; nothing is copied. Through a ``DeliveryCatalog``, new files and columns are seen by the next query. Temporary output
 (``_temporary``, ``_committed_``) and non-CSV files are ignored.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def dataset_files(landed: DataFrame) -> DataFrame:
     files = file_ops.csv_files(landed).where(
         F.col("has_data") & ~F.col("file").contains("/_temporary/") & ~F.col("file").contains("_committed_"))
     return files.select("file", dataset_of("file").alias("dataset"), "modification_time", "landed_path",
-                        F.split("first_line", r"[|]", -1).alias("names"))
+                        delimited.header_names("first_line").alias("names"))
 
 
 def catalog_columns(files: DataFrame) -> DataFrame:
@@ -71,6 +72,42 @@ def dataset_catalog(landed: DataFrame, register: bool = True) -> DataFrame:
     return columns
 
 
+class DeliveryCatalog:
+    """Tables over delivered files that are listed again for each query.
+
+    A view keeps the files and columns that it was made with, so ``sql`` and ``table`` first look at
+    the listing and make the views anew if any file came, went or changed. ``listing`` returns
+    the delivered files, for example ``lambda: landed_from_folder(spark, folder)``.
+    """
+
+    def __init__(self, listing: Callable[[], DataFrame]):
+        self.listing = listing
+        self.seen: tuple | None = None
+        self.tables: dict[str, DataFrame] = {}
+
+    def refresh(self) -> None:
+        """Make the views anew if the listing has changed since."""
+        landed = self.listing()
+        mark = F.xxhash64("path", "length", "modification_time").cast("decimal(38,0)")
+        now = tuple(landed.agg(F.count(F.lit(1)), F.sum(mark)).first())
+        if now == self.seen:
+            return
+        files = write_table(dataset_files(landed), work_dir(landed.sparkSession, "dataset-files"))
+        tables = register_catalog(landed, files, catalog_columns(files))
+        for gone in self.tables.keys() - tables.keys():
+            landed.sparkSession.catalog.dropTempView(gone)
+        self.seen, self.tables = now, tables
+
+    def table(self, dataset: str) -> DataFrame:
+        self.refresh()
+        return self.tables[dataset]
+
+    def sql(self, query: str) -> DataFrame:
+        """Run a query over the datasets' views, with every file that has landed so far."""
+        self.refresh()
+        return self.listing().sparkSession.sql(query)
+
+
 def dataset_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     return dataset_catalog(raw.landed_files(spark, root))
 

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from carelake.operators import files, silver, staging
-from carelake.plans import convert
+from carelake.plans import catalog, convert
 from carelake.sources import raw, storage
 from carelake.tables import materialize
 from tests.test_files import CLAIMS_A, PDE, _zip
@@ -81,3 +81,19 @@ def test_merged_read_widens_conflicting_types(spark):
     assert storage.widest_type(["int", "double"]) == "double"
     assert storage.widest_type(["int", "decimal(10,2)"]) == "double"
     assert storage.widest_type(["date", "string"]) == "string"
+
+
+def test_catalog_sees_files_that_land_later(spark):
+    root = _folder()
+    lake = catalog.DeliveryCatalog(lambda: storage.landed_from_folder(spark, root))
+    assert lake.sql("select count(*) from claims").first()[0] == 4
+    with open(os.path.join(root, "raw/claims/b1/late.csv"), "w") as f:
+        f.write("CLM_ID|NEW_CODE\n77|x\n")
+    os.makedirs(os.path.join(root, "raw/other/b1"))
+    with open(os.path.join(root, "raw/other/b1/o.csv"), "w") as f:
+        f.write("A\n1\n")
+    assert lake.sql("select CLM_ID, NEW_CODE, BENE_ID from claims where NEW_CODE is not null").collect() == [("77", "x", None)]
+    assert lake.table("claims").count() == 5 and lake.table("other").collect()[0]["A"] == "1"
+    tables = lake.tables
+    lake.refresh()
+    assert lake.tables is tables
