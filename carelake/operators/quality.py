@@ -1,9 +1,7 @@
 """Data-quality checks over the raw and staged tables.
 
 Every check returns its findings as a DataFrame; a check passes when it finds nothing.
-Counting checks are single aggregates (partial aggregation, one small shuffle). Checks of
-a parent-child relationship pre-aggregate the child by key before the anti join, so the
-join sees distinct keys only, never every child row.
+Counting checks are single aggregates (partial aggregation, one small shuffle).
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from carelake import specs
 from carelake.functions import codes
 from carelake.functions.times import utc_date
 from carelake.operators import silver, staging, stats
+from carelake.session import work_dir
 from carelake.sources import raw
 from carelake.tables import job_table, write_table
 
@@ -100,61 +99,60 @@ def check_relationships(child: DataFrame, fk: str, parent: DataFrame, pk: str) -
     return child.where(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
 
 
-def _relationship_failures(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> Column:
-    per_key = child.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
-    keys = parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-    return per_key.join(keys, fk, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
-
+def _tagged_values(models: dict[str, DataFrame], tests) -> DataFrame:
+    """``test``, ``key``, ``n`` and ``known`` of all values that some test has to count, from one scan per model.
 
-def _test_row(model, column, check, failures_df: DataFrame) -> DataFrame:
-    return failures_df.select(F.lit(model).alias("model"), F.lit(column).alias("column"),
-                              F.lit(check).alias("check"), F.col("failures").cast("bigint").alias("failures"))
+    ``known`` marks the values that a relationship test finds in its parent model.
+    """
+    entries: dict[str, list[Column]] = {}
+
+    def emit(model: str, test: int, column: str, when: Column, known: bool = False) -> None:
+        entry = F.struct(F.lit(test).alias("test"), F.col(column).cast("string").alias("key"),
+                         F.lit(int(not known)).cast("bigint").alias("n"), F.lit(known).alias("known"))
+        entries.setdefault(model, []).append(F.when(when, entry))
+
+    for i, (model, column, check, arg) in enumerate(tests):
+        c = F.col(column)
+        if check == "not_null":
+            emit(model, i, column, c.isNull())
+        elif check == "accepted_values":
+            emit(model, i, column, c.isNotNull() & ~c.cast("string").isin(list(arg)))
+        elif check == "unique":
+            emit(model, i, column, c.isNotNull())
+        elif check == "relationships":
+            emit(model, i, column, c.isNotNull())
+            emit(arg[0], i, arg[1], F.col(arg[1]).isNotNull(), known=True)
+        else:
+            raise ValueError(f"unknown test {check!r}")
+    return union_all([models[model].select(F.explode(F.array_compact(F.array(*made))).alias("e")).select("e.*")
+                      for model, made in entries.items()])
 
 
 def run_model_tests(models: dict[str, DataFrame], tests=specs.MODEL_TESTS) -> DataFrame:
     """Run declared tests over named models: one row per test with its failure count.
 
     ``not_null`` and ``relationships`` count rows; ``unique`` and ``accepted_values`` count
-    distinct offending values. The not-null and accepted-value tests of a model share one
-    aggregate (one scan); the unpivot to rows happens on that single result row.
+    distinct offending values. Each model is scanned once: its rows yield the values that tests
+    look at, tagged with the test, and one count per tag and value answers all tests together.
     """
-    frames = []
-    by_model: dict[str, list] = {}
-    for t in tests:
-        by_model.setdefault(t[0], []).append(t)
-    for model, model_tests in by_model.items():
-        df = models[model]
-        simple, aggs = [], []
-        for i, (_, column, check, arg) in enumerate(model_tests):
-            c = F.col(column)
-            if check == "not_null":
-                aggs.append(F.count_if(c.isNull()).alias(f"t{i}"))
-                simple.append((i, column, check))
-            elif check == "accepted_values":
-                aggs.append(F.count_distinct(F.when(~c.cast("string").isin(list(arg)), c)).alias(f"t{i}"))
-                simple.append((i, column, check))
-            elif check == "unique":
-                failures = check_unique(df, column).agg(F.count(F.lit(1)).alias("failures"))
-                frames.append(_test_row(model, column, check, failures))
-            elif check == "relationships":
-                parent_model, pk = arg
-                failures = _relationship_failures(df, column, models[parent_model], pk)
-                frames.append(_test_row(model, column, check, failures))
-            else:
-                raise ValueError(f"unknown test {check!r}")
-        if aggs:
-            one = df.agg(*aggs)
-            rows = F.explode(F.array(*[
-                F.struct(F.lit(column).alias("column"), F.lit(check).alias("check"), F.col(f"t{i}").alias("failures"))
-                for i, column, check in simple]))
-            frames.append(one.select(rows.alias("r")).select(
-                F.lit(model).alias("model"), "r.column", "r.check", F.col("r.failures").cast("bigint").alias("failures")))
-    return union_all(frames).withColumn("passed", F.col("failures") == 0)
+    spark = next(iter(models.values())).sparkSession
+    counted = _tagged_values(models, tests).groupBy("test", "key").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
+    listed = spark.createDataFrame([(i, model, column, check) for i, (model, column, check, _) in enumerate(tests)],
+                                   "test int, model string, column string, check string")
+    failing = (F.when(F.col("n").isNull(), 0)  # no value to count
+               .when(F.col("check") == "unique", (F.col("n") > 1).cast("bigint"))
+               .when(F.col("check") == "accepted_values", 1)
+               .when(F.col("check") == "relationships", F.when(F.col("known"), 0).otherwise(F.col("n")))
+               .otherwise(F.col("n")))
+    failures = F.coalesce(F.sum(failing), F.lit(0)).cast("bigint").alias("failures")
+    return (listed.join(counted, "test", "left").groupBy("test", "model", "column", "check").agg(failures)
+            .select("model", "column", "check", "failures", (F.col("failures") == 0).alias("passed")))
 
 
 def model_test_suite(spark: SparkSession, root: str) -> DataFrame:
-    """All twenty declared tests over the staged and silver models."""
-    stg_b = staging.stg_beneficiaries(raw.beneficiary_raw(spark, root))
+    """All twenty declared tests over the staged and silver models; each raw table is scanned once."""
+    # Two models come from the beneficiaries.
+    stg_b = write_table(staging.stg_beneficiaries(raw.beneficiary_raw(spark, root)), work_dir(spark, "staged-beneficiaries"))
     models = {
         "stg_beneficiaries": stg_b,
         "stg_claims": staging.stg_claims(raw.claim_raw(spark, root)),

@@ -33,6 +33,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in Spark's own view of the storage."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> bool:
     """Move a folder, if there is one, to a path that is still free, with Spark's own view of the storage."""
     path = spark._jvm.org.apache.hadoop.fs.Path
