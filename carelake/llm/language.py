@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.llm.textarrays import STARTS_CHARACTER, map_texts, runs, sampled, sums, text_chunks
+from carelake.llm.textarrays import STARTS_CHARACTER, map_texts, runs, sampled_per, sums, text_chunks
 
 UNDETERMINED = "und"
 
@@ -70,7 +70,7 @@ SCRIPT_RANGES = [
     (0x20000, 14),  # Han
 ]
 SCRIPTS = 15
-_LAST_LETTER = 0x30000
+CODE_POINTS = 0x110000
 
 
 @dataclass
@@ -83,14 +83,16 @@ class LanguageModel:
 
 
 @lru_cache(maxsize=1)
-def _letters() -> np.ndarray:
-    """Lower-case form of each letter or mark by code point; 0 for anything else."""
-    table = np.zeros(_LAST_LETTER + 1, dtype=np.uint32)
-    for i in range(_LAST_LETTER):
-        if unicodedata.category(chr(i))[0] in "LM":
+def _letters() -> tuple[np.ndarray, np.ndarray]:
+    """By code point: the lower-case form of each letter or mark, 0 for anything else; and which are marks."""
+    table, marks = np.zeros(CODE_POINTS, dtype=np.uint32), np.zeros(CODE_POINTS, dtype=bool)
+    for i in range(CODE_POINTS):
+        kind = unicodedata.category(chr(i))[0]
+        if kind in "LM":
             lower = chr(i).lower()
             table[i] = ord(lower) if len(lower) == 1 else i
-    return table
+            marks[i] = kind == "M"
+    return table, marks
 
 
 def _words(data: np.ndarray, offsets: np.ndarray):
@@ -99,8 +101,15 @@ def _words(data: np.ndarray, offsets: np.ndarray):
     place = np.zeros(len(data) + 1, dtype=np.int64)
     np.cumsum(STARTS_CHARACTER[data], out=place[1:])
     offsets = place[offsets]
-    letters = _letters()[np.minimum(points, _LAST_LETTER)]
+    table, marks = _letters()
+    letters = table[points]
     starts, ends = runs(letters != 0, offsets)
+    if marks[points[starts]].any():
+        # Marks belong to a letter; on their own, as behind a symbol, they make no word.
+        own = sums((~marks[points] & (letters != 0)).astype(np.int64), np.append(starts, len(letters)))
+        for start, end in zip(starts[own == 0].tolist(), ends[own == 0].tolist()):
+            letters[start:end] = 0
+        starts, ends = starts[own > 0], ends[own > 0]
     before, after = np.zeros_like(letters), np.zeros_like(letters)
     before[1:], after[:-1] = letters[:-1], letters[1:]
     before[starts] = 0
@@ -117,10 +126,12 @@ def train(labelled: DataFrame, text_col: str, lang_col: str, id_col: str,
           limit: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit a model on about ``limit`` labelled texts; rows without a language are left out.
 
+    Each language has an equal part in the limit, so that rare ones are learned from large tables too.
+
     Trigram and script counts are added up per language on the cluster; the driver receives
     at most ``2**TRIGRAM_BITS + SCRIPTS`` sums per language.
     """
-    rows = sampled(labelled.where(F.col(lang_col).isNotNull()), id_col, limit)
+    rows = sampled_per(labelled.where(F.col(lang_col).isNotNull()), lang_col, id_col, limit)
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}

@@ -189,6 +189,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
     block = F.pmod(F.xxhash64("id", F.lit("block")), F.lit(blocks)).alias("block")
     asked = (asked.groupBy(F.size("vector").alias("size"), block)
              .agg(F.collect_list(F.struct("id", "vector")).alias("queries")))
+    # Every block visits every shard, each pair as a row of its own that Spark can give to any task.
+    shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    index = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(batches):
         for batch in batches:
@@ -212,7 +216,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)],
                                                  names=["query_id", "vec_id", "score"])
 
-    found = asked.join(index, "size").mapInArrow(search, "query_id long, vec_id long, score double")
+    pairs = asked.join(index, ["size", "shard", "block"]).repartition(shards * blocks, "shard", "block")
+    found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -125,14 +125,22 @@ def findings(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str
 
 
 def masked(text: F.Column, spans: F.Column, mark: str = "[secret]") -> F.Column:
-    """``text`` with each stretch that ``spans`` cover replaced by ``mark``."""
-    state = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-    cut = lambda a, b: F.substring(text, (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int"))
-    step = lambda s, p: F.when(p["end"] <= s["at"], s).otherwise(F.struct(
-        F.when((p["start"] < s["at"]), s["done"]).otherwise(F.concat(s["done"], cut(s["at"], p["start"]), F.lit(mark))).alias("done"),
-        p["end"].alias("at")))
-    rest = lambda s: F.concat(s["done"], F.substring(text, (s["at"] + 1).cast("int"), F.lit(2**31 - 1)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, state, step, rest))
+    """``text`` with each stretch that ``spans`` cover replaced by ``mark``.
+
+    The text is taken apart once, so many secrets in one text take no longer than its length asks for.
+    """
+    # What is left of the text lies between the end of all spans so far and the start of the next one.
+    gap = lambda a, b: F.struct(a.cast("int").alias("start"), b.cast("int").alias("end"))
+    state = F.struct(F.array().cast("array<struct<start:int,end:int>>").alias("gaps"), F.lit(0).cast("long").alias("at"))
+    step = lambda s, p: F.struct(
+        F.when(p["start"] < s["at"], s["gaps"]).otherwise(F.concat(s["gaps"], F.array(gap(s["at"], p["start"])))).alias("gaps"),
+        F.greatest(s["at"], p["end"]).alias("at"))
+    gaps = F.aggregate(spans, state, step, lambda s: F.concat(s["gaps"], F.array(gap(s["at"], F.char_length(text)))))
+    # A lambda's variables are worked out once, other columns within it for each element.
+    parts = F.struct(F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0)).alias("characters"), gaps.alias("gaps"))
+    joined = F.transform(F.array(parts), lambda p: F.array_join(F.transform(p["gaps"], lambda g: F.array_join(
+        F.slice(p["characters"], g["start"] + 1, g["end"] - g["start"]), "")), mark))
+    return F.when(F.size(spans) == 0, text).otherwise(joined[0])
 
 
 def document_secrets(spark: SparkSession, lake_dir: str) -> DataFrame:

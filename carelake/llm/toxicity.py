@@ -28,7 +28,7 @@ TRAINING_TEXTS = 20_000
 STEM = 4
 
 # Words and beginnings that the model may weigh, at most, and texts that each must occur in.
-VOCABULARY = 5_000
+VOCABULARY = 20_000
 MIN_TEXTS = 4
 
 THRESHOLD = 0.3
@@ -37,7 +37,7 @@ THRESHOLD = 0.3
 COUNTERFACTUAL = 10.0
 RIDGE = 2e-4
 
-# Terms for groups of people, which are swapped for one another.
+# Terms for groups of people, which are swapped for one another. Their plurals are swapped for plurals.
 IDENTITY_TERMS = [
     "african", "arab", "asian", "atheist", "bisexual", "black", "blind", "buddhist", "catholic", "christian",
     "deaf", "disabled", "elderly", "female", "gay", "heterosexual", "hindu", "hispanic", "homosexual",
@@ -61,6 +61,11 @@ def term_hashes(terms: list[str]) -> np.ndarray:
     return span_hashes(data, starts, ends)
 
 
+def with_plurals(terms: list[str]) -> list[str]:
+    """All terms, and then the plural of each in the same order."""
+    return terms + [term + "s" for term in terms]
+
+
 def _beginnings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each longer word's beginning, and 0 for a short word."""
     found, long = np.zeros(len(starts), dtype=np.uint64), ends - starts > STEM
@@ -87,18 +92,22 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def swaps(words: np.ndarray, begins: np.ndarray, terms: np.ndarray, term_begins: np.ndarray,
-          turn: int) -> tuple[list[int], list[int]]:
+          turn: int, forms: int = 1) -> tuple[list[int], list[int]]:
     """Features that a text loses and gains when each of its terms becomes another one.
 
     A beginning that another word of the text shares stays. ``turn`` chooses the stand-ins; it should
-    differ from text to text, so that each term is compared with many others.
+    differ from text to text, so that each term is compared with many others. ``terms`` lists them in one or
+    more ``forms``: all in the first form, then all in the second, in the same order.
     """
     order = np.argsort(terms)
     place = order[np.minimum(np.searchsorted(terms[order], words), len(terms) - 1)] if len(terms) > 1 else np.zeros(len(words), int)
     at = np.flatnonzero(terms[place] == words) if len(terms) > 1 else np.empty(0, int)
     if not len(at):
         return [], []
-    other = (place[at] + 1 + turn % (len(terms) - 1)) % len(terms)
+    # A stand-in has the same form: each form has a stretch of its own in the list.
+    count = len(terms) // forms
+    form, own = np.divmod(place[at], count)
+    other = form * count + (own + 1 + turn % max(count - 1, 1)) % count
     new_words, new_begins = words.copy(), begins.copy()
     new_words[at], new_begins[at] = terms[other], term_begins[other]
     old, new = ({*w.tolist(), *b.tolist()} - {0} for w, b in ((words, begins), (new_words, new_begins)))
@@ -187,7 +196,8 @@ def train(labelled: DataFrame, text_col: str, toxic_col: str, id_col: str,
     spark = labelled.sparkSession
     rows = sampled(labelled.where(F.col(toxic_col).isNotNull()), id_col, limit)
 
-    terms, term_begins = term_hashes(identity_terms), term_beginnings(identity_terms)
+    listed = with_plurals(identity_terms)
+    terms, term_begins = term_hashes(listed), term_beginnings(listed)
     lists = ["words", "lost", "gained"]
 
     def hashed(data, offsets):
@@ -195,7 +205,7 @@ def train(labelled: DataFrame, text_col: str, toxic_col: str, id_col: str,
         starts = np.searchsorted(text, np.arange(len(offsets))).astype(np.int32)
         text, plain, begins = _words(data, offsets)
         edges = np.searchsorted(text, np.arange(len(offsets)))
-        made = [swaps(plain[a:b], begins[a:b], terms, term_begins, i)
+        made = [swaps(plain[a:b], begins[a:b], terms, term_begins, i, forms=2)
                 for i, (a, b) in enumerate(zip(edges[:-1], edges[1:]))]
         return [pa.ListArray.from_arrays(pa.array(starts), pa.array(words.view(np.int64))),
                 *(pa.array([np.array(m[k], dtype=np.uint64).view(np.int64) for m in made], pa.list_(pa.int64())) for k in (0, 1))]

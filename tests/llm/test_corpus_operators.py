@@ -12,6 +12,7 @@ import os
 import random
 import re
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -65,6 +66,20 @@ def test_language_spans_of_mixed_text(spark, language_model):
     assert rows[0]["source"] == "a"
 
 
+def test_only_letters_make_a_language(spark, language_model):
+    """Marks behind a symbol are no letters; letters beyond the older planes are."""
+    texts = ["\u2764\ufe0f", "\u20e3\ufe0f 12", "\U00030000\U00031350", "e\u0301", "\u2764\ufe0f the house"]
+    rows = language.identify(make_docs(spark, texts), language_model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] == "und" for r in rows] == [True, True, False, False, False]
+    assert [(s["start"], s["end"]) for s in rows[4]["lang_spans"]] == [(3, 12)]
+
+
+def test_rare_languages_are_sampled(spark):
+    rows = [(i, "der Schnee" if i % 500 == 0 else "the house", "de" if i % 500 == 0 else "en") for i in range(5000)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "text", "lang", "doc_id", limit=100)
+    assert model.languages == ["de", "en"]
+
+
 def test_viterbi_equals_all_paths():
     rng = np.random.default_rng(3)
     first = np.array([0, 5, 5, 6, 10])
@@ -168,6 +183,24 @@ def test_secrets_equal_a_plain_search(spark):
     assert found.select(secret_scan.masked(F.col("text"), F.col("secret_spans"))).first()[0] == "[secret]' token:abc; secret: token: abcdef1"
 
 
+def test_many_secrets_are_masked(spark):
+    """In one long text with overlapping spans, at the length of the text."""
+    rng = random.Random(4)
+    text = "".join(rng.choice("ab\U0001F600\n") for _ in range(600_000))
+    starts = sorted(rng.sample(range(600_000 - 40), 20_000))
+    spans = [(start, start + rng.choice([1, 20, 40])) for start in starts]
+    kept, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            kept.append(text[at:start])
+        at = max(at, end)
+    table = spark.createDataFrame([(text, spans), ("plain", []), ("x", [(0, 1)])], "text string, spans array<struct<start:long,end:long>>")
+    began = time.monotonic()
+    found = [r[0] for r in table.select(secret_scan.masked(F.col("text"), F.col("spans"))).collect()]
+    assert found == ["[secret]".join([*kept, text[at:]]), "plain", "[secret]"]
+    assert time.monotonic() - began < 20
+
+
 def test_secrets_of_repeated_rows_and_missing_ids(spark):
     text = "say token=abcdef1 or passwd: 1234567"
     docs = make_docs(spark, [text, "other", text, text]).withColumn("doc_id", F.when(F.col("doc_id") < 3, F.lit(1)))
@@ -235,11 +268,11 @@ def test_swapped_terms_keep_the_score():
 
 def test_neutral_mentions_score_alike(spark):
     """The sentences are made up; one group is mentioned far more often in the toxic ones."""
-    rows = ([("what a vile muslim family", 1)] * 40 + [("a kind jewish family", 0)] * 40 + [("the muslim baker walks home", 0)] * 5
+    rows = ([("what a vile muslim family", 1)] * 40 + [("vile muslims again", 1)] * 30 + [("a kind jewish family", 0)] * 40 + [("the muslim baker walks home", 0)] * 5
             + [("vile people walk here", 1)] * 10)
     docs = make_docs(spark, [t for t, _ in rows]).withColumn("toxic", (F.col("text").contains("vile")).cast("int"))
     model = toxicity.train(docs, "text", "toxic", "doc_id")
-    plain = make_docs(spark, [f"my {term} friend reads a book" for term in ("muslim", "jewish", "black")])
+    plain = make_docs(spark, [f"my {term} friend reads a book" for term in ("muslim", "jewish", "black", "muslims", "blacks")])
     odds = [math.log(r["score"] / (1 - r["score"])) for r in toxicity.score_texts(plain, model).collect()]
     assert max(odds) - min(odds) < 0.3
 
@@ -447,6 +480,19 @@ def test_invented_words_are_not_target_text(spark):
 # neighbours
 
 
+def test_pairs_of_blocks_and_shards_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 60)
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 300)
+    points = np.random.default_rng(3).standard_normal((1200, 8))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, table.where("vec_id % 5 = 0"))
+    near = {}
+    for row in found.collect():
+        near.setdefault(row["query_id"], set()).add(row["vec_id"])
+    exact = {i: set(np.argsort(((points - points[i]) ** 2).sum(axis=1))[1:11].tolist()) for i in near}
+    assert len(near) == 240 and sum(len(near[i] & exact[i]) for i in near) > 0.95 * 2400
+
+
 def test_neighbours_of_odd_vectors(spark):
     rng = np.random.default_rng(11)
     points = [rng.normal(size=8).astype(np.float32).tolist() for _ in range(700)]
