@@ -134,8 +134,13 @@ def sampled(rows: DataFrame, id_col: str, limit: int) -> DataFrame:
 
 
 def sampled_per(rows: DataFrame, column: str, id_col: str, limit: int) -> DataFrame:
-    """About ``limit`` rows, as many of each value of ``column`` if there are enough; the same ones on every run."""
-    counts = rows.groupBy(F.col(column).alias("__value")).agg(F.count("*").alias("__count"))
-    values = max(1, counts.count())
+    """About ``limit`` rows, as many of each value of ``column`` if there are enough; the same ones on every run.
+
+    The driver receives the values with their counts, so they should be few.
+    """
+    counts = rows.groupBy(column).count().collect()
+    if not counts:
+        return rows
+    shares = F.create_map(*[F.lit(x) for value, count in counts for x in (value, limit / len(counts) / count)])
     drawn = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("sample")), F.lit(1_000_003)) / 1_000_003
-    return rows.join(counts, F.col(column) == F.col("__value")).where(drawn * F.col("__count") < limit / values).drop("__value", "__count")
+    return rows.where(drawn < shares[F.col(column)])
