@@ -182,7 +182,8 @@ def _best_fit(left: dict[int, int], room: int) -> list[tuple[dict[int, int], int
 
 def plan(histogram: dict[int, int], room: int = SEQUENCE_TOKENS) -> list[tuple[dict[int, int], int]]:
     """``(pattern, uses)`` that place every piece of the histogram; a pattern maps lengths to counts."""
-    result = [({room: 1}, histogram[room])] if histogram.get(room) else []
+    full = [({room: 1}, histogram[room])] if histogram.get(room) else []
+    result = full.copy()
     lengths = np.array(sorted(n for n, count in histogram.items() if count and n < room), dtype=np.int64)
     if not len(lengths):
         return result
@@ -209,19 +210,25 @@ def plan(histogram: dict[int, int], room: int = SEQUENCE_TOKENS) -> list[tuple[d
         for pattern, times in _serve(lengths[open_], weights[open_], now, STEP, room, whole=True):
             result.append(({int(lengths[open_[k]]): n for k, n in pattern.items()}, int(times)))
         left[open_] = now
-    return result + _best_fit({int(n): int(count) for n, count in zip(lengths, left) if count}, room)
+    result += _best_fit({int(n): int(count) for n, count in zip(lengths, left) if count}, room)
+    # For some spreads of lengths, plain best fit leaves less room.
+    plain = full + _best_fit({n: histogram[n] for n in lengths.tolist()}, room)
+    return min(result, plain, key=lambda patterns: sum(times for _, times in patterns))
 
 
 def pack(pieces: DataFrame, order_by: list[str], room: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces``, which have a ``length`` of 1 to ``room``.
 
-    Sequences are filled from 0 without gaps, and no piece is split. ``order_by`` names columns
-    that tell pieces apart; equal rows may trade places. ``pieces`` is read twice and should be
-    a written table. At most ``room * RANK_GROUPS`` counts reach the driver, and the plan that
+    Sequences are filled from 0 without gaps, and no piece is split. A piece of ``room`` is a sequence by itself
+    and is not moved; its sequence has a negative number. ``order_by`` names columns
+    that tell other pieces apart; equal rows may trade places. ``pieces`` is read several times and has to be
+    a written table. Columns named like a new one are replaced. At most ``room * RANK_GROUPS`` counts reach the driver, and the plan that
     goes to the workers at most ``USE_ROUNDS`` patterns per length, whatever the number of pieces.
     """
-    spark = pieces.sparkSession
-    grouped = pieces.withColumn("__group", F.pmod(F.xxhash64(*order_by), F.lit(RANK_GROUPS)).cast("int"))
+    spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
+    whole = (pieces.where(F.col("length") == room)
+             .select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")))
+    grouped = pieces.where(F.col("length") < room).withColumn("__group", F.pmod(F.xxhash64(*order_by), F.lit(RANK_GROUPS)).cast("int"))
     counts = np.zeros((room + 1, RANK_GROUPS), dtype=np.int64)
     for row in grouped.groupBy("length", "__group").count().collect():
         counts[row["length"], row["__group"]] = row["count"]
@@ -256,7 +263,7 @@ def pack(pieces: DataFrame, order_by: list[str], room: int = SEQUENCE_TOKENS) ->
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
     rank = F.row_number().over(Window.partitionBy("length", "__group").orderBy(*order_by))
-    return grouped.withColumn("__rank", rank.cast("long")).mapInArrow(place, schema)
+    return grouped.withColumn("__rank", rank.cast("long")).mapInArrow(place, schema).unionByName(whole)
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

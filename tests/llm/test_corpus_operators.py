@@ -154,6 +154,27 @@ def test_packed_documents_hold_their_tokens(spark):
         assert ids == [*packing.token_ids(text or "", os.environ["TOKENIZER_DIR"]).tolist(), packing.END_TOKEN]
 
 
+def test_plans_are_no_worse_than_best_fit():
+    rng = random.Random(2)
+    for least, most in ((1, 699), (300, 520), (900, 1024)):
+        histogram = dict(collections.Counter(rng.randint(least, most) for _ in range(20_000)))
+        used, plain = (sum(times for _, times in patterns) for patterns in (packing.plan(histogram), packing._best_fit(histogram, 1024)))
+        assert used <= plain
+
+
+def test_pieces_with_clashing_columns(spark, tmp_path):
+    rows = [(i, n, "x", 7) for i, n in enumerate([1024, 600, 424, 1, 1024, 1023])]
+    spark.createDataFrame(rows, "piece long, length long, offset string, sequence_id int").write.parquet(f"{tmp_path}/p")
+    pieces = spark.read.parquet(f"{tmp_path}/p")
+    found = packing.pack(pieces, ["piece"]).collect()
+    taken = collections.Counter()
+    for r in found:
+        taken[r["sequence_id"]] += r["length"]
+    assert len(found) == 6 and sorted(taken.values()) == [1024] * 4
+    assert packing.pack(pieces.limit(0), ["piece"]).collect() == []
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_very_long_runs_are_tokenized(spark):
     docs = make_docs(spark, [" " * 1_500_000 + "end", "ab" * 300_000])
     pieces = packing.token_pieces(docs, os.environ["TOKENIZER_DIR"], with_ids=False)
