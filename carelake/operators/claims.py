@@ -16,7 +16,7 @@ from carelake.functions import codes
 from carelake.functions.times import utc_date
 from carelake.operators import sequences, silver, staging, stats
 from carelake.sources import raw
-from carelake.tables import job_table, write_table
+from carelake.tables import folder_exists, job_table, write_table
 
 AMOUNTS = [("payment_amount", "claim_payment_amount"), ("charge_amount", "total_charge_amount"),
            ("primary_payer_amount", "primary_payer_paid_amount"), ("deductible_amount", "deductible_amount"),
@@ -46,8 +46,18 @@ def claim_line_table_job(spark: SparkSession, root: str, target: str | None = No
 
 
 def lines_from_lake(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
-    """Claim lines from the shared table at ``lines_table``; without one, from the raw claims."""
-    return spark.read.parquet(lines_table) if lines_table else staging.claim_lines(raw.claim_raw(spark, root))
+    """Typed claim lines from the table at ``lines_table``; without one, from the session's own.
+
+    The first job of a session that needs the lines of a lake writes them, and later ones read them, so repeated
+    raw rows are removed once. Raw files that are new or changed lead to a new table.
+    """
+    if lines_table:
+        return spark.read.parquet(lines_table)
+    view = f"claim_lines_{raw.files_fingerprint(spark, root, raw.CLAIM_RAW)}"
+    written = spark.table(view).inputFiles() if spark.catalog.tableExists(view) else []
+    if not written or not folder_exists(spark, written[0]):
+        claim_line_table_job(spark, root).createOrReplaceTempView(view)
+    return spark.table(view)
 
 
 def headers_from_lake(spark: SparkSession, root: str, lines_table: str | None = None) -> DataFrame:
@@ -93,13 +103,17 @@ def _diagnosis_categories(lines: DataFrame) -> DataFrame:
     return lines.select("*", *[codes.diagnosis_category(f"diagnosis_code_{i}").alias(f"_cat{i}") for i in (1, 2, 3)])
 
 
-def chronic_condition_prevalence(lines: DataFrame, stg_beneficiaries_df: DataFrame) -> DataFrame:
-    """Share of enrolled beneficiaries with each diagnosis category, per year."""
-    cats = (_diagnosis_categories(lines)
+def diagnosed(lines: DataFrame) -> DataFrame:
+    """Each diagnosis category of each claim line, with the beneficiary and the start of service."""
+    return (_diagnosis_categories(lines)
             .where(F.col("beneficiary_id").isNotNull() & F.col("claim_start_date").isNotNull())
-            .select(F.year("claim_start_date").alias("year"), "beneficiary_id",
-                    F.explode(F.array("_cat1", "_cat2", "_cat3")).alias("category"))
+            .select("beneficiary_id", "claim_start_date", F.explode(F.array("_cat1", "_cat2", "_cat3")).alias("category"))
             .where(F.col("category").isNotNull()))
+
+
+def chronic_condition_prevalence(lines: DataFrame, stg_beneficiaries_df: DataFrame) -> DataFrame:
+    """Share of enrolled beneficiaries with each diagnosis category, per year."""
+    cats = diagnosed(lines).withColumn("year", F.year("claim_start_date"))
     having = cats.groupBy("year", "category").agg(F.count_distinct("beneficiary_id").alias("beneficiaries"))
     enrolled = (stg_beneficiaries_df.groupBy("enrollment_year")
                 .agg(F.count_distinct("beneficiary_id").alias("enrolled"))

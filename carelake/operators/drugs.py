@@ -17,6 +17,7 @@ from carelake.functions import codes
 from carelake.functions.times import utc_date
 from carelake.operators import sequences, staging
 from carelake.sources import raw
+from carelake.tables import job_table, write_table
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -82,26 +83,42 @@ def patient_cost_share_job(spark: SparkSession, root: str) -> DataFrame:
     return patient_cost_share(_events(spark, root))
 
 
+PAIR = ["beneficiary_id", "product_service_id"]
+
+
+def covering_fills(events: DataFrame) -> DataFrame:
+    """First and last day, ``s`` and ``e``, that each fill of a beneficiary and product covers."""
+    c = F.col
+    return (events.where(c("beneficiary_id").isNotNull() & c("product_service_id").isNotNull()
+                         & c("service_date").isNotNull() & (c("days_supply") > 0))
+            .select(*PAIR, c("service_date").alias("s"),
+                    F.date_add("service_date", (c("days_supply") - 1).try_cast("int")).alias("e")))
+
+
+def covered_pieces(fills: DataFrame) -> DataFrame:
+    """The days that a beneficiary has a product, as disjoint pieces from ``start`` to ``end``.
+
+    Each fill adds only the days after the latest end among the pair's earlier fills
+    (``sequences.max_before``, balanced even for a very active pair).
+    """
+    c = F.col
+    ordered = sequences.max_before(fills, PAIR, ["s", "e"], "e", "prev_end")
+    return ordered.select(*PAIR, F.greatest(c("s"), F.date_add("prev_end", 1)).alias("start"), c("e").alias("end")) \
+        .where(c("start") <= c("end"))
+
+
 def drug_days_covered(events: DataFrame) -> DataFrame:
     """Proportion of days covered per beneficiary, product and year.
 
-    Fills are day intervals ordered by start. Each fill adds only the days after the latest
-    end among the pair's earlier fills (``sequences.max_before``, balanced even for a very
-    active pair), so the added pieces are disjoint and together cover exactly the union.
-    Pieces are cut at year ends and matched to each year's period (first fill of the year
+    Covered pieces are cut at year ends and matched to each year's period (first fill of the year
     to 31 December) by an equi-join: interval arithmetic, never one row per day.
     """
     c = F.col
-    keys = ["beneficiary_id", "product_service_id"]
-    fills = (events.where(c("beneficiary_id").isNotNull() & c("product_service_id").isNotNull()
-                          & c("service_date").isNotNull() & (c("days_supply") > 0))
-             .select(*keys, c("service_date").alias("s"),
-                     F.date_add("service_date", (c("days_supply") - 1).try_cast("int")).alias("e")))
+    keys = PAIR
+    fills = covering_fills(events)
     periods = fills.groupBy(*keys, F.year("s").alias("year")).agg(
         F.count(F.lit(1)).alias("fills"), F.min("s").alias("first_fill"))
-    ordered = sequences.max_before(fills, keys, ["s", "e"], "e", "prev_end")
-    added = ordered.select(*keys, F.greatest(c("s"), F.date_add("prev_end", 1)).alias("start"), c("e").alias("end")) \
-        .where(c("start") <= c("end"))
+    added = covered_pieces(fills)
     last = fills.groupBy(*keys).agg(F.year(F.max("s")).alias("last_year"))
     years = F.sequence(F.year("start"), F.least(F.year("end"), c("last_year")))
     pieces = (added.join(last, keys).where(F.year("start") <= c("last_year"))
@@ -120,6 +137,48 @@ def drug_days_covered_job(spark: SparkSession, root: str) -> DataFrame:
     return drug_days_covered(_events(spark, root))
 
 
+# Drugs taken at the same time from which on a period counts.
+MANY_DRUGS = 5
+
+
+def polypharmacy_periods(events: DataFrame, at_least: int = MANY_DRUGS) -> DataFrame:
+    """Longest periods in which a beneficiary takes ``at_least`` products on every day.
+
+    A running sum over the days on which some product begins or ends gives the number of products
+    taken from then on, and a second one numbers the periods. A piece of covered days then lists its
+    product in the periods from its first to its last day, so it is only joined to those two days.
+    """
+    c = F.col
+    person = ["beneficiary_id"]
+    pieces = write_table(covered_pieces(covering_fills(events)).withColumn("after", F.date_add("end", 1)),
+                         job_table(events.sparkSession, "covered_pieces"))
+    changes = (pieces.select(*person, c("start").alias("day"), F.lit(1).alias("change"))
+               .unionByName(pieces.select(*person, c("after").alias("day"), F.lit(-1).alias("change")))
+               .groupBy(*person, "day").agg(F.sum("change").alias("change")))
+    taken = sequences.sum_through(changes, person, ["day"], "change", "taken")
+    many, before = c("taken") >= at_least, c("taken") - c("change") >= at_least
+    days = taken.select(*person, "day", "taken", many.alias("many"), (many & ~before).cast("long").alias("begins"),
+                        (before & ~many).alias("ends"))
+    days = write_table(sequences.sum_through(days, person, ["day"], "begins", "period"),
+                       job_table(events.sparkSession, "drug_count_days"))
+    periods = days.where("period > 0").groupBy(*person, "period").agg(
+        F.min(F.when(c("begins") == 1, c("day"))).alias("period_start"),
+        F.date_sub(F.min(F.when(c("ends"), c("day"))), 1).alias("period_end"),
+        F.max(F.when(c("many"), c("taken"))).cast("bigint").alias("max_drugs"))
+    # A piece that starts outside a period reaches the next one at the earliest; a period that begins
+    # on the day after the piece is not reached.
+    first = days.select(*person, c("day").alias("start"), (c("period") + F.when(c("many"), 0).otherwise(1)).alias("first"))
+    last = days.select(*person, c("day").alias("after"), (c("period") - c("begins")).alias("last"))
+    drugs = (pieces.join(first, [*person, "start"]).join(last, [*person, "after"]).where("first <= last")
+             .select(*person, "product_service_id", F.explode(F.sequence("first", "last")).alias("period"))
+             .groupBy(*person, "period").agg(F.array_sort(F.collect_set("product_service_id")).alias("drugs")))
+    return periods.join(drugs, [*person, "period"]).select(*person, "period_start", "period_end", "max_drugs", "drugs")
+
+
+def polypharmacy_periods_job(spark: SparkSession, root: str) -> DataFrame:
+    return polypharmacy_periods(staging.settled_drug_events(raw.drug_event_raw(spark, root)))
+
+
 def monthly_drug_spend(events: DataFrame) -> DataFrame:
     """Fills and spending per calendar month with a year-to-date running total."""
     c = F.col

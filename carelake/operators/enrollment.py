@@ -183,6 +183,18 @@ def enrollment_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return enrollment_gaps(_stg(spark, root))
 
 
+def services(headers: DataFrame, events: DataFrame, codes_df: DataFrame) -> DataFrame:
+    """One row per claim header and drug event, with its date, care setting and amount."""
+    c = F.col
+    of_claims = claims.with_category(headers, codes_df).select(
+        F.lit("claim").alias("source"), c("claim_id").alias("record_id"), "beneficiary_id",
+        c("claim_start_date").alias("service_date"), "category", c("payment_amount").cast("decimal(20,2)").alias("amount"))
+    of_drugs = events.select(
+        F.lit("drug_event").alias("source"), c("prescription_event_id").alias("record_id"), "beneficiary_id", "service_date",
+        F.lit("DRUG").alias("category"), c("total_cost").cast("decimal(20,2)").alias("amount"))
+    return of_claims.unionByName(of_drugs)
+
+
 def annual_cost(headers: DataFrame, events: DataFrame) -> DataFrame:
     """Claims, fills, medical and drug cost per beneficiary and year.
 

@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 
 from carelake.operators import claims, drugs, enrollment, silver, staging
 from carelake.sources import raw
+from carelake.tables import job_table, write_table
 
-# Claim setting categories used as billing-mix features.
-CATEGORIES = ["HHA", "SNF", "OUT", "HOS", "INP", "CAR", "DME", "UNKNOWN"]
+def setting_categories(codes_df: DataFrame) -> list[str]:
+    """The care settings of the claim type codes, a short list, and the one for unlisted codes."""
+    return sorted({row[0] for row in codes_df.select("category").distinct().collect()} | {"UNKNOWN"})
 
 
 def provider_features(lines: DataFrame, codes_df: DataFrame) -> DataFrame:
     """Per provider: share of lines in each setting, log mean and log median payment, volume."""
+    categories = setting_categories(codes_df)
     base = claims.with_category(lines.where(F.col("provider_number").isNotNull()), codes_df)
-    mix = base.groupBy("provider_number").pivot("category", CATEGORIES).agg(F.count(F.lit(1)))
+    mix = base.groupBy("provider_number").pivot("category", categories).agg(F.count(F.lit(1)))
     money = base.groupBy("provider_number").agg(
         F.count(F.lit(1)).alias("lines"),
         F.avg("claim_payment_amount").cast("double").alias("mean_payment"),
@@ -35,7 +38,7 @@ def provider_features(lines: DataFrame, codes_df: DataFrame) -> DataFrame:
     total = F.col("lines")
     return feats.select(
         "provider_number", "lines", "mean_payment", "median_payment",
-        *[(F.coalesce(F.col(c), F.lit(0)) / total).alias(f"share_{c}") for c in CATEGORIES],
+        *[(F.coalesce(F.col(c), F.lit(0)) / total).alias(f"share_{c}") for c in categories],
         F.log1p(F.greatest(F.coalesce("mean_payment", F.lit(0.0)), F.lit(0.0))).alias("log_mean_payment"),
         F.log1p(F.greatest(F.coalesce("median_payment", F.lit(0.0)), F.lit(0.0))).alias("log_median_payment"),
         F.log1p("lines").alias("log_lines"))
@@ -48,8 +51,10 @@ def provider_cost_clusters(lines: DataFrame, codes_df: DataFrame, k: int = 8, se
     ``distance`` is the provider's distance to its cluster centre in standardized feature
     space; ``unusual`` marks providers beyond the ``unusual_quantile`` of distances.
     """
-    feats = provider_features(lines, codes_df)
-    inputs = [f"share_{c}" for c in CATEGORIES] + ["log_mean_payment", "log_median_payment", "log_lines"]
+    # Every pass of the fit reads the features again.
+    feats = write_table(provider_features(lines, codes_df), job_table(lines.sparkSession, "provider_features"))
+    shares = [name for name in feats.columns if name.startswith("share_")]
+    inputs = shares + ["log_mean_payment", "log_median_payment", "log_lines"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -64,16 +69,17 @@ def provider_cost_clusters(lines: DataFrame, codes_df: DataFrame, k: int = 8, se
     scored = scored.withColumn("distance", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x)))
     cutoff = scored.select(F.percentile_approx("distance", unusual_quantile, 10000)).scalar()
     return scored.select("provider_number", F.col("cluster").cast("int"), "lines", "mean_payment", "median_payment",
-                         *[f"share_{c}" for c in CATEGORIES], "distance",
+                         *shares, "distance",
                          (F.col("distance") > cutoff).alias("unusual"))
 
 
 def provider_cost_clusters_job(spark: SparkSession, root: str) -> DataFrame:
-    return provider_cost_clusters(staging.claim_lines(raw.claim_raw(spark, root)), raw.claim_type_codes(spark, root))
+    return provider_cost_clusters(claims.lines_from_lake(spark, root), raw.claim_type_codes(spark, root))
 
 
 def _zscores(df: DataFrame, signals: list[str]) -> DataFrame:
     """Standardize each signal over the population; the means and deviations are one row of scalars."""
+    df = write_table(df, job_table(df.sparkSession, "risk_signals"))
     stats = df.agg(*[F.avg(s).alias(f"m_{s}") for s in signals],
                    *[F.stddev_pop(s).alias(f"s_{s}") for s in signals]).first()
     out = df
@@ -129,6 +135,6 @@ def fraud_risk_scores(headers: DataFrame, lines: DataFrame, events: DataFrame, s
 
 
 def fraud_risk_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    lines = staging.claim_lines(raw.claim_raw(spark, root))
+    lines = claims.lines_from_lake(spark, root)
     return fraud_risk_scores(claims.claim_headers(lines), lines, staging.drug_events(raw.drug_event_raw(spark, root)),
                              silver.silver_from_raw(raw.beneficiary_raw(spark, root)))

@@ -20,17 +20,11 @@ def service_facts(headers: DataFrame, events: DataFrame, codes_df: DataFrame, hi
     version stay, with NULL attributes.
     """
     c = F.col
-    of_claims = claims.with_category(headers, codes_df).select(
-        F.lit("claim").alias("source"), c("claim_id").alias("record_id"), "beneficiary_id",
-        c("claim_start_date").alias("service_date"), "category", c("payment_amount").cast("decimal(20,2)").alias("amount"))
-    of_drugs = events.select(
-        F.lit("drug_event").alias("source"), c("prescription_event_id").alias("record_id"), "beneficiary_id", "service_date",
-        F.lit("DRUG").alias("category"), c("total_cost").cast("decimal(20,2)").alias("amount"))
     versions = history.select(c("beneficiary_id").alias("_person"), "valid_from_year", "valid_to_year", "version", "state_code",
                               "dual_status")
     year = F.year("service_date")
     valid = (c("valid_from_year") <= year) & (c("valid_to_year").isNull() | (c("valid_to_year") > year))
-    return (of_claims.unionByName(of_drugs)
+    return (enrollment.services(headers, events, codes_df)
             .join(versions, (c("beneficiary_id") == c("_person")) & valid, "left").select(*FACT_COLUMNS))
 
 

@@ -2,14 +2,13 @@
 
 Claims use a commit log. Each run appends all pending deliveries (``source_file`` and
 ``delivered_at``) as one new ``run=<id>`` partition of the data folder, then records those
-deliveries with the run id in the ledger. Readers see only runs present in the ledger, so
-a run stopped before its ledger write is invisible and its deliveries stay pending for the
-next run: nothing is skipped and nothing is applied twice.
-
-Silver merges hash-bucket the table by beneficiary id and rewrite only the buckets a batch
-touches (dynamic partition overwrite). The merge keeps, per key, the greatest row by
-enrollment year, then landing time, then the staged columns in order, so it is
-associative and reapplying a delivery changes nothing.
+deliveries with the run id in the ledger. Readers see a delivery's rows only from the run that the
+ledger names for it. So what a run wrote but did not record, in whole or in part, is invisible and stays
+pending for the next run: nothing is skipped and nothing is applied twice.
+
+Silver merges add the latest snapshot of each beneficiary in a batch to a table of changes. Readers
+keep, per key, the greatest row by enrollment year, then landing time, then the staged columns in
+order, so the merge is associative and reapplying a delivery changes nothing.
 """
 
 from __future__ import annotations
@@ -41,12 +40,12 @@ def _run_id() -> str:
 
 
 def claims_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The committed claims table: data of the runs recorded in the ledger."""
+    """The committed claims table: each delivery's rows of the run recorded for it in the ledger."""
     data = _read_or_none(spark, f"{table_root}/data")
     ledger = _read_or_none(spark, f"{table_root}/ledger")
     if data is None or ledger is None:
         return None
-    return data.join(ledger.select("run").distinct(), "run", "left_semi").drop("run")
+    return data.join(ledger, ["run", *DELIVERY_KEY], "left_semi").select(*[c for c in data.columns if c != "run"])
 
 
 def load_claim_deliveries(claim_raw_df: DataFrame, table_root: str, until=None) -> int:

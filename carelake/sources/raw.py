@@ -28,6 +28,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def files_fingerprint(spark: SparkSession, root: str, name: str) -> str:
+    """A name for the table's present files: it changes when one is added, removed or replaced.
+
+    Only the listing is read, not the files.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(root, name))
+             .select(F.xxhash64("path", "modificationTime", "length").alias("file")))
+    count, files_hash = files.agg(F.count("file"), F.coalesce(F.bit_xor("file"), F.lit(0))).first()
+    return f"{count}_{files_hash & (2**64 - 1):016x}"
+
+
 def beneficiary_raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, BENEFICIARY_RAW)
 

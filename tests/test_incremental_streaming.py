@@ -31,6 +31,39 @@ def test_claims_load_survives_a_stop(spark, lake):
     _same_multiset(incremental.claims_table(spark, root), src)
 
 
+def test_a_partly_written_ledger_hides_and_repeats_nothing(spark, lake_small):
+    src = raw.claim_raw(spark, lake_small)
+    root = tempfile.mkdtemp(prefix="carelake-claims-")
+    recorded = src.select(*incremental.DELIVERY_KEY).distinct().orderBy(*incremental.DELIVERY_KEY).limit(5)
+    # A run that wrote all rows but stopped when only some of its deliveries were in the ledger.
+    src.withColumn("run", F.lit("stopped")).write.partitionBy("run").parquet(f"{root}/data")
+    recorded.withColumn("run", F.lit("stopped")).withColumn("applied_at", F.current_timestamp()).write.parquet(f"{root}/ledger")
+    _same_multiset(incremental.claims_table(spark, root), src.join(recorded, incremental.DELIVERY_KEY, "left_semi").select(src.columns))
+    incremental.load_claim_deliveries(src, root)
+    _same_multiset(incremental.claims_table(spark, root), src)
+
+
+def test_weekly_sums_of_parts_equal_those_of_the_whole(spark, lake_small):
+    lines = claims_stream.typed_lines(raw.claim_raw(spark, lake_small))
+    odd = F.pmod(F.xxhash64("claim_start_date"), F.lit(2)) == 1
+    parts = claims_stream.week_sums(lines.where(odd)).unionByName(claims_stream.week_sums(lines.where(~odd)))
+    _same_multiset(claims_stream.weekly_paid(parts), claims_stream.weekly_paid(claims_stream.week_sums(lines)))
+
+
+def test_weekly_stream_reads_only_new_lines(spark, lake_small):
+    lake, base = tempfile.mkdtemp(prefix="carelake-lake-"), tempfile.mkdtemp(prefix="carelake-weekly-")
+    src = raw.claim_raw(spark, lake_small)
+    early = F.pmod(F.xxhash64("delivered_at"), F.lit(2)) == 0
+    src.where(early).write.parquet(f"{lake}/claim_raw.parquet")
+    claims_stream.weekly_claims_paid_stream_job(spark, lake, base)
+    src.where(~early).write.mode("append").parquet(f"{lake}/claim_raw.parquet")
+    got = claims_stream.weekly_claims_paid_stream_job(spark, lake, base)
+    _same_multiset(got, claims_stream.weekly_paid(claims_stream.week_sums(claims_stream.typed_lines(src))))
+    seen = spark.read.parquet(f"{base}/sums").groupBy("batch").agg(F.sum("lines").alias("lines")).collect()
+    typed = claims_stream.typed_lines(src)
+    assert sorted(r["lines"] for r in seen) == sorted([typed.where(early).count(), typed.where(~early).count()])
+
+
 def _bene_rows(spark):
     # Made-up snapshot rows: a correction of the same year, an older year landing late, NULL years and keys.
     fields = [f for _, f, _, _ in specs.STG_BENEFICIARIES if f not in ("VALID_FROM", "VALID_TO")]
@@ -105,7 +138,7 @@ def test_weekly_paid_matches_brute_force(spark, lake):
             w[0] += 1
             w[1] += 0 if r.claim_payment_amount is None else r.claim_payment_amount
     got = {r["week_start"]: [r["lines"], r["payment"], r["dropped"]]
-           for r in claims_stream.weekly_paid(claims_stream.typed_lines(raw.claim_raw(spark, lake))).collect()}
+           for r in claims_stream.weekly_claims_paid_stream_job(spark, lake).collect()}
     assert got == want
 
 

@@ -17,7 +17,7 @@ def test_clusters_cover_each_provider_once(spark, lake_small):
     assert len(rows) == providers == len({r["provider_number"] for r in rows})
     assert {r["cluster"] for r in rows} <= set(range(4))
     assert all(r["distance"] >= 0 for r in rows)
-    shares = [sum(r[f"share_{c}"] for c in models.CATEGORIES) for r in rows]
+    shares = [sum(r[c] for c in out.columns if c.startswith("share_")) for r in rows]
     assert all(abs(s - 1) < 1e-9 for s in shares)
     unusual = sum(r["unusual"] for r in rows)
     assert 0 < unusual <= 0.02 * len(rows) + 1
