@@ -1,10 +1,12 @@
 """Write web pages as WARC archives and read them back.
 
 The same pages always give the same files. Pages are ordered by id and cut into shards at ids
-that a hash selects, so neither the cluster's size nor a retry moves a boundary. A shard's task
+that a hash selects, the likelier the larger their pages are. So shards are of like size in bytes, and
+neither the cluster's size nor a retry moves a boundary. A shard's task
 writes gzip members, one per record, and starts a new file once the current one has reached its
 compressed size. Files get temporary names that no other attempt uses; a manifest, committed by
-Spark as a whole, lists the attempts that count, and only their files are renamed into place.
+Spark as a whole, lists the attempts that count, and only their files are renamed into place, by
+tasks. Should that stop midway, the next reader of the manifest finishes it.
 
 Pages with the same payload are stored once, as the response record of the smallest id; the
 others are revisit records that refer to it.
@@ -29,9 +31,12 @@ from pyspark.sql import functions as F
 from carelake.session import work_dir
 from carelake.tables import write_table
 
-# Compressed size at which a file is closed, and pages (about) in a shard.
+# Compressed size at which a file is closed, and bytes (about) of the records in a shard, which one task writes.
 FILE_BYTES = 256 << 20
-SHARD_PAGES = 10_000
+SHARD_BYTES = 128 << 20
+
+# Bytes (about) that a record has besides its payload.
+HEADER_BYTES = 800
 
 # Payloads of fewer bytes are always stored.
 REVISIT_BYTES = 0
@@ -94,27 +99,40 @@ def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
             yield headers, block
 
 
-def _shards(pages: DataFrame, ids: DataFrame, id_col: str, shard_pages: int) -> DataFrame:
-    """Add ``shard``: how many of the ids selected from ``ids`` are at most the row's own (no id: 0)."""
-    chosen = ids.where(F.col(id_col).isNotNull() & (F.pmod(F.xxhash64(id_col, F.lit("shard")), F.lit(shard_pages)) == 0))
-    bounds = np.unique(np.array([r[0] for r in chosen.select(id_col).distinct().collect()], dtype=float))
+def _shards(pages: DataFrame, sizes: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add ``shard``, counted by ``page_id`` (no id: 0), and bring each shard together in a task.
+
+    ``sizes`` has the id and ``payload_bytes`` of each page.
+    """
+    # A hash from 0 to 1 is below a page's share of a shard as often as the page should end one.
+    share = (F.col("payload_bytes") + HEADER_BYTES) / F.lit(shard_bytes)
+    chance = F.pmod(F.xxhash64("page_id", F.lit("shard")), F.lit(1 << 30)) / F.lit(1 << 30)
+    chosen = sizes.where(F.col("page_id").isNotNull() & (chance < share))
+    bounds = np.unique(np.array([r[0] for r in chosen.select("page_id").distinct().collect()], dtype=float))
     if not len(bounds):
-        return pages.withColumn("shard", F.lit(0).cast("long"))
+        return pages.withColumn("shard", F.lit(0).cast("long")).repartition(1)
     return (Bucketizer(splits=[-np.inf, *bounds.tolist(), np.inf], inputCol="__key", outputCol="__shard")
-            .transform(pages.withColumn("__key", F.coalesce(F.col(id_col).cast("double"), F.lit(float("-inf")))))
-            .withColumn("shard", F.col("__shard").cast("long")).drop("__key", "__shard"))
+            .transform(pages.withColumn("__key", F.coalesce(F.col("page_id").cast("double"), F.lit(float("-inf")))))
+            .withColumn("shard", F.col("__shard").cast("long")).drop("__key", "__shard")
+            .repartitionByRange(len(bounds) + 1, "shard"))
+
+
+def _name_file(store, base: str, temporary: str, name: str) -> None:
+    """Give a file of the manifest its name, unless it has it already."""
+    written = f"{base}/_temporary/{temporary}"
+    if store.get_file_info(written).type != fs.FileType.NotFound:
+        store.move(written, f"{base}/{name}")
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                   file_bytes: int = FILE_BYTES, shard_pages: int = SHARD_PAGES,
+                   file_bytes: int = FILE_BYTES, shard_bytes: int = SHARD_BYTES,
                    revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
     """Write ``pages`` to new WARC files in ``folder`` and return the manifest.
 
     Ids are whole numbers. Every row gets a record: rows that share an id are told apart by
     payload, and one without an id is always stored whole. A null page is an empty payload, and
     a null URL is replaced by a name made from the id. ``folder`` is a URI
-    that PyArrow can write to from every worker. The driver receives one id per ``shard_pages``
-    pages and one row per file.
+    that PyArrow can write to from every worker. The driver receives one id per shard.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col(html_col).cast("string"), F.lit("")).cast("binary")
@@ -176,12 +194,20 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         if open_file:
             yield manifest([close()])
 
-    sharded = _shards(rows, marked, "page_id", shard_pages).repartitionByRange("shard").sortWithinPartitions(
+    sharded = _shards(rows, marked, shard_bytes).sortWithinPartitions(
         "shard", "page_id", F.desc_nulls_last("refers_to"), "url", "payload")
     manifest = write_table(sharded.mapInArrow(write, MANIFEST), f"{folder}/_manifest")
-    store, base = fs.FileSystem.from_uri(folder)
-    for row in manifest.select("temporary", "name").toLocalIterator():
-        store.move(f"{base}/_temporary/{row['temporary']}", f"{base}/{row['name']}")
+
+    def name_files(batches):
+        store, base = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for temporary, name in zip(batch.column("temporary").to_pylist(), batch.column("name").to_pylist()):
+                _name_file(store, base, temporary, name)
+            yield batch
+
+    files = manifest.select("temporary", "name")
+    (files.repartition(spark.sparkContext.defaultParallelism, "name").mapInArrow(name_files, files.schema)
+     .write.format("noop").mode("overwrite").save())
     return manifest
 
 
@@ -194,7 +220,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches):
         store, base = fs.FileSystem.from_uri(folder)
         for batch in batches:
-            for name in batch.column("name").to_pylist():
+            for temporary, name in zip(batch.column("temporary").to_pylist(), batch.column("name").to_pylist()):
+                _name_file(store, base, temporary, name)
                 rows = []
                 with store.open_input_stream(f"{base}/{name}", compression=None) as stream:
                     for headers, block in read_records(stream):
@@ -210,7 +237,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()])],
                     names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    files = spark.read.parquet(f"{folder}/_manifest").select("name")
+    files = spark.read.parquet(f"{folder}/_manifest").select("temporary", "name")
     return files.repartition(spark.sparkContext.defaultParallelism * 4, "name").mapInArrow(read, PAGE)
 
 

@@ -406,7 +406,7 @@ def test_archives_round_trip(spark):
     folders = [f"file://{tempfile.mkdtemp(prefix='carelake-warc-')}/out" for _ in range(2)]
     sums = []
     for folder, parts in zip(folders, (1, 5)):
-        manifest = warc.write_archives(table.repartition(parts), folder, file_bytes=3_000, shard_pages=50)
+        manifest = warc.write_archives(table.repartition(parts), folder, file_bytes=3_000, shard_bytes=50_000)
         sums.append(sorted((r["name"], r["sha256"], r["records"]) for r in manifest.collect()))
     assert sums[0] == sums[1] and len(sums[0]) > 3
     first = {}
@@ -422,13 +422,41 @@ def test_archives_round_trip(spark):
 def test_archives_keep_pages_without_or_with_repeated_ids(spark):
     pages = [(3, "u", "same"), (7, "u", "same"), (7, "u", "own"), (7, "u", "own"), (None, "u", "same"), (None, None, None)]
     folder = f"file://{tempfile.mkdtemp(prefix='carelake-warc-')}/out"
-    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, shard_pages=1)
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, shard_bytes=1)
     found = sorted(((r["page_id"] or 0, r["payload_bytes"], r["record_type"], r["refers_to"] or 0)
                     for r in warc.read_archives(spark, folder).collect()))
     assert found == [(0, 0, "response", 0), (0, 4, "response", 0), (3, 4, "response", 0), (7, 3, "response", 0),
                      (7, 3, "response", 0), (7, 4, "revisit", 3)]
 
 
+def test_shards_follow_bytes(spark):
+    # The first half of the pages holds nearly all bytes.
+    pages = spark.range(2000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"),
+                                     F.when(F.col("id") < 1000, F.repeat(F.col("id").cast("string"), 5000)).otherwise("").alias("html"))
+    folder = f"file://{tempfile.mkdtemp(prefix='carelake-warc-')}/out"
+    shards = warc.write_archives(pages, folder, shard_bytes=1 << 20).orderBy("shard").collect()
+    assert 8 <= len(shards) <= 30 and sum(r["records"] for r in shards) == 2000
+    # The light half needs only a few of them.
+    assert sum(r["records"] for r in shards[-4:]) > 1000
+
+
+def test_a_reader_finishes_the_naming_of_files(spark):
+    folder = tempfile.mkdtemp(prefix="carelake-warc-")
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(20)], "page_id long, url string, html string")
+    manifest = warc.write_archives(pages, f"file://{folder}", shard_bytes=5_000).orderBy("name").collect()
+    assert len(manifest) > 1
+    # As if the writer had stopped before this file got its name.
+    os.rename(f"{folder}/{manifest[0]['name']}", f"{folder}/_temporary/{manifest[0]['temporary']}")
+    assert warc.read_archives(spark, f"file://{folder}").count() == 20
+    assert os.path.exists(f"{folder}/{manifest[0]['name']}")
+
+
+def test_no_pages_give_no_records(spark):
+    folder = f"file://{tempfile.mkdtemp(prefix='carelake-warc-')}/out"
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
+    assert warc.read_archives(spark, folder).collect() == []
+
+
 def test_damaged_records_are_found():
     data = warc.record(1, "http://a/", b"payload", 7, warc.digest(b"payload"), None)
     with pytest.raises(ValueError):
