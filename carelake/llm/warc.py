@@ -33,7 +33,7 @@ from carelake.tables import write_table
 
 # Compressed size at which a file is closed, and bytes (about) of the records in a shard, which one task writes.
 FILE_BYTES = 256 << 20
-SHARD_BYTES = 128 << 20
+SHARD_BYTES = 64 << 20
 
 # Bytes (about) that a record has besides its payload.
 HEADER_BYTES = 800
@@ -114,7 +114,7 @@ def _shards(pages: DataFrame, sizes: DataFrame, shard_bytes: int) -> DataFrame:
     return (Bucketizer(splits=[-np.inf, *bounds.tolist(), np.inf], inputCol="__key", outputCol="__shard")
             .transform(pages.withColumn("__key", F.coalesce(F.col("page_id").cast("double"), F.lit(float("-inf")))))
             .withColumn("shard", F.col("__shard").cast("long")).drop("__key", "__shard")
-            .repartitionByRange(len(bounds) + 1, "shard"))
+            .repartitionById(len(bounds) + 1, F.col("shard").cast("int")))
 
 
 def _name_file(store, base: str, temporary: str, name: str) -> None:
