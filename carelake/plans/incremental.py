@@ -2,9 +2,14 @@
 
 Claims use a commit log. Each run appends all pending deliveries (``source_file`` and
 ``delivered_at``) as one new ``run=<id>`` partition of the data folder, then records those
-deliveries with the run id in the ledger. Readers see a delivery's rows only from the run that the
-ledger names for it. So what a run wrote but did not record, in whole or in part, is invisible and stays
-pending for the next run: nothing is skipped and nothing is applied twice.
+deliveries with the run id in the ledger, and last adds the run to the list of finished runs. Readers
+take a finished run whole; of any other run they see only the deliveries that the ledger names for it.
+So what a run wrote but did not record, in whole or in part, is invisible and stays pending for the
+next run: nothing is skipped and nothing is applied twice.
+
+Deliveries that landed after all applied ones are pending without a look at the ledger; only older
+ones are compared with it. So claim lines are copied as they are read, and joined only if deliveries
+turn up late or a run stopped midway.
 
 Silver merges add the latest snapshot of each beneficiary in a batch to a table of changes. Readers
 keep, per key, the greatest row by enrollment year, then landing time, then the staged columns in
@@ -24,6 +29,7 @@ from carelake import specs
 from carelake.operators import silver, staging
 from carelake.session import work_dir
 from carelake.sources import raw
+from carelake.tables import write_table
 
 DELIVERY_KEY = ["source_file", "delivered_at"]
 
@@ -40,12 +46,34 @@ def _run_id() -> str:
 
 
 def claims_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The committed claims table: each delivery's rows of the run recorded for it in the ledger."""
-    data = _read_or_none(spark, f"{table_root}/data")
+    """The committed claims table: finished runs, and of others each delivery that the ledger records for them."""
+    # The logs are read before the data is listed: all files of a run that they name are then there.
     ledger = _read_or_none(spark, f"{table_root}/ledger")
+    runs = _read_or_none(spark, f"{table_root}/finished")
+    finished = F.col("run").isin([] if runs is None else [r["run"] for r in runs.select("run").collect()])
+    data = _read_or_none(spark, f"{table_root}/data")
     if data is None or ledger is None:
         return None
-    return data.join(ledger, ["run", *DELIVERY_KEY], "left_semi").select(*[c for c in data.columns if c != "run"])
+    whole, stopped = data.where(finished).drop("run"), data.where(~finished)
+    if stopped.isEmpty():
+        return whole
+    return whole.unionByName(stopped.join(ledger, ["run", *DELIVERY_KEY], "left_semi").drop("run"))
+
+
+def pending_lines(lines: DataFrame, ledger: DataFrame | None) -> DataFrame | None:
+    """The claim lines of deliveries that are not in the ledger; None if there are none."""
+    latest = None if ledger is None else ledger.select(F.max(F.unix_micros("delivered_at"))).first()[0]
+    newer = lines
+    if latest is not None:
+        latest = F.timestamp_micros(F.lit(latest))
+        newer, older = lines.where(F.col("delivered_at") > latest), lines.where(F.col("delivered_at") <= latest)
+        late = write_table(older.select(*DELIVERY_KEY).distinct().join(ledger, DELIVERY_KEY, "left_anti"),
+                           work_dir(lines.sparkSession, "claims-late"))
+        first_late = late.select(F.min(F.unix_micros("delivered_at"))).first()[0]
+        if first_late is not None:
+            older = older.where(F.col("delivered_at") >= F.timestamp_micros(F.lit(first_late)))
+            return newer.unionByName(older.join(late, DELIVERY_KEY, "left_semi"))
+    return None if newer.isEmpty() else newer
 
 
 def load_claim_deliveries(claim_raw_df: DataFrame, table_root: str, until=None) -> int:
@@ -54,22 +82,20 @@ def load_claim_deliveries(claim_raw_df: DataFrame, table_root: str, until=None)
     Returns the number of deliveries applied.
     """
     spark = claim_raw_df.sparkSession
-    deliveries = claim_raw_df.select(*DELIVERY_KEY).distinct()
+    # A line without a file or landing time belongs to no delivery.
+    lines = claim_raw_df.dropna(subset=DELIVERY_KEY)
     if until is not None:
-        deliveries = deliveries.where(F.col("delivered_at") <= F.lit(until).cast("timestamp"))
-    ledger = _read_or_none(spark, f"{table_root}/ledger")
-    pending = deliveries if ledger is None else deliveries.join(ledger.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
-    run = _run_id()
-    pending = pending.withColumn("run", F.lit(run))
-    pending_path = work_dir(spark, "claims-pending")
-    pending.write.parquet(pending_path)
-    pending = spark.read.parquet(pending_path)
-    count = pending.count()
-    if count == 0:
+        lines = lines.where(F.col("delivered_at") <= F.lit(until).cast("timestamp"))
+    pending = pending_lines(lines, _read_or_none(spark, f"{table_root}/ledger"))
+    if pending is None:
         return 0
-    rows = claim_raw_df.join(pending.drop("run"), DELIVERY_KEY, "left_semi").select(*claim_raw_df.columns)
-    rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{table_root}/data")
-    pending.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(f"{table_root}/ledger")
+    run = _run_id()
+    written = write_table(pending, f"{table_root}/data/run={run}")
+    applied = written.select(*DELIVERY_KEY).distinct().withColumn("run", F.lit(run))
+    applied.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(f"{table_root}/ledger")
+    count = spark.read.parquet(f"{table_root}/ledger").where(F.col("run") == run).count()
+    finished = spark.range(1).select(F.lit(run).alias("run"), F.lit(count).cast("bigint").alias("deliveries"))
+    finished.coalesce(1).write.mode("append").parquet(f"{table_root}/finished")
     return count
 
 

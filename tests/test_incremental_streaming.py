@@ -43,6 +43,32 @@ def test_a_partly_written_ledger_hides_and_repeats_nothing(spark, lake_small):
     _same_multiset(incremental.claims_table(spark, root), src)
 
 
+def test_late_deliveries_are_applied_once(spark, lake_small):
+    src = raw.claim_raw(spark, lake_small)
+    # Made up: another file that landed at the same moment as the latest delivery.
+    newest = src.select(F.max(F.unix_micros("delivered_at"))).first()[0]
+    twin = src.where(F.unix_micros("delivered_at") == newest).withColumn("source_file", F.lit("twin.csv"))
+    root = tempfile.mkdtemp(prefix="carelake-claims-")
+    early = src.where((F.pmod(F.xxhash64("delivered_at"), F.lit(3)) > 0) | (F.unix_micros("delivered_at") == newest))
+    everything = src.unionByName(twin)
+    first = incremental.load_claim_deliveries(early, root)
+    second = incremental.load_claim_deliveries(everything, root)
+    assert first + second == everything.select(*incremental.DELIVERY_KEY).distinct().count() and second > 1
+    _same_multiset(incremental.claims_table(spark, root), everything)
+    assert incremental.load_claim_deliveries(everything, root) == 0
+
+
+def test_claim_lines_of_new_deliveries_are_not_shuffled(spark, lake_small, capsys):
+    src = raw.claim_raw(spark, lake_small)
+    root = tempfile.mkdtemp(prefix="carelake-claims-")
+    middle = src.select(F.percentile_approx(F.unix_micros("delivered_at"), 0.5)).first()[0]
+    incremental.load_claim_deliveries(src, root, until=dt.datetime.fromtimestamp(middle / 1e6, dt.timezone.utc))
+    incremental.claims_table(spark, root).explain()
+    incremental.pending_lines(src, spark.read.parquet(f"{root}/ledger")).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan") == 2 and "Exchange" not in plans and "Join" not in plans
+
+
 def test_weekly_sums_of_parts_equal_those_of_the_whole(spark, lake_small):
     lines = claims_stream.typed_lines(raw.claim_raw(spark, lake_small))
     odd = F.pmod(F.xxhash64("claim_start_date"), F.lit(2)) == 1
